@@ -1,0 +1,10 @@
+"""Decision trees grown by Spark from partitioned rows, for many fits at once.
+
+Spark ML's tree learners start a job for every level of every tree of every fit, which makes a
+search of 150 boosted fits some 300,000 jobs, and they widen each one-hot row to the whole
+vocabulary. Here one job advances all fits and several trees of each, and a row stays as narrow as
+the model frame.
+
+``cells`` bins the rows with column expressions, ``growth`` runs the jobs, ``histograms`` is the
+arithmetic inside their tasks, ``nodes`` holds the result and ``scoring`` applies it.
+"""

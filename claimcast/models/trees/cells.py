@@ -1,0 +1,68 @@
+"""Rows as trees see them: one *cell*, an encoded feature and a bin of its values, per column.
+
+Numbers are binned on a fixed inverse-hyperbolic-sine scale that suits counts: whole numbers up to
+41 get a bin each and large ones share bins about two percent wide. As no data shapes the bins,
+binning takes no pass of its own and cannot leak held-out rows. Null has the lowest bin.
+"""
+
+from dataclasses import dataclass
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BIN_BITS = 14
+CELL_BITS = BIN_BITS + 31
+
+# The greatest cell, which no tree splits on. It stands in for a level unseen in training.
+NO_FEATURE = (1 << CELL_BITS) - 1
+
+_LINEAR_UP_TO = 24
+_BINS_PER_UNIT = 48
+_ZERO_BIN = 1 << (BIN_BITS - 1)
+
+
+def with_cells(rows: DataFrame, encoder) -> DataFrame:
+    """Add ``cells``, an array with the cell of each category and then of each number."""
+    features = encoder.features
+    indicators = [
+        F.coalesce(F.shiftleft(F.col(f"{name}_index").cast("long"), BIN_BITS), F.lit(NO_FEATURE))
+        for name in features.categories
+    ]
+    numbers = [
+        _bin(F.col(name)) + (index << BIN_BITS)
+        for index, name in enumerate(features.numbers, encoder.n_indicators)
+    ]
+    cells = F.array(*indicators, *numbers).alias("cells")
+    return encoder.with_indexes(rows).select(*rows.columns, cells)
+
+
+def column_starts(encoder) -> np.ndarray:
+    """The lowest cell of each position in ``cells``."""
+    widths = [*encoder.level_counts, *[1] * len(encoder.features.numbers)]
+    return np.array(list(accumulate(widths[:-1], initial=0)), dtype=np.int64) << BIN_BITS
+
+
+def _bin(value: Column) -> Column:
+    steps = F.floor(_BINS_PER_UNIT * F.asinh(F.abs(value) / _LINEAR_UP_TO))
+    signed = F.signum(value).cast("long") * F.least(steps, F.lit(_ZERO_BIN - 1))
+    return F.coalesce(signed + _ZERO_BIN, F.lit(0))
+
+
+@dataclass(frozen=True)
+class CellMatrix:
+    """The cells of one batch of rows: ``ids[column, row]`` points into the sorted ``distinct``."""
+
+    distinct: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def from_arrow(cls, cells: pa.Array) -> "CellMatrix":
+        distinct, ids = np.unique(cells.flatten().to_numpy(), return_inverse=True)
+        by_column = ids.reshape(len(cells), -1).T
+        return cls(distinct, np.ascontiguousarray(by_column, np.min_scalar_type(len(distinct))))
+
+    def take(self, rows: np.ndarray) -> "CellMatrix":
+        return CellMatrix(self.distinct, self.ids.take(rows, axis=1))

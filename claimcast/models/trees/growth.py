@@ -1,0 +1,275 @@
+"""The Spark jobs that grow trees.
+
+The rows are cut into cached blocks of bounded size. In each *pass* every block sums its rows by
+open leaf and cell, a shuffle merges those sums, and the reducers pick each leaf's best split. Only
+the splits are collected and only the trees are broadcast; the settings bound the size of both.
+
+Two things keep the number of passes low. All fits advance in the same pass. And the trees of a
+boosted fit overlap: a new one starts in every pass while the earlier ones each gain a level, so a
+fit takes ``n_trees + max_depth - 1`` passes instead of ``n_trees * max_depth``. A tree's last splits
+and all its leaf values are computed once every earlier tree is complete; its upper splits are
+chosen from the gradients of up to ``max_depth - 1`` trees before.
+
+The loop keeps arrays per partition between hundreds of short jobs, which is why it uses an RDD.
+"""
+
+import logging
+import math
+import time
+from collections import defaultdict
+from collections.abc import Hashable, Iterator, Mapping
+from dataclasses import dataclass, field
+from functools import partial
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimcast import workspace
+from claimcast.models.trees.cells import CellMatrix, column_starts, with_cells
+from claimcast.models.trees.histograms import Block, Growth, Histogram, Splits, best_splits, tally
+from claimcast.models.trees.nodes import Trees
+from claimcast.session import ship_package
+
+log = logging.getLogger(__name__)
+
+# Session setting for the most rows in a block. Smaller blocks are used to keep idle cores busy.
+ROWS_PER_BLOCK = "spark.claimcast.rowsPerTreeBlock"
+_DEFAULT_ROWS_PER_BLOCK = 250_000
+_SMALLEST_USEFUL_BLOCK = 40_000
+
+_FITS_PER_TASK = 20
+_MERGE_FAN_IN = 16
+_PASSES_PER_MARGIN_UPDATE = 5
+_PASSES_PER_CHECKPOINT = 60
+
+
+class Grown(NamedTuple):
+    """The trees of one fit, and its share of the elapsed time."""
+
+    trees: Trees
+    seconds: float
+
+
+class _Shard(NamedTuple):
+    """What one task works on: a block of rows, with their margins under each of some fits."""
+
+    position: int
+    block: Block
+    margins: dict[int, np.ndarray | float]
+
+
+@dataclass
+class _Fit:
+    """A fit in progress. The margins in the shards include its ``applied`` trees, not the ``live``."""
+
+    growth: Growth
+    live: Trees = field(default_factory=lambda: Trees.of_leaves([]))
+    applied: list[Trees] = field(default_factory=list)
+    seconds: float = 0.0
+
+
+def grow(rows: DataFrame, encoder, plans: Mapping[Hashable, Growth]) -> Iterator[dict[Hashable, Grown]]:
+    """Grow all ``plans`` in shared passes, yielding those of equal length as soon as they are done.
+
+    ``rows`` has a unique ``app_id``, a ``label``, the encoder's features and, if a plan holds a
+    fold out, a ``fold``.
+    """
+    names = sorted(plans, key=lambda name: (plans[name].n_trees, plans[name].max_depth))
+    fits = {number: _Fit(plans[name]) for number, name in enumerate(names)}
+    starts = column_starts(encoder)
+    with _TrainingSet(with_cells(rows, encoder), rows.count(), fits) as training:
+        step = 0
+        while fits:
+            _run_pass(training, fits, step, starts)
+            step += 1
+            shortest = min(fit.growth.n_trees for fit in fits.values())
+            due = {n: fit for n, fit in fits.items() if fit.growth.n_trees == shortest}
+            if not _unfinished(due, step):
+                fits = {n: fit for n, fit in fits.items() if n not in due}
+                log.debug("Grew %d fits of %d trees in %d passes", len(due), shortest, step)
+                yield {
+                    names[n]: Grown(Trees.concat([*fit.applied, fit.live]), fit.seconds)
+                    for n, fit in due.items()
+                }
+
+
+def _run_pass(training: "_TrainingSet", fits: dict[int, _Fit], step: int, starts: np.ndarray):
+    started = time.perf_counter()
+    fits = _unfinished(fits, step)
+    if step % _PASSES_PER_MARGIN_UPDATE == 0:
+        training.add_to_margins(_take_finished(fits, step), step % _PASSES_PER_CHECKPOINT == 0)
+    for fit in fits.values():
+        if step < fit.growth.n_trees:
+            fit.live = Trees.concat([fit.live, Trees.of_leaves([step])])
+    for number, splits in training.find_splits(fits, step).items():
+        fits[number].live = _apply(fits[number], splits, step, starts)
+    seconds_per_level = (time.perf_counter() - started) / sum(
+        fit.growth.max_depth for fit in fits.values()
+    )
+    for fit in fits.values():
+        fit.seconds += seconds_per_level * fit.growth.max_depth
+
+
+def _unfinished(fits: dict[int, _Fit], step: int) -> dict[int, _Fit]:
+    return {n: fit for n, fit in fits.items() if fit.growth.finished_before(step) < fit.growth.n_trees}
+
+
+def _take_finished(fits: dict[int, _Fit], step: int) -> dict[int, Trees]:
+    """Move the complete trees of each fit from ``live`` to ``applied`` and return them."""
+    finished = {}
+    for number, fit in fits.items():
+        if n_finished := fit.growth.finished_before(step):
+            finished[number] = fit.live.between(0, n_finished)
+            fit.applied.append(finished[number])
+            fit.live = fit.live.between(n_finished, fit.growth.n_trees)
+    return finished
+
+
+def _apply(fit: _Fit, splits: Splits, step: int, starts: np.ndarray) -> Trees:
+    """Make the splits that gain enough, best first, while their tree has leaves to spare."""
+    growth, trees = fit.growth, fit.live
+    open_leaves = trees.leaves_from(growth.finished_before(step))
+    leaves = open_leaves[splits.leaf]
+    trees.value[leaves] = splits.value
+    order = np.lexsort((leaves, -splits.gain, trees.tree[leaves]))
+    tree = trees.tree[leaves[order]]
+    better_splits = np.arange(len(order)) - tree.searchsorted(tree)
+    has_room = np.bincount(trees.tree[open_leaves])[tree] + better_splits < growth.max_leaves
+    chosen = order[has_room & (splits.gain[order] > growth.gamma)]
+    cells = splits.cell[chosen]
+    columns = starts.searchsorted(cells, side="right") - 1
+    return trees.split(leaves[chosen], columns, cells, splits.child_values[chosen])
+
+
+class _TrainingSet:
+    """The cached shards: one for each pairing of a block of rows with a group of fits."""
+
+    def __init__(self, rows: DataFrame, n_rows: int, fits: dict[int, _Fit]):
+        self._spark = rows.sparkSession
+        ship_package(self._spark)
+        cores = self._spark.sparkContext.defaultParallelism
+        most_rows = int(self._spark.conf.get(ROWS_PER_BLOCK, str(_DEFAULT_ROWS_PER_BLOCK)))
+        to_fill_cores = min(math.ceil(cores / len(fits)), math.ceil(n_rows / _SMALLEST_USEFUL_BLOCK))
+        self._n_blocks = max(math.ceil(n_rows / most_rows), to_fill_cores)
+        n_groups = max(math.ceil(len(fits) / _FITS_PER_TASK), math.ceil(cores / self._n_blocks))
+        margins = [(number, fit.growth.base_margin) for number, fit in fits.items()]
+        groups = [dict(margins[group::n_groups]) for group in range(min(n_groups, len(fits)))]
+        self._shards = _cut_into_shards(rows, self._n_blocks, groups)
+        self._shards.persist(StorageLevel.MEMORY_AND_DISK)
+        self._superseded: list[RDD] = []
+        self._checkpoints: list[RDD] = []
+
+    def __enter__(self) -> "_TrainingSet":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._superseded.append(self._shards)
+        self._release(keep_checkpoints=0)
+
+    def add_to_margins(self, finished: dict[int, Trees], checkpoint: bool) -> None:
+        """Fold complete trees into the margins, so that later passes need not walk them again."""
+        if not finished:
+            return
+        self._superseded.append(self._shards)
+        self._shards = self._shards.map(partial(_add_trees, finished))
+        self._shards.persist(StorageLevel.MEMORY_AND_DISK)
+        if checkpoint:
+            self._shards.checkpoint()
+            self._checkpoints.append(self._shards)
+
+    def find_splits(self, fits: dict[int, _Fit], step: int) -> dict[int, Splits]:
+        """Run one job that finds the best split of every open leaf of every fit."""
+        state = {number: (fit.growth, fit.live) for number, fit in fits.items()}
+        shared = self._spark.sparkContext.broadcast(state)
+        n_parts = min(self._n_blocks, _MERGE_FAN_IN)
+        histograms = self._shards.flatMap(partial(_tally_shard, shared, step, n_parts))
+        senders = self._n_blocks
+        while senders > 1:
+            senders = math.ceil(senders / _MERGE_FAN_IN)
+            n_tasks = min(len(fits) * n_parts * senders, self._shards.getNumPartitions())
+            histograms = histograms.map(_to_next_tier).reduceByKey(Histogram.merge, n_tasks)
+        found = defaultdict(list)
+        for number, splits in histograms.map(partial(_choose, shared)).collect():
+            found[number].append(splits)
+        shared.destroy()
+        self._release(keep_checkpoints=1)
+        return {n: Splits(*map(np.concatenate, zip(*parts))) for n, parts in found.items()}
+
+    def _release(self, keep_checkpoints: int) -> None:
+        while self._superseded:
+            self._superseded.pop().unpersist()
+        while len(self._checkpoints) > keep_checkpoints:
+            workspace.discard_checkpoint(self._spark, self._checkpoints.pop(0))
+
+
+def _cut_into_shards(rows: DataFrame, n_blocks: int, groups: list[dict[int, float]]) -> RDD:
+    fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
+    ticket = F.xxhash64("app_id")
+    packed = (
+        rows.select("cells", "label", fold.alias("fold"), ticket.alias("ticket"))
+        .withColumn("position", F.pmod("ticket", F.lit(n_blocks)).cast("int"))
+        .groupBy("position")
+        .applyInArrow(_pack, "position int, content binary")
+    )
+
+    def copies(row):
+        for index, margins in enumerate(groups):
+            yield row.position * len(groups) + index, (row.position, row.content, margins)
+
+    placed = packed.rdd.flatMap(copies).partitionBy(n_blocks * len(groups), int)
+    return placed.map(itemgetter(1)).map(_unpack)
+
+
+def _pack(key: tuple, table: pa.Table) -> pa.Table:
+    """Hand a block from the DataFrame to the RDD as one Arrow stream instead of row by row."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return pa.table({"position": [key[0]], "content": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack(packed: tuple) -> _Shard:
+    position, content, margins = packed
+    table = pa.ipc.open_stream(content).read_all()
+    block = Block(
+        CellMatrix.from_arrow(table["cells"].combine_chunks()),
+        table["label"].to_numpy().astype(np.int8),
+        table["fold"].to_numpy().astype(np.int16),
+        table["ticket"].to_numpy().astype(np.uint64),
+    )
+    return _Shard(position, block, margins)
+
+
+def _add_trees(finished: dict[int, Trees], shard: _Shard) -> _Shard:
+    updated = {
+        number: sum(finished[number].outputs(shard.block.cells), margins)
+        for number, margins in shard.margins.items()
+        if number in finished
+    }
+    return shard._replace(margins=shard.margins | updated)
+
+
+def _tally_shard(shared: Broadcast, step: int, n_parts: int, shard: _Shard):
+    for number in shard.margins.keys() & shared.value.keys():
+        margins = np.broadcast_to(shard.margins[number], len(shard.block.label))
+        histogram = tally(shard.block, margins, *shared.value[number], step)
+        for part, sums in enumerate(histogram.shards(n_parts)):
+            if len(sums.keys):
+                yield (number, part, shard.position), sums
+
+
+def _to_next_tier(item):
+    """Merging in tiers keeps every reducer to ``_MERGE_FAN_IN`` inputs per key."""
+    (number, part, sender), histogram = item
+    return (number, part, sender // _MERGE_FAN_IN), histogram
+
+
+def _choose(shared: Broadcast, item) -> tuple[int, Splits]:
+    (number, _, _), histogram = item
+    growth, _ = shared.value[number]
+    return number, best_splits(histogram, growth)

@@ -1,0 +1,203 @@
+"""What the tasks of a growth pass compute: sums per leaf and cell, and the best splits in them.
+
+Split gains and leaf values are the second-order ones of Friedman, Hastie and Tibshirani, "Additive
+logistic regression" (2000), with a ridge penalty. With squared error and no penalty the same
+formulas give Gini splits and class shares, which is what a forest needs.
+"""
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from claimcast.models.trees.cells import BIN_BITS, CELL_BITS, NO_FEATURE, CellMatrix
+from claimcast.models.trees.nodes import Trees
+
+MOST_OPEN_LEAVES = 1 << (63 - CELL_BITS)
+
+# Gradients are rounded to multiples of this, which makes their sums exact: the trees then do not
+# depend on how the rows are partitioned or in which order the sums are merged.
+_GRID = 2.0**-20
+_LEAST_LEAF_WEIGHT = 1.0
+_LEAST_GAIN = 1e-9
+_POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 16)]))
+
+
+@dataclass(frozen=True)
+class Growth:
+    """How to grow one sequence of trees.
+
+    With ``feature_share`` set, this is a forest's tree: it fits the label on a bootstrap sample and
+    each split sees that share of the features. Otherwise the trees are boosted for log loss.
+    """
+
+    n_trees: int
+    max_depth: int
+    max_leaves: int
+    seed: tuple[int, ...]
+    learning_rate: float = 1.0
+    gamma: float = 0.0
+    ridge: float = 0.0
+    subsample: float = 1.0
+    min_leaf_rows: int = 1
+    positive_weight: float = 1.0
+    base_margin: float = 0.0
+    feature_share: float | None = None
+    held_out_fold: int | None = None
+
+    def finished_before(self, step: int) -> int:
+        """Tree ``t`` starts in pass ``t`` and gains a level per pass; count the complete ones."""
+        return min(max(step - self.max_depth + 1, 0), self.n_trees)
+
+
+class Block(NamedTuple):
+    """One partition of the training rows; ``ticket`` is a hash of each row's key."""
+
+    cells: CellMatrix
+    label: np.ndarray
+    fold: np.ndarray
+    ticket: np.ndarray
+
+
+class Histogram(NamedTuple):
+    """Ascending ``keys`` of open leaf and cell, with rows of ``sums``: gradient, weight[, count].
+
+    Each leaf ends with its total, under the cell ``NO_FEATURE``.
+    """
+
+    keys: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, amounts) -> "Histogram":
+        distinct, position = np.unique(keys, return_inverse=True)
+        return cls(distinct, np.array([np.bincount(position, amount) for amount in amounts]))
+
+    def merge(self, other: "Histogram") -> "Histogram":
+        return Histogram.of(np.hstack([self.keys, other.keys]), np.hstack([self.sums, other.sums]))
+
+    def shards(self, count: int) -> list["Histogram"]:
+        """Deal whole leaves out to ``count`` histograms."""
+        if count == 1:
+            return [self]
+        shard = (self.keys >> CELL_BITS) % count
+        return [Histogram(self.keys[shard == i], self.sums[:, shard == i]) for i in range(count)]
+
+
+class Splits(NamedTuple):
+    """Per open leaf: its value, its best split's cell and gain, and the two children's values."""
+
+    leaf: np.ndarray
+    value: np.ndarray
+    cell: np.ndarray
+    gain: np.ndarray
+    child_values: np.ndarray
+
+
+def tally(block: Block, margins: np.ndarray, growth: Growth, trees: Trees, step: int) -> Histogram:
+    """Sum one block's rows by the open leaf they reach and the cells they have."""
+    random = np.random.default_rng([*growth.seed, step + 1])
+    if growth.feature_share is None:
+        return _tally_boosted(block, margins, growth, trees, growth.finished_before(step), random)
+    return _tally_bagged(block, growth, trees, random)
+
+
+def best_splits(histogram: Histogram, growth: Growth) -> Splits:
+    """Choose each leaf's split from its complete histogram; the lowest cell wins a tie."""
+    keys, sums = histogram
+    leaf_start, leaf_size = _runs(keys >> CELL_BITS)
+    feature_start, feature_size = _runs(keys >> BIN_BITS)
+    running = sums.cumsum(axis=1)
+    inside = running - (running - sums)[:, feature_start].repeat(feature_size, axis=1)
+    total = sums[:, leaf_start + leaf_size - 1]
+    outside = total.repeat(leaf_size, axis=1) - inside
+
+    def step(side: np.ndarray) -> np.ndarray:
+        return -side[0] / np.maximum(side[1] + growth.ridge, _GRID)
+
+    allowed = np.minimum(inside[1], outside[1]) >= _LEAST_LEAF_WEIGHT
+    if growth.min_leaf_rows > 1:
+        allowed &= np.minimum(inside[2], outside[2]) >= growth.min_leaf_rows
+    loss = np.where(allowed, inside[0] * step(inside) + outside[0] * step(outside), np.inf)
+    least = np.minimum.reduceat(loss, leaf_start)
+    tied = np.flatnonzero(loss == least.repeat(leaf_size))
+    best = tied[tied.searchsorted(leaf_start)]
+    return Splits(
+        leaf=keys[best] >> CELL_BITS,
+        value=growth.learning_rate * step(total),
+        cell=keys[best] & NO_FEATURE,
+        gain=(total[0] * step(total) - least) / 2 - _LEAST_GAIN,
+        child_values=growth.learning_rate * np.c_[step(outside[:, best]), step(inside[:, best])],
+    )
+
+
+def _tally_boosted(block, margins, growth, trees, n_finished, random) -> Histogram:
+    drawn = _uniform(block.ticket, random) < growth.subsample if growth.subsample < 1 else True
+    held_out = -1 if growth.held_out_fold is None else growth.held_out_fold
+    rows = np.flatnonzero((block.fold != held_out) & drawn)
+    cells, label, margins = block.cells.take(rows), block.label[rows], margins[rows]
+    distinct = np.append(cells.distinct, NO_FEATURE)
+    open_leaves = trees.leaves_from(n_finished)
+    slot = np.zeros(len(trees.tree), np.intp)
+    keys, sums = [], []
+    for tree, reached in trees.route(cells):
+        if tree < n_finished:
+            margins += trees.value.take(reached)
+            continue
+        if tree == n_finished:
+            amounts = _log_loss_derivatives(margins, label, growth.positive_weight)
+        own = np.flatnonzero(trees.tree[open_leaves] == tree)
+        slot[open_leaves[own]] = np.arange(len(own)) * len(distinct)
+        start = slot.take(reached)
+        dense = np.zeros(len(own) * len(distinct), complex)
+        counts = np.zeros(len(dense) if growth.min_leaf_rows > 1 else 0)
+        for ids in (*cells.ids, len(distinct) - 1):
+            position = start + ids
+            np.add.at(dense, position, amounts)
+            if len(counts):
+                np.add.at(counts, position, 1.0)
+        filled = np.flatnonzero(dense.imag > 0)
+        leaf, found = filled // len(distinct), dense[filled]
+        keys.append(own[leaf] << CELL_BITS | distinct[filled - leaf * len(distinct)])
+        sums.append([found.real, found.imag, *([counts[filled]] if len(counts) else [])])
+    return Histogram(np.hstack(keys), np.hstack(sums))
+
+
+def _log_loss_derivatives(margins, label, positive_weight: float) -> np.ndarray:
+    """First and second derivatives as one complex number, so that one scatter adds up both."""
+    probability = (1 + np.tanh(margins / 2)) / 2
+    weight = np.where(label == 1, positive_weight, 1.0) / _GRID
+    gradient = np.rint(weight * (probability - label))
+    curvature = np.maximum(np.rint(weight * probability * (1 - probability)), 1)
+    return (gradient + 1j * curvature) * _GRID
+
+
+def _tally_bagged(block, growth, trees, random) -> Histogram:
+    copies = _POISSON_CDF.searchsorted(_uniform(block.ticket, np.random.default_rng(growth.seed)))
+    rows = np.flatnonzero(copies)
+    cells, open_leaves = block.cells.take(rows), trees.leaves_from(0)
+    slot = np.zeros(len(trees.tree), np.intp)
+    slot[open_leaves] = np.arange(len(open_leaves))
+    leaf = slot.take(next(trees.route(cells))[1])
+
+    # Each leaf draws its features with a multiply-add hash, so no list of them is ever built.
+    factor, shift = random.integers(2**32, size=(2, len(open_leaves)), dtype=np.uint32)[:, leaf]
+    feature = (cells.distinct >> BIN_BITS).astype(np.uint32)
+    limit = np.uint32(growth.feature_share * (2**32 - 1))
+    entries = np.flatnonzero(feature.take(cells.ids) * factor + shift <= limit)
+    row = np.r_[entries % len(rows), np.arange(len(rows))]
+    cell = np.r_[cells.distinct[cells.ids.take(entries)], np.full(len(rows), NO_FEATURE)]
+    weight = copies[rows[row]]
+    return Histogram.of(leaf[row] << CELL_BITS | cell, [-weight * block.label[rows[row]], weight])
+
+
+def _uniform(tickets: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A fresh number in [0, 1) for each ticket, the same in whichever block the row lies."""
+    factor, shift = random.integers(2**64, size=2, dtype=np.uint64)
+    return ((tickets * (factor | 1) + shift) >> 11) * 2.0**-53
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each run of equal values."""
+    edges = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+    return edges[:-1], np.diff(edges)

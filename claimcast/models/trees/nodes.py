@@ -1,0 +1,84 @@
+"""A set of decision trees as one table of nodes."""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from claimcast.models.trees.cells import BIN_BITS, CellMatrix
+
+_LEAF = -1
+
+
+class Trees(NamedTuple):
+    """Parallel arrays with one element per node.
+
+    A row that has the feature of a node's ``cell``, in that bin or a lower one, goes on to node
+    ``child + 1``; any other row goes to ``child``. A leaf is its own child and yields ``value``.
+    """
+
+    tree: np.ndarray
+    depth: np.ndarray
+    column: np.ndarray
+    cell: np.ndarray
+    child: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of_leaves(cls, tree: Sequence[int], depth=0, value=0.0) -> "Trees":
+        size = len(tree)
+        return cls(
+            tree=np.asarray(tree, np.int32),
+            depth=np.full(size, depth, np.int16),
+            column=np.zeros(size, np.int16),
+            cell=np.full(size, _LEAF, np.int64),
+            child=np.arange(size, dtype=np.int32),
+            value=np.full(size, value, np.float64),
+        )
+
+    @classmethod
+    def concat(cls, parts: Sequence["Trees"]) -> "Trees":
+        starts = np.cumsum([0, *[len(part.tree) for part in parts]]).tolist()
+        moved = [part._replace(child=part.child + start) for part, start in zip(parts, starts)]
+        return cls(*map(np.concatenate, zip(*moved)))
+
+    def between(self, first: int, end: int) -> "Trees":
+        """The trees numbered from ``first`` up to, not including, ``end``."""
+        keep = (self.tree >= first) & (self.tree < end)
+        kept = Trees(*[array[keep] for array in self])
+        return kept._replace(child=(np.cumsum(keep, dtype=np.int32) - 1)[kept.child])
+
+    def leaves_from(self, first_tree: int) -> np.ndarray:
+        """The leaves of the trees numbered ``first_tree`` and up."""
+        return np.flatnonzero((self.cell == _LEAF) & (self.tree >= first_tree))
+
+    def split(self, leaves, columns, cells, child_values: np.ndarray) -> "Trees":
+        """Give each of ``leaves`` a test and two new leaves, whose values are a row of pairs."""
+        children = Trees.of_leaves(
+            self.tree[leaves].repeat(2), self.depth[leaves].repeat(2) + 1, child_values.ravel()
+        )
+        grown = Trees.concat([self, children])
+        grown.column[leaves] = columns
+        grown.cell[leaves] = cells
+        grown.child[leaves] = len(self.tree) + 2 * np.arange(len(leaves))
+        return grown
+
+    def route(self, rows: CellMatrix) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield each tree's number and the leaf that every row reaches in it, oldest tree first."""
+        size, ids = rows.ids.shape[1], rows.ids.ravel()
+        low = rows.distinct.searchsorted(self.cell >> BIN_BITS << BIN_BITS).astype(ids.dtype)
+        span = rows.distinct.searchsorted(self.cell, side="right").astype(ids.dtype) - low
+        offset, child = self.column.astype(np.intp) * size, self.child.astype(np.intp)
+        heights = np.zeros(self.tree.max(initial=0) + 1, self.depth.dtype)
+        np.maximum.at(heights, self.tree, self.depth)
+        row = np.arange(size)
+        for root in np.flatnonzero(self.depth == 0):
+            at = root
+            for _ in range(heights[self.tree[root]]):
+                # The ids are unsigned, so one below ``low`` wraps around and fails the test too.
+                at = child.take(at) + (ids.take(offset.take(at) + row) - low.take(at) < span.take(at))
+            yield self.tree[root], np.broadcast_to(at, size)
+
+    def outputs(self, rows: CellMatrix) -> Iterator[np.ndarray]:
+        """Yield each tree's value for every row."""
+        return (self.value.take(leaves) for _, leaves in self.route(rows))

@@ -1,0 +1,57 @@
+"""Applying grown trees to the ``cells`` column, and storing them as a table.
+
+The trees are broadcast. Their size is bounded by the number of trees times ``max_leaves``, whatever
+the amount of data.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimcast.models.trees.cells import CellMatrix
+from claimcast.models.trees.nodes import Trees
+from claimcast.session import ship_package
+
+
+def summed_outputs(spark: SparkSession, ensembles: Sequence[tuple[Trees, float]]) -> Column:
+    """An array with, for each pair of trees and starting value, that value plus the trees' outputs."""
+    return _apply(spark, list(ensembles), _sum_each)
+
+
+def running_outputs(spark: SparkSession, trees: Trees, start: float) -> Column:
+    """An array with the starting value plus the outputs of the first tree, the first two, and so on."""
+    return _apply(spark, (trees, start), _sum_running)
+
+
+def trees_to_frame(spark: SparkSession, trees: Trees) -> DataFrame:
+    return spark.createDataFrame(pa.table({"node": np.arange(len(trees.tree)), **trees._asdict()}))
+
+
+def trees_from_frame(nodes: DataFrame) -> Trees:
+    table = nodes.toArrow().sort_by("node")
+    return Trees(*[table[name].to_numpy() for name in Trees._fields])
+
+
+def _sum_each(ensembles, rows: CellMatrix) -> np.ndarray:
+    return np.array([sum(trees.outputs(rows), start) for trees, start in ensembles])
+
+
+def _sum_running(ensemble, rows: CellMatrix) -> np.ndarray:
+    trees, start = ensemble
+    return start + np.cumsum(list(trees.outputs(rows)), axis=0)
+
+
+def _apply(spark: SparkSession, model, compute: Callable[..., np.ndarray]) -> Column:
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("array<double>")
+    def tree_outputs(cells: pa.Array) -> pa.Array:
+        outputs = compute(shared.value, CellMatrix.from_arrow(cells)).T
+        offsets = np.arange(len(cells) + 1, dtype=np.int32) * outputs.shape[1]
+        return pa.ListArray.from_arrays(offsets, outputs.ravel())
+
+    return tree_outputs("cells")
