@@ -13,13 +13,14 @@ chosen from the gradients of up to ``max_depth - 1`` trees before.
 The loop keeps arrays per partition between hundreds of short jobs, which is why it uses an RDD.
 """
 
+import gc
 import logging
 import math
 import time
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -254,7 +255,14 @@ def _add_trees(finished: dict[int, Trees], shard: _Shard) -> _Shard:
     return shard._replace(margins=shard.margins | updated)
 
 
+@cache
+def _settle_worker() -> None:
+    """Spark collects garbage after every task; skipping imported modules saves some 50 ms."""
+    gc.freeze()
+
+
 def _tally_shard(shared: Broadcast, step: int, n_parts: int, shard: _Shard):
+    _settle_worker()
     for number in shard.margins.keys() & shared.value.keys():
         margins = np.broadcast_to(shard.margins[number], len(shard.block.label))
         histogram = tally(shard.block, margins, *shared.value[number], step)

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.functions.columns import as_rows
 from claimcast.operators.applications import CATEGORIES
 
 # The level that stands for a missing category.
@@ -71,8 +70,11 @@ def split_by_date(applications: DataFrame, train_before: date) -> tuple[DataFram
 
 def stack_categories(rows: DataFrame, features: Features, *keep: str) -> DataFrame:
     """One ``feature`` and ``level`` row per category of each row."""
-    levels = as_rows({"feature": name, "level": F.col(name)} for name in features.categories)
-    return rows.select(*keep, levels)
+    levels = F.arrays_zip(
+        F.lit(list(features.categories)).cast("array<string>").alias("feature"),
+        F.array(*features.categories).cast("array<string>").alias("level"),
+    )
+    return rows.select(*keep, F.inline(levels))
 
 
 def stack_numbers(rows: DataFrame, features: Features, *keep: str) -> DataFrame:

@@ -19,8 +19,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.functions.columns import as_rows
-
 _TICKET_BITS = 64
 _BITS_PER_PASS = 10
 

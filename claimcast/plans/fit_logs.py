@@ -1,7 +1,6 @@
 """Jobs that summarise the comparisons and searches of earlier runs from their logs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimcast.functions.columns import or_zero
 from claimcast.operators import leaderboards

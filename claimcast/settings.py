@@ -1,7 +1,7 @@
 """The choices that shape a modelling run."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from claimcast.operators.applications import DOCUMENT_CODES
@@ -56,6 +56,11 @@ class Settings:
     seed: int = 42
     search: Search = Search()
 
+    def updated(self, changes: Mapping[str, object]) -> "Settings":
+        """A copy with some fields changed; ``search`` takes a mapping of changes in turn."""
+        search = replace(self.search, **changes.get("search", {}))
+        return replace(self, **{**changes, "search": search})
+
 
 STANDARD = Settings()
 STUDY = Settings(count_statutes=True, search=Search(grid=NARROW_GRID, seed=115))

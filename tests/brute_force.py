@@ -1,0 +1,55 @@
+"""Tree learners that try every split on a dense matrix, against which the Spark ones are tested."""
+
+import numpy as np
+import pandas as pd
+
+from claimcast.models.learners import Boosting
+from claimcast.operators.features import Features
+
+
+def possible_tests(rows: pd.DataFrame, features: Features) -> np.ndarray:
+    """One row of booleans for each level of a category and each value of a number; null is lowest."""
+    tests = [rows[name] == level for name in features.categories for level in sorted(set(rows[name]))]
+    for name in features.numbers:
+        values = rows[name].fillna(-np.inf)
+        tests += [values <= value for value in sorted(set(values))]
+    return np.array(tests)
+
+
+def boosted_scores(rows: pd.DataFrame, features: Features, learner: Boosting, overlap: bool):
+    """Train on ``rows`` and score them. Without ``overlap`` a tree is complete before the next starts."""
+    tests, label = possible_tests(rows, features), rows.label.to_numpy()
+    weight = np.where(label, (1 - label).sum() / label.sum() if learner.balanced else 1.0, 1.0)
+    margin = np.full(len(label), np.log(weight[label == 1].sum() / weight[label == 0].sum()))
+    delay = 1 if overlap else learner.max_depth
+    trees = [[np.ones(len(label), bool)] for _ in range(learner.n_estimators)]
+    for step in range(delay * (len(trees) - 1) + learner.max_depth):
+        probability = 1 / (1 + np.exp(-margin))
+        gradient, curvature = weight * (probability - label), weight * probability * (1 - probability)
+        for number, leaves in enumerate(trees):
+            level = step - number * delay
+            if 0 <= level < learner.max_depth:
+                _add_level(leaves, tests, gradient, curvature, learner)
+            if level == learner.max_depth - 1:
+                for leaf in leaves:
+                    newton = gradient[leaf].sum() / (curvature[leaf].sum() + learner.ridge)
+                    margin[leaf] -= learner.learning_rate * newton
+    return 1 / (1 + np.exp(-margin))
+
+
+def _add_level(leaves: list, tests, gradient, curvature, learner: Boosting) -> None:
+    def worth(members):
+        return (members @ gradient) ** 2 / (members @ curvature + learner.ridge) / 2
+
+    def is_large(members):
+        return (members @ curvature >= 1) & (members.sum(axis=1) >= learner.min_leaf_rows)
+
+    offers = []
+    for position, leaf in enumerate(leaves):
+        inside, outside = tests & leaf, ~tests & leaf
+        gain = (worth(inside) + worth(outside) - worth(leaf)) * (is_large(inside) & is_large(outside))
+        if gain.max() > learner.gamma:
+            offers.append((-gain.max(), position, gain.round(9).argmax()))
+    for _, position, test in sorted(offers)[: learner.max_leaves - len(leaves)]:
+        leaves.append(leaves[position] & tests[test])
+        leaves[position] = leaves[position] & ~tests[test]

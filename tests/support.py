@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -49,6 +50,12 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def read_csv_report(folder: Path) -> pd.DataFrame:
+    """The rows of a CSV report in the order written."""
+    parts = [pd.read_csv(file, float_precision="round_trip") for file in sorted(folder.glob("*.csv"))]
+    return pd.concat(parts, ignore_index=True)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
