@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.columns import nulls_last_struct, or_zero
 from claimcast.functions.dates import whole_days
-from claimcast.operators.combine import look_up
+from claimcast.operators.joins import find_hot_keys, look_up
 from claimcast.operators.letters import with_rejections
 from claimcast.operators.ordering import number_rows
 from claimcast.sources.schemas import CITING_FLAGS, GROUND_FLAGS
@@ -103,7 +103,8 @@ def first_letters(letters: DataFrame, rejection_summary: DataFrame) -> DataFrame
     first = grouped.select(
         "app_id", "allowed_claims", *_fields("earliest", ("ifw_number", *CATEGORIES, *contents))
     )
-    return with_rejections(first, rejection_summary).drop("ifw_number")
+    hot_keys = find_hot_keys(letters, "ifw_number")
+    return with_rejections(first, rejection_summary, hot_keys).drop("ifw_number")
 
 
 def before_allowance(letters: DataFrame, rejection_summary: DataFrame) -> DataFrame:
@@ -111,7 +112,8 @@ def before_allowance(letters: DataFrame, rejection_summary: DataFrame) -> DataFr
     allowances = _by_application(letters.where(F.col("allowed_claims") == 1)).agg(
         F.min("mail_dt").alias("allowed_at")
     )
-    dated = look_up(with_rejections(letters, rejection_summary), allowances, "app_id")
+    matched = with_rejections(letters, rejection_summary)
+    dated = look_up(matched, allowances, "app_id", find_hot_keys(letters, "app_id"))
     mailed, allowed_at = F.col("mail_dt"), F.col("allowed_at")
     earlier = mailed.isNotNull() & (allowed_at.isNull() | (mailed < allowed_at))
     earlier_time = F.when(earlier, mailed)

@@ -5,20 +5,6 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def look_up(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """Left-join ``summary``, which has one row per non-null ``key``, however hot a key of ``rows``.
-
-    Adaptive execution splits an oversized join partition over many tasks, but only if both sides
-    come straight from a shuffle. A summary that was just grouped by the key would keep its
-    partitioning and switch that off, leaving a hot or null key to one task. Joining on a wrapped
-    key gives the summary, the smaller side, a shuffle of its own. Spark still broadcasts it when
-    its measured size allows.
-    """
-    summary = summary.withColumn("_wrapped_key", F.struct(key)).drop(key)
-    return rows.join(summary, F.struct(key) == F.col("_wrapped_key"), "left").drop("_wrapped_key")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

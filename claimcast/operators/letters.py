@@ -1,11 +1,13 @@
 """Examiner letters, and the rejections and citations that belong to them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.columns import or_zero
 from claimcast.functions.dates import is_unreadable, mail_time
-from claimcast.operators.combine import look_up
+from claimcast.operators.joins import look_up
 from claimcast.sources.schemas import SCANNING_NOTES
 
 # The statutes tracked per issue: 102 is novelty and 103 is obviousness.
@@ -73,15 +75,19 @@ def count_citations(citations: DataFrame) -> DataFrame:
     return known.groupBy("app_id").agg(F.count("*").alias("citation_count"))
 
 
-def with_rejections(letters: DataFrame, summary: DataFrame) -> DataFrame:
+def with_rejections(
+    letters: DataFrame, summary: DataFrame, hot_keys: Sequence | None = None
+) -> DataFrame:
     """Add the rejection summary to each letter, with zeros where there is none."""
-    matched = look_up(letters, summary, "ifw_number")
+    matched = look_up(letters, summary, "ifw_number", hot_keys)
     return matched.withColumns({name: or_zero(name) for name in ISSUE_COLUMNS})
 
 
-def with_citations(letters: DataFrame, counts: DataFrame) -> DataFrame:
+def with_citations(
+    letters: DataFrame, counts: DataFrame, hot_keys: Sequence | None = None
+) -> DataFrame:
     """Repeat the application's citation count on each of its letters, 0 where there is none."""
-    matched = look_up(letters, counts, "app_id")
+    matched = look_up(letters, counts, "app_id", hot_keys)
     return matched.withColumn("citation_count", or_zero("citation_count"))
 
 
@@ -97,8 +103,7 @@ def preview(letters: DataFrame, rejections: DataFrame, citations: DataFrame, siz
     issues = rejections.join(F.broadcast(first), "ifw_number", "left_semi")
     cited = citations.join(F.broadcast(first), "app_id", "left_semi")
     numbered = first.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    counted = with_citations(
-        with_rejections(numbered, summarize_rejections(issues)), count_citations(cited)
-    )
+    matched = with_rejections(numbered, summarize_rejections(issues), hot_keys=())
+    counted = with_citations(matched, count_citations(cited), hot_keys=())
     columns = ("position", *shown, "rejection_count", "citation_count")
     return counted.select(*columns).orderBy("position")

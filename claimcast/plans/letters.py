@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcast.operators.combine import look_up
+from claimcast.operators.joins import find_hot_keys, look_up
 from claimcast.operators.letters import ISSUE_COLUMNS, preview, with_citations, with_rejections
 from claimcast.plans import inputs
 from claimcast.sources.schemas import CITATIONS, REJECTIONS
@@ -37,7 +37,9 @@ def attach_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every letter's six matched counts, with zeros wherever nothing matched."""
-    matched = with_citations(attach_rejections(spark, data_dir), citation_counts(spark, data_dir))
+    letters, counts = inputs.letters(spark, data_dir), citation_counts(spark, data_dir)
+    matched = with_rejections(letters, rejection_summary(spark, data_dir))
+    matched = with_citations(matched, counts, find_hot_keys(letters, "app_id"))
     return matched.select("app_id", "ifw_number", *ISSUE_COLUMNS, "citation_count")
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from claimcast.operators.joins import ROWS_PER_HOT_KEY
 from claimcast.operators.letters import count_citations, with_citations
 from claimcast.operators.ordering import RANGE, ROWS_PER_RANGE, in_score_ranges
 from claimcast.plans import evaluation, inputs, letters
@@ -17,31 +18,39 @@ def final_plan(frame) -> str:
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_a_key_with_a_third_of_the_letters_is_split_over_tasks(spark, configure, hot_key):
+@pytest.mark.parametrize("identical", [False, True])
+def test_a_key_with_a_third_of_the_letters_is_spread_out(spark, configure, hot_key, identical):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.shuffle.partitions": 64,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.shuffle.partitions": 32,
         }
     )
-    key = F.when(F.rand(0) < 1 / 3, hot_key).otherwise(F.col("id")).alias("app_id")
-    rows = spark.range(0, 60_000, numPartitions=12).select(key, F.rand(1).alias("payload"))
-    assert "skew=true" in final_plan(with_citations(rows, count_citations(rows)))
+    is_hot = F.rand(0) < 1 / 3
+    rows = spark.range(0, 300_000, numPartitions=32).select(
+        F.when(is_hot, hot_key).otherwise(F.col("id")).alias("app_id"),
+        F.lit(0 if identical else F.col("id")).alias("payload"),
+    )
+    joined = with_citations(rows, count_citations(rows))
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300_000 and max(sizes) < 30_000
+    plain = with_citations(rows, count_citations(rows), hot_keys=())
+    assert joined.exceptAll(plain).isEmpty()
 
 
 def test_application_table_aggregates_before_every_shuffle_but_one(spark, configure, small_dir):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = final_plan(inputs.applications(spark, small_dir))
     assert plan.count("FileScan") == 3
-    assert plan.count("Exchange hashpartitioning") == 5
+    assert plan.count("Exchange hashpartitioning") == 4
     assert len(re.findall(r"Aggregate\(.*partial_", plan)) == 3
     assert "Window" not in plan and "SinglePartition" not in plan
 
 
-def test_scans_read_only_the_columns_in_use(spark, configure, small_dir):
-    configure({"spark.sql.maxMetadataStringLength": 2000})
+@pytest.mark.parametrize("rows_per_hot_key", [2, 50_000])
+def test_scans_read_only_the_columns_in_use(spark, configure, small_dir, rows_per_hot_key):
+    configure({"spark.sql.maxMetadataStringLength": 2000, ROWS_PER_HOT_KEY: rows_per_hot_key})
     plan = final_plan(inputs.applications(spark, small_dir))
     assert "ReadSchema: struct<app_id:bigint>" in plan
     assert not re.search("claim_numbers|loaded_at|signature_type", plan)
