@@ -22,6 +22,9 @@ from claimcast.operators.features import Features
 from claimcast.operators.sampling import class_weight
 from claimcast.workspace import materialize
 
+# Iterative fits run hundreds of jobs, where tasks smaller than this cost more than they save.
+_LEAST_ROWS_PER_TASK = 40_000
+
 
 class OneClassError(ValueError):
     """The training rows lack one of the two labels."""
@@ -64,6 +67,7 @@ class Stages(Learner):
         if self.scaled:
             encoder = encoder.with_scaling(train)
         vectors = materialize(encoder.with_vectors(train).select("label", "features"))
+        vectors = vectors.coalesce(math.ceil(sum(counts) / _LEAST_ROWS_PER_TASK))
         fitted = Pipeline(stages=list(self.stages)).fit(vectors)
         classifier = fitted.stages[-1]
         if getattr(classifier, "hasSummary", False):
@@ -77,16 +81,21 @@ class Stages(Learner):
 class Logistic(Learner):
     """Logistic regression on standardised numbers, where a null counts as the training mean.
 
-    It minimises the summed log loss plus ``penalty`` times half the sum of squared coefficients.
+    It minimises the summed log loss plus ``penalty`` times half the sum of squared coefficients,
+    and stops once the objective improves by less than the share ``tolerance``.
     """
 
     penalty: float = 1.0
     max_iterations: int = 2000
+    tolerance: float = 1e-4
 
     def _fit(self, train: DataFrame, encoder: Encoder, counts: ClassCounts) -> VectorModel:
         # Spark penalises the mean loss rather than the sum, hence the division.
         regression = LogisticRegression(
-            regParam=self.penalty / sum(counts), maxIter=self.max_iterations, standardization=False
+            regParam=self.penalty / sum(counts),
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+            standardization=False,
         )
         return Stages((regression,), scaled=True)._fit(train, encoder, counts)
 

@@ -5,14 +5,18 @@ Numbers are binned on a fixed inverse-hyperbolic-sine scale that suits counts: w
 binning takes no pass of its own and cannot leak held-out rows. Null has the lowest bin.
 """
 
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Iterator
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    from claimcast.operators.encoding import Encoder
+
 BIN_BITS = 14
 CELL_BITS = BIN_BITS + 31
 
@@ -22,37 +26,45 @@ NO_FEATURE = (1 << CELL_BITS) - 1
 _LINEAR_UP_TO = 24
 _BINS_PER_UNIT = 48
 _ZERO_BIN = 1 << (BIN_BITS - 1)
+_ROWS_PER_COMBINATION = 100
 
 
-def with_cells(rows: DataFrame, encoder) -> DataFrame:
+def with_cells(rows: DataFrame, encoder: "Encoder") -> DataFrame:
     """Add ``cells``, an array with the cell of each category and then of each number."""
-    features = encoder.features
     indicators = [
-        F.coalesce(F.shiftleft(F.col(f"{name}_index").cast("long"), BIN_BITS), F.lit(NO_FEATURE))
-        for name in features.categories
+        f"coalesce(shiftleft(bigint(`{name}_index`), {BIN_BITS}), {NO_FEATURE})"
+        for name in encoder.features.categories
     ]
     numbers = [
-        _bin(F.col(name)) + (index << BIN_BITS)
-        for index, name in enumerate(features.numbers, encoder.n_indicators)
+        f"{index << BIN_BITS}L + {_bin(f'`{name}`')}"
+        for index, name in enumerate(encoder.features.numbers, encoder.n_indicators)
     ]
-    cells = F.array(*indicators, *numbers).alias("cells")
+    cells = F.expr(f"array({', '.join(indicators + numbers)}) AS cells")
     return encoder.with_indexes(rows).select(*rows.columns, cells)
 
 
-def column_starts(encoder) -> np.ndarray:
+def column_starts(encoder: "Encoder") -> np.ndarray:
     """The lowest cell of each position in ``cells``."""
     widths = [*encoder.level_counts, *[1] * len(encoder.features.numbers)]
-    return np.array(list(accumulate(widths[:-1], initial=0)), dtype=np.int64) << BIN_BITS
+    return np.cumsum([0, *widths[:-1]]) << BIN_BITS
+
+
+def _bin(value: str) -> str:
+    steps = f"floor({_BINS_PER_UNIT} * asinh(abs({value}) / {_LINEAR_UP_TO}))"
+    return f"coalesce(bigint(sign({value})) * least({steps}, {_ZERO_BIN - 1}) + {_ZERO_BIN}, 0)"
 
 
-def _bin(value: Column) -> Column:
-    steps = F.floor(_BINS_PER_UNIT * F.asinh(F.abs(value) / _LINEAR_UP_TO))
-    signed = F.signum(value).cast("long") * F.least(steps, F.lit(_ZERO_BIN - 1))
-    return F.coalesce(signed + _ZERO_BIN, F.lit(0))
+class Bundle(NamedTuple):
+    """Several columns as one: each row's ``combination``, and ``ids[column, combination]``.
 
+    A column on its own has no ``ids``, and its ``combination`` is its cell id.
+    """
 
-@dataclass(frozen=True)
-class CellMatrix:
+    combination: np.ndarray
+    ids: np.ndarray | None = None
+
+
+class CellMatrix(NamedTuple):
     """The cells of one batch of rows: ``ids[column, row]`` points into the sorted ``distinct``."""
 
     distinct: np.ndarray
@@ -60,9 +72,35 @@ class CellMatrix:
 
     @classmethod
     def from_arrow(cls, cells: pa.Array) -> "CellMatrix":
-        distinct, ids = np.unique(cells.flatten().to_numpy(), return_inverse=True)
+        ids, distinct = pd.factorize(cells.flatten().to_numpy(), sort=True)
         by_column = ids.reshape(len(cells), -1).T
         return cls(distinct, np.ascontiguousarray(by_column, np.min_scalar_type(len(distinct))))
 
     def take(self, rows: np.ndarray) -> "CellMatrix":
         return CellMatrix(self.distinct, self.ids.take(rows, axis=1))
+
+    def features(self) -> Iterator[np.ndarray]:
+        """Yield each column's feature index by row, or just the one index if all rows share it."""
+        index = (self.distinct >> BIN_BITS).astype(np.uint32)
+        lowest = index[self.ids.min(axis=1, initial=len(index) - 1)]
+        highest = index[self.ids.max(axis=1, initial=0)]
+        for column, low, high in zip(self.ids, lowest, highest):
+            yield low if low == high else index.take(column)
+
+    def bundles(self) -> list[Bundle]:
+        """Group the columns that have few combinations of values, such as flags, to sum as one.
+
+        They include a constant column, whose id follows all others, to gather totals.
+        """
+        size = self.ids.shape[1]
+        bundles = [Bundle(np.full(size, len(self.distinct), self.ids.dtype))]
+        for column in sorted(self.ids, key=np.ptp):
+            known, ids = bundles[-1]
+            combination, pairs = pd.factorize(known.astype(np.int64) << 32 | column)
+            if len(pairs) * _ROWS_PER_COMBINATION > size:
+                bundles.append(Bundle(column))
+                continue
+            earlier, added = np.divmod(pairs, 1 << 32)
+            ids = np.vstack([earlier if ids is None else ids[:, earlier], added])
+            bundles[-1] = Bundle(combination.astype(np.min_scalar_type(len(pairs))), ids)
+        return bundles

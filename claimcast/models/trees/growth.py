@@ -155,13 +155,13 @@ class _TrainingSet:
         ship_package(self._spark)
         cores = self._spark.sparkContext.defaultParallelism
         most_rows = int(self._spark.conf.get(ROWS_PER_BLOCK, str(_DEFAULT_ROWS_PER_BLOCK)))
-        to_fill_cores = min(math.ceil(cores / len(fits)), math.ceil(n_rows / _SMALLEST_USEFUL_BLOCK))
+        to_fill_cores = min(cores // len(fits), math.ceil(n_rows / _SMALLEST_USEFUL_BLOCK))
         self._n_blocks = max(math.ceil(n_rows / most_rows), to_fill_cores)
         n_groups = max(math.ceil(len(fits) / _FITS_PER_TASK), math.ceil(cores / self._n_blocks))
         margins = [(number, fit.growth.base_margin) for number, fit in fits.items()]
         groups = [dict(margins[group::n_groups]) for group in range(min(n_groups, len(fits)))]
         self._shards = _cut_into_shards(rows, self._n_blocks, groups)
-        self._shards.persist(StorageLevel.MEMORY_AND_DISK)
+        self._shards.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._superseded: list[RDD] = []
         self._checkpoints: list[RDD] = []
 
@@ -178,7 +178,7 @@ class _TrainingSet:
             return
         self._superseded.append(self._shards)
         self._shards = self._shards.map(partial(_add_trees, finished))
-        self._shards.persist(StorageLevel.MEMORY_AND_DISK)
+        self._shards.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if checkpoint:
             self._shards.checkpoint()
             self._checkpoints.append(self._shards)
@@ -237,8 +237,10 @@ def _pack(key: tuple, table: pa.Table) -> pa.Table:
 def _unpack(packed: tuple) -> _Shard:
     position, content, margins = packed
     table = pa.ipc.open_stream(content).read_all()
+    cells = CellMatrix.from_arrow(table["cells"].combine_chunks())
     block = Block(
-        CellMatrix.from_arrow(table["cells"].combine_chunks()),
+        cells,
+        cells.bundles(),
         table["label"].to_numpy().astype(np.int8),
         table["fold"].to_numpy().astype(np.int16),
         table["ticket"].to_numpy().astype(np.uint64),

@@ -6,11 +6,13 @@ formulas give Gini splits and class shares, which is what a forest needs.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from numpy.random import Generator
 
-from claimcast.models.trees.cells import BIN_BITS, CELL_BITS, NO_FEATURE, CellMatrix
+from claimcast.models.trees.cells import BIN_BITS, CELL_BITS, NO_FEATURE, Bundle, CellMatrix
 from claimcast.models.trees.nodes import Trees
 
 MOST_OPEN_LEAVES = 1 << (63 - CELL_BITS)
@@ -20,7 +22,7 @@ MOST_OPEN_LEAVES = 1 << (63 - CELL_BITS)
 _GRID = 2.0**-20
 _LEAST_LEAF_WEIGHT = 1.0
 _LEAST_GAIN = 1e-9
-_POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 16)]))
+_POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 10)]))
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,7 @@ class Block(NamedTuple):
     """One partition of the training rows; ``ticket`` is a hash of each row's key."""
 
     cells: CellMatrix
+    bundles: list[Bundle]
     label: np.ndarray
     fold: np.ndarray
     ticket: np.ndarray
@@ -136,8 +139,8 @@ def _tally_boosted(block, margins, growth, trees, n_finished, random) -> Histogr
     held_out = -1 if growth.held_out_fold is None else growth.held_out_fold
     rows = np.flatnonzero((block.fold != held_out) & drawn)
     cells, label, margins = block.cells.take(rows), block.label[rows], margins[rows]
-    distinct = np.append(cells.distinct, NO_FEATURE)
-    open_leaves = trees.leaves_from(n_finished)
+    bundles = [Bundle(bundle.combination.take(rows), bundle.ids) for bundle in block.bundles]
+    distinct, open_leaves = np.append(cells.distinct, NO_FEATURE), trees.leaves_from(n_finished)
     slot = np.zeros(len(trees.tree), np.intp)
     keys, sums = [], []
     for tree, reached in trees.route(cells):
@@ -145,24 +148,35 @@ def _tally_boosted(block, margins, growth, trees, n_finished, random) -> Histogr
             margins += trees.value.take(reached)
             continue
         if tree == n_finished:
-            amounts = _log_loss_derivatives(margins, label, growth.positive_weight)
+            derivatives = _log_loss_derivatives(margins, label, growth.positive_weight)
         own = np.flatnonzero(trees.tree[open_leaves] == tree)
-        slot[open_leaves[own]] = np.arange(len(own)) * len(distinct)
-        start = slot.take(reached)
-        dense = np.zeros(len(own) * len(distinct), complex)
-        counts = np.zeros(len(dense) if growth.min_leaf_rows > 1 else 0)
-        for ids in (*cells.ids, len(distinct) - 1):
-            position = start + ids
-            np.add.at(dense, position, amounts)
-            if len(counts):
-                np.add.at(counts, position, 1.0)
+        slot[open_leaves[own]] = np.arange(len(own))
+        add_up = partial(_add_up, bundles, slot.take(reached), len(own), len(distinct))
+        dense = add_up(derivatives)
         filled = np.flatnonzero(dense.imag > 0)
         leaf, found = filled // len(distinct), dense[filled]
+        counts = [add_up(np.ones(len(rows)))[filled]] if growth.min_leaf_rows > 1 else []
         keys.append(own[leaf] << CELL_BITS | distinct[filled - leaf * len(distinct)])
-        sums.append([found.real, found.imag, *([counts[filled]] if len(counts) else [])])
+        sums.append([found.real, found.imag, *counts])
     return Histogram(np.hstack(keys), np.hstack(sums))
 
 
+def _add_up(
+    bundles: list[Bundle], leaf: np.ndarray, n_leaves: int, n_cells: int, amounts: np.ndarray
+) -> np.ndarray:
+    """Sum the rows' ``amounts`` into a flattened table of leaves by cells."""
+    table, start = np.zeros(n_leaves * n_cells, amounts.dtype), leaf * n_cells
+    for combination, ids in bundles:
+        if ids is None:
+            np.add.at(table, start + combination, amounts)
+            continue
+        joint = np.zeros(n_leaves * ids.shape[1], amounts.dtype)
+        np.add.at(joint, leaf * ids.shape[1] + combination, amounts)
+        for column in ids:
+            np.add.at(table, np.add.outer(np.arange(n_leaves) * n_cells, column).ravel(), joint)
+    return table
+
+
 def _log_loss_derivatives(margins, label, positive_weight: float) -> np.ndarray:
     """First and second derivatives as one complex number, so that one scatter adds up both."""
     probability = (1 + np.tanh(margins / 2)) / 2
@@ -172,26 +186,29 @@ def _log_loss_derivatives(margins, label, positive_weight: float) -> np.ndarray:
     return (gradient + 1j * curvature) * _GRID
 
 
-def _tally_bagged(block, growth, trees, random) -> Histogram:
-    copies = _POISSON_CDF.searchsorted(_uniform(block.ticket, np.random.default_rng(growth.seed)))
-    rows = np.flatnonzero(copies)
-    cells, open_leaves = block.cells.take(rows), trees.leaves_from(0)
-    slot = np.zeros(len(trees.tree), np.intp)
-    slot[open_leaves] = np.arange(len(open_leaves))
-    leaf = slot.take(next(trees.route(cells))[1])
+def _tally_bagged(block: Block, growth: Growth, tree: Trees, random: Generator) -> Histogram:
+    luck = _uniform(block.ticket, np.random.default_rng(growth.seed))
+    rows = np.flatnonzero(luck > _POISSON_CDF[0])
+    copies = (luck[rows] > _POISSON_CDF[:, None]).sum(axis=0, dtype=np.int8)
+    amounts = np.array([-copies * block.label[rows], copies], float)
+    cells, open_leaves = block.cells.take(rows), tree.leaves_from(0)
+    slots, slot = np.arange(len(open_leaves)), np.zeros(len(tree.tree), np.intp)
+    slot[open_leaves] = slots
+    leaf = slot.take(next(tree.route(cells))[1])
+    keys = [slots << CELL_BITS | NO_FEATURE]
+    sums = [[np.bincount(leaf, amount, len(slots)) for amount in amounts]]
 
     # Each leaf draws its features with a multiply-add hash, so no list of them is ever built.
-    factor, shift = random.integers(2**32, size=(2, len(open_leaves)), dtype=np.uint32)[:, leaf]
-    feature = (cells.distinct >> BIN_BITS).astype(np.uint32)
+    factor, shift = random.integers(2**32, size=(2, len(slots)), dtype=np.uint32).take(leaf, axis=1)
     limit = np.uint32(growth.feature_share * (2**32 - 1))
-    entries = np.flatnonzero(feature.take(cells.ids) * factor + shift <= limit)
-    row = np.r_[entries % len(rows), np.arange(len(rows))]
-    cell = np.r_[cells.distinct[cells.ids.take(entries)], np.full(len(rows), NO_FEATURE)]
-    weight = copies[rows[row]]
-    return Histogram.of(leaf[row] << CELL_BITS | cell, [-weight * block.label[rows[row]], weight])
+    for column, features in zip(cells.ids, cells.features()):
+        drawn = np.flatnonzero(features * factor + shift <= limit)
+        keys.append(leaf[drawn] << CELL_BITS | cells.distinct[column[drawn]])
+        sums.append(amounts.take(drawn, axis=1))
+    return Histogram.of(np.hstack(keys), np.hstack(sums))
 
 
-def _uniform(tickets: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _uniform(tickets: np.ndarray, random: Generator) -> np.ndarray:
     """A fresh number in [0, 1) for each ticket, the same in whichever block the row lies."""
     factor, shift = random.integers(2**64, size=2, dtype=np.uint64)
     return ((tickets * (factor | 1) + shift) >> 11) * 2.0**-53

@@ -8,6 +8,8 @@ import numpy as np
 from claimcast.models.trees.cells import BIN_BITS, CellMatrix
 
 _LEAF = -1
+_ROWS_PER_SHARED_TEST = 700
+_MOST_SHARED_LEVELS = 5
 
 
 class Trees(NamedTuple):
@@ -64,20 +66,33 @@ class Trees(NamedTuple):
         return grown
 
     def route(self, rows: CellMatrix) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield each tree's number and the leaf that every row reaches in it, oldest tree first."""
-        size, ids = rows.ids.shape[1], rows.ids.ravel()
+        """Yield each tree's number and the leaf that every row reaches in it, oldest tree first.
+
+        Near the root it is quickest to apply each node's test to all rows. Further down, where
+        nodes are many, each row looks up its own test. The ids are unsigned, so one below ``low``
+        wraps around and fails the test just as one that is too high does.
+        """
+        ids, size = rows.ids, rows.ids.shape[1]
         low = rows.distinct.searchsorted(self.cell >> BIN_BITS << BIN_BITS).astype(ids.dtype)
         span = rows.distinct.searchsorted(self.cell, side="right").astype(ids.dtype) - low
-        offset, child = self.column.astype(np.intp) * size, self.child.astype(np.intp)
+        children = np.stack([self.child, self.child + (span > 0)], axis=1, dtype=np.intp)
+        offset, row = self.column.astype(np.intp) * size, np.arange(size)
         heights = np.zeros(self.tree.max(initial=0) + 1, self.depth.dtype)
         np.maximum.at(heights, self.tree, self.depth)
-        row = np.arange(size)
+        top_levels = min((size // _ROWS_PER_SHARED_TEST).bit_length(), _MOST_SHARED_LEVELS)
         for root in np.flatnonzero(self.depth == 0):
-            at = root
-            for _ in range(heights[self.tree[root]]):
-                # The ids are unsigned, so one below ``low`` wraps around and fails the test too.
-                at = child.take(at) + (ids.take(offset.take(at) + row) - low.take(at) < span.take(at))
-            yield self.tree[root], np.broadcast_to(at, size)
+            height, nodes, path = heights[self.tree[root]], np.array([root]), np.zeros(size, "u1")
+            for _ in range(min(height, top_levels)):
+                passed = np.zeros(size, bool)
+                for turns, node in enumerate(nodes.tolist()):
+                    if span[node]:
+                        passed |= (path == turns) & (ids[self.column[node]] - low[node] < span[node])
+                nodes, path = children[nodes].ravel(), 2 * path + passed.view("u1")
+            at = nodes.take(path)
+            for _ in range(top_levels, height):
+                passed = ids.take(offset.take(at) + row) - low.take(at) < span.take(at)
+                at = children.take(2 * at + passed)
+            yield self.tree[root], at
 
     def outputs(self, rows: CellMatrix) -> Iterator[np.ndarray]:
         """Yield each tree's value for every row."""

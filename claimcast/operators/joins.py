@@ -20,7 +20,7 @@ _SALTS_PER_PARTITION = 8
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of ``key``, null included, as judged from a sample.
+    """The most frequent values of ``key``, null included, estimated from a sample.
 
     A key that misses the list for lack of room holds at most about a thousandth of the rows.
     """
