@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 MAIL_TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
-def mail_time(text: Column) -> Column:
+def mail_time(text: Column, date_format: str | None = None) -> Column:
     """Read a mail date as a timestamp without zone; any other text gives null.
 
     A plain cast would also accept padding, partial dates and zone suffixes, hence the pattern.
+    ``date_format``, such as 'MM/dd/yyyy', takes the place of the two usual layouts.
     """
+    if date_format:
+        layout = F.lit(date_format)
+        return F.when(F.try_to_timestamp(text, layout).isNotNull(), F.to_timestamp_ntz(text, layout))
     return F.when(text.rlike(MAIL_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def is_unreadable(text: Column) -> Column:
+def is_unreadable(text: Column, date_format: str | None = None) -> Column:
     """Whether a mail date is present but is not a real date or time."""
-    return text.isNotNull() & mail_time(text).isNull()
+    return text.isNotNull() & mail_time(text, date_format).isNull()
 
 
 def whole_days(start: Column, end: Column) -> Column:

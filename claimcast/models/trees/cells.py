@@ -6,7 +6,7 @@ binning takes no pass of its own and cannot leak held-out rows. Null has the low
 """
 
 from collections.abc import Iterator
-from typing import TYPE_CHECKING, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-if TYPE_CHECKING:
-    from claimcast.operators.encoding import Encoder
+from claimcast.operators.encoding import Encoder
 
 BIN_BITS = 14
 CELL_BITS = BIN_BITS + 31
@@ -29,7 +28,7 @@ _ZERO_BIN = 1 << (BIN_BITS - 1)
 _ROWS_PER_COMBINATION = 100
 
 
-def with_cells(rows: DataFrame, encoder: "Encoder") -> DataFrame:
+def with_cells(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """Add ``cells``, an array with the cell of each category and then of each number."""
     indicators = [
         f"coalesce(shiftleft(bigint(`{name}_index`), {BIN_BITS}), {NO_FEATURE})"
@@ -43,7 +42,7 @@ def with_cells(rows: DataFrame, encoder: "Encoder") -> DataFrame:
     return encoder.with_indexes(rows).select(*rows.columns, cells)
 
 
-def column_starts(encoder: "Encoder") -> np.ndarray:
+def column_starts(encoder: Encoder) -> np.ndarray:
     """The lowest cell of each position in ``cells``."""
     widths = [*encoder.level_counts, *[1] * len(encoder.features.numbers)]
     return np.cumsum([0, *widths[:-1]]) << BIN_BITS

@@ -30,11 +30,12 @@ from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcast import workspace
 from claimcast.models.trees.cells import CellMatrix, column_starts, with_cells
 from claimcast.models.trees.histograms import Block, Growth, Histogram, Splits, best_splits, tally
 from claimcast.models.trees.nodes import Trees
+from claimcast.operators.encoding import Encoder
 from claimcast.session import ship_package
+from claimcast.workspace import RollingCheckpoint
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +75,9 @@ class _Fit:
     seconds: float = 0.0
 
 
-def grow(rows: DataFrame, encoder, plans: Mapping[Hashable, Growth]) -> Iterator[dict[Hashable, Grown]]:
+def grow(
+    rows: DataFrame, encoder: Encoder, plans: Mapping[Hashable, Growth]
+) -> Iterator[dict[Hashable, Grown]]:
     """Grow all ``plans`` in shared passes, yielding those of equal length as soon as they are done.
 
     ``rows`` has a unique ``app_id``, a ``label``, the encoder's features and, if a plan holds a
@@ -83,6 +86,8 @@ def grow(rows: DataFrame, encoder, plans: Mapping[Hashable, Growth]) -> Iterator
     names = sorted(plans, key=lambda name: (plans[name].n_trees, plans[name].max_depth))
     fits = {number: _Fit(plans[name]) for number, name in enumerate(names)}
     starts = column_starts(encoder)
+    if all(plan.held_out_fold is None for plan in plans.values()):
+        rows = rows.withColumn("fold", F.lit(0))
     with _TrainingSet(with_cells(rows, encoder), rows.count(), fits) as training:
         step = 0
         while fits:
@@ -163,7 +168,7 @@ class _TrainingSet:
         self._shards = _cut_into_shards(rows, self._n_blocks, groups)
         self._shards.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._superseded: list[RDD] = []
-        self._checkpoints: list[RDD] = []
+        self._checkpoints = RollingCheckpoint(self._spark)
 
     def __enter__(self) -> "_TrainingSet":
         return self
@@ -180,8 +185,7 @@ class _TrainingSet:
         self._shards = self._shards.map(partial(_add_trees, finished))
         self._shards.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if checkpoint:
-            self._shards.checkpoint()
-            self._checkpoints.append(self._shards)
+            self._checkpoints.add(self._shards)
 
     def find_splits(self, fits: dict[int, _Fit], step: int) -> dict[int, Splits]:
         """Run one job that finds the best split of every open leaf of every fit."""
@@ -204,15 +208,12 @@ class _TrainingSet:
     def _release(self, keep_checkpoints: int) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
-        while len(self._checkpoints) > keep_checkpoints:
-            workspace.discard_checkpoint(self._spark, self._checkpoints.pop(0))
+        self._checkpoints.prune(keep_checkpoints)
 
 
 def _cut_into_shards(rows: DataFrame, n_blocks: int, groups: list[dict[int, float]]) -> RDD:
-    fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
-    ticket = F.xxhash64("app_id")
     packed = (
-        rows.select("cells", "label", fold.alias("fold"), ticket.alias("ticket"))
+        rows.select("cells", "label", "fold", F.xxhash64("app_id").alias("ticket"))
         .withColumn("position", F.pmod("ticket", F.lit(n_blocks)).cast("int"))
         .groupBy("position")
         .applyInArrow(_pack, "position int, content binary")

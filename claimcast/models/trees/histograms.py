@@ -5,8 +5,9 @@ logistic regression" (2000), with a ridge penalty. With squared error and no pen
 formulas give Gini splits and class shares, which is what a forest needs.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ MOST_OPEN_LEAVES = 1 << (63 - CELL_BITS)
 _GRID = 2.0**-20
 _LEAST_LEAF_WEIGHT = 1.0
 _LEAST_GAIN = 1e-9
+_LARGEST_TABLE = 16_000_000
 _POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 10)]))
 
 
@@ -72,7 +74,7 @@ class Histogram(NamedTuple):
     sums: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, amounts) -> "Histogram":
+    def of(cls, keys: np.ndarray, amounts: Iterable[np.ndarray]) -> "Histogram":
         distinct, position = np.unique(keys, return_inverse=True)
         return cls(distinct, np.array([np.bincount(position, amount) for amount in amounts]))
 
@@ -134,50 +136,69 @@ def best_splits(histogram: Histogram, growth: Growth) -> Splits:
     )
 
 
-def _tally_boosted(block, margins, growth, trees, n_finished, random) -> Histogram:
+def _tally_boosted(
+    block: Block, margins: np.ndarray, growth: Growth, trees: Trees, n_finished: int, random: Generator
+) -> Histogram:
     drawn = _uniform(block.ticket, random) < growth.subsample if growth.subsample < 1 else True
     held_out = -1 if growth.held_out_fold is None else growth.held_out_fold
     rows = np.flatnonzero((block.fold != held_out) & drawn)
-    cells, label, margins = block.cells.take(rows), block.label[rows], margins[rows]
+    cells, margins = block.cells.take(rows), margins[rows]
     bundles = [Bundle(bundle.combination.take(rows), bundle.ids) for bundle in block.bundles]
-    distinct, open_leaves = np.append(cells.distinct, NO_FEATURE), trees.leaves_from(n_finished)
-    slot = np.zeros(len(trees.tree), np.intp)
-    keys, sums = [], []
+    growing = {}
     for tree, reached in trees.route(cells):
         if tree < n_finished:
             margins += trees.value.take(reached)
-            continue
-        if tree == n_finished:
-            derivatives = _log_loss_derivatives(margins, label, growth.positive_weight)
+        else:
+            growing[tree] = reached
+    amounts = [_log_loss_derivatives(margins, block.label[rows], growth.positive_weight)]
+    if growth.min_leaf_rows > 1:
+        amounts.append(np.ones(len(rows)))
+
+    distinct, open_leaves = np.append(cells.distinct, NO_FEATURE), trees.leaves_from(n_finished)
+    slot = np.zeros(len(trees.tree), np.intp)
+    keys, sums = [], []
+    for tree, reached in growing.items():
         own = np.flatnonzero(trees.tree[open_leaves] == tree)
         slot[open_leaves[own]] = np.arange(len(own))
-        add_up = partial(_add_up, bundles, slot.take(reached), len(own), len(distinct))
-        dense = add_up(derivatives)
-        filled = np.flatnonzero(dense.imag > 0)
-        leaf, found = filled // len(distinct), dense[filled]
-        counts = [add_up(np.ones(len(rows)))[filled]] if growth.min_leaf_rows > 1 else []
+        if len(own) * len(distinct) <= _LARGEST_TABLE:
+            filled, found = _sum_in_table(bundles, slot.take(reached), len(own), len(distinct), amounts)
+        else:
+            filled, found = _sum_by_sorting(cells, slot.take(reached), amounts)
+        leaf = filled // len(distinct)
         keys.append(own[leaf] << CELL_BITS | distinct[filled - leaf * len(distinct)])
-        sums.append([found.real, found.imag, *counts])
+        sums.append(found)
     return Histogram(np.hstack(keys), np.hstack(sums))
 
 
-def _add_up(
-    bundles: list[Bundle], leaf: np.ndarray, n_leaves: int, n_cells: int, amounts: np.ndarray
-) -> np.ndarray:
-    """Sum the rows' ``amounts`` into a flattened table of leaves by cells."""
-    table, start = np.zeros(n_leaves * n_cells, amounts.dtype), leaf * n_cells
-    for combination, ids in bundles:
+def _sum_in_table(
+    bundles: list[Bundle], leaf: np.ndarray, n_leaves: int, n_cells: int, amounts: list[np.ndarray]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Add the rows into a flattened table of leaves by cells; gives the filled places and their sums."""
+    tables, start = [np.zeros(n_leaves * n_cells, amount.dtype) for amount in amounts], leaf * n_cells
+    for (combination, ids), (table, amount) in product(bundles, zip(tables, amounts)):
         if ids is None:
-            np.add.at(table, start + combination, amounts)
+            np.add.at(table, start + combination, amount)
             continue
-        joint = np.zeros(n_leaves * ids.shape[1], amounts.dtype)
-        np.add.at(joint, leaf * ids.shape[1] + combination, amounts)
+        joint = np.zeros(n_leaves * ids.shape[1], amount.dtype)
+        np.add.at(joint, leaf * ids.shape[1] + combination, amount)
         for column in ids:
             np.add.at(table, np.add.outer(np.arange(n_leaves) * n_cells, column).ravel(), joint)
-    return table
+    filled = np.flatnonzero(tables[0].imag > 0)
+    return filled, _as_reals(*[table[filled] for table in tables])
+
+
+def _sum_by_sorting(cells: CellMatrix, leaf: np.ndarray, amounts: list[np.ndarray]) -> Histogram:
+    """The same sums without the table, which a deep tree over many levels would leave mostly empty."""
+    total_id = len(cells.distinct)
+    places = np.vstack([cells.ids, np.full(len(leaf), total_id)]) + leaf * (total_id + 1)
+    return Histogram.of(places.ravel(), (np.tile(amount, len(places)) for amount in _as_reals(*amounts)))
+
+
+def _as_reals(derivatives: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    return [derivatives.real, derivatives.imag, *counts]
 
 
-def _log_loss_derivatives(margins, label, positive_weight: float) -> np.ndarray:
+def _log_loss_derivatives(margins: np.ndarray, label: np.ndarray, positive_weight: float) -> np.ndarray:
     """First and second derivatives as one complex number, so that one scatter adds up both."""
     probability = (1 + np.tanh(margins / 2)) / 2
     weight = np.where(label == 1, positive_weight, 1.0) / _GRID

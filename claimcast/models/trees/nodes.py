@@ -44,6 +44,10 @@ class Trees(NamedTuple):
         moved = [part._replace(child=part.child + start) for part, start in zip(parts, starts)]
         return cls(*map(np.concatenate, zip(*moved)))
 
+    @property
+    def n_bytes(self) -> int:
+        return sum(array.nbytes for array in self)
+
     def between(self, first: int, end: int) -> "Trees":
         """The trees numbered from ``first`` up to, not including, ``end``."""
         keep = (self.tree >= first) & (self.tree < end)
@@ -54,7 +58,9 @@ class Trees(NamedTuple):
         """The leaves of the trees numbered ``first_tree`` and up."""
         return np.flatnonzero((self.cell == _LEAF) & (self.tree >= first_tree))
 
-    def split(self, leaves, columns, cells, child_values: np.ndarray) -> "Trees":
+    def split(
+        self, leaves: np.ndarray, columns: np.ndarray, cells: np.ndarray, child_values: np.ndarray
+    ) -> "Trees":
         """Give each of ``leaves`` a test and two new leaves, whose values are a row of pairs."""
         children = Trees.of_leaves(
             self.tree[leaves].repeat(2), self.depth[leaves].repeat(2) + 1, child_values.ravel()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast import workspace
-from claimcast.functions.columns import as_rows
+from claimcast.functions.columns import as_rows, or_zero
 from claimcast.operators.features import Features, stack_categories
 from claimcast.operators.ordering import number_rows
 from claimcast.sources import sinks
@@ -109,18 +109,15 @@ class Encoder:
         entries = entries.where(F.col("feature_index").isNotNull())
         return entries.where(~F.col("value").eqNullSafe(0.0)) if self.scaling is None else entries
 
-    def with_vectors(self, rows: DataFrame, missing: float = 0.0) -> DataFrame:
-        """Add ``features``, the encoded row as a Spark ML vector with ``missing`` for nulls."""
+    def with_vectors(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, the encoded row as a Spark ML vector, in which a null number is 0."""
         starts = accumulate(self.level_counts, initial=0)
         slots = {
             f"_slot_{name}": _slot(F.col(f"{name}_index") - start, count, f"_slot_{name}")
             for name, start, count in zip(self.features.categories, starts, self.level_counts)
             if count
         }
-        numbers = {
-            f"_number_{name}": F.coalesce(self.number(name), F.lit(missing))
-            for name in self.features.numbers
-        }
+        numbers = {f"_number_{name}": or_zero(self.number(name)) for name in self.features.numbers}
         blocks = [f"{slot}_vector" for slot in slots]
         encoded = self.with_indexes(rows).select("*", *slots.values()).withColumns(numbers)
         if slots:
@@ -133,6 +130,11 @@ class Encoder:
         vector = F.col("features").alias("features", metadata=size)
         return assembler.transform(encoded).select(*rows.columns, vector)
 
+    def null_indexes(self) -> Column:
+        """The indexes of a row's null numbers, which its vector cannot tell from zeros."""
+        numbers = enumerate(self.features.numbers, self.n_indicators)
+        return F.array_compact(F.array(*[F.when(F.isnull(name), index) for index, name in numbers]))
+
     def feature_names(self) -> DataFrame:
         """The ``feature_index`` and ``feature`` name of every encoded column."""
         indicators = self.levels.select(

@@ -20,19 +20,19 @@ def drop_scanning_notes(office_actions: DataFrame) -> DataFrame:
     return office_actions.drop(*SCANNING_NOTES)
 
 
-def parse_mail_dates(office_actions: DataFrame) -> DataFrame:
+def parse_mail_dates(office_actions: DataFrame, date_format: str | None = None) -> DataFrame:
     """Turn ``mail_dt`` from text into a timestamp; an unreadable date becomes null."""
-    return office_actions.withColumn("mail_dt", mail_time(F.col("mail_dt")))
+    return office_actions.withColumn("mail_dt", mail_time(F.col("mail_dt"), date_format))
 
 
-def clean_letters(office_actions: DataFrame) -> DataFrame:
+def clean_letters(office_actions: DataFrame, date_format: str | None = None) -> DataFrame:
     """Prepare delivered letters for every other operator. No row is removed."""
-    return parse_mail_dates(drop_scanning_notes(office_actions))
+    return parse_mail_dates(drop_scanning_notes(office_actions), date_format)
 
 
-def unreadable_dates(office_actions: DataFrame) -> DataFrame:
+def unreadable_dates(office_actions: DataFrame, date_format: str | None = None) -> DataFrame:
     """List the delivered letters whose mail date cannot be read, with its original text."""
-    unreadable = office_actions.where(is_unreadable(F.col("mail_dt")))
+    unreadable = office_actions.where(is_unreadable(F.col("mail_dt"), date_format))
     return unreadable.select("app_id", "ifw_number", "mail_dt")
 
 

@@ -42,8 +42,8 @@ def prepare_training_data(
 ) -> DataFrame:
     """Store encoded training and test sets that any Spark ML classifier can read.
 
-    ``scaled`` and ``passthrough`` each get a ``train`` and a ``test`` table of key, label and
-    feature vector, and the ``encoder`` that was fitted on the training side.
+    ``scaled`` and ``passthrough`` each get a ``train`` and a ``test`` table of key, label, feature
+    vector and the indexes of null features, and the ``encoder`` that was fitted on the training side.
     """
     output_dir = workspace.output_folder(spark, output_dir)
     data = inputs.dataset(spark, data_dir, settings)
@@ -53,9 +53,11 @@ def prepare_training_data(
     for layout, encoder in {"scaled": plain.with_scaling(data.train), "passthrough": plain}.items():
         folder = workspace.child(output_dir, layout)
         encoder.save(workspace.child(folder, "encoder"))
-        vectors = encoder.with_vectors(data.rows)
+        vectors = encoder.with_vectors(data.rows).select(
+            "split", "app_id", "label", "features", encoder.null_indexes().alias("null_features")
+        )
         for side in ("train", "test"):
-            rows = vectors.where(F.col("split") == side).select("app_id", "label", "features")
+            rows = vectors.where(F.col("split") == side).drop("split")
             written[side] = sinks.write_table(rows, folder, side).withColumn("split", F.lit(side))
     return balance(union_all(written.values())).withColumn("n_features", F.lit(plain.width))
 

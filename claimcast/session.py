@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from importlib import resources
@@ -40,7 +41,7 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_modules(archive, resources.files(__package__), __package__)
-        location = workspace.child(workspace.scratch_folder(spark), "claimcast-tasks.zip")
+        location = workspace.child(workspace.scratch_folder(spark), f"claimcast-{uuid.uuid4().hex}.zip")
         workspace.put_bytes(spark, location, content.getvalue())
         context.addPyFile(location)
         _shipped_to.add(context)

@@ -62,11 +62,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def discard_checkpoint(spark: SparkSession, rdd: RDD) -> None:
-    """Remove the files that this application wrote to checkpoint ``rdd``, once nothing needs them."""
-    if rdd.isCheckpointed():
-        file_system, path = _locate(spark, rdd.getCheckpointFile())
-        file_system.delete(path, True)
+class RollingCheckpoint:
+    """Checkpoints the successive states of a loop, and removes its own that are superseded."""
+
+    def __init__(self, spark: SparkSession):
+        shared_folder(spark)
+        self._spark = spark
+        self._states: list[RDD] = []
+
+    def add(self, state: RDD) -> None:
+        """Have the next job that computes ``state`` write it to the shared folder."""
+        state.checkpoint()
+        self._states.append(state)
+
+    def prune(self, keep: int) -> None:
+        """Remove all but the newest ``keep`` of the checkpoints that ``add`` made."""
+        while len(self._states) > keep:
+            state = self._states.pop(0)
+            if state.isCheckpointed():
+                file_system, path = _locate(self._spark, state.getCheckpointFile())
+                file_system.delete(path, True)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -38,6 +38,13 @@ def test_only_exact_dates_are_read_and_the_rest_reported(spark, configure, dated
     assert sorted(reported["mail_dt"].to_pylist()) == sorted(UNREADABLE_DATES)
 
 
+def test_another_date_format_can_be_named(spark, tmp_path):
+    texts = ["03/11/2018", "02/30/2018", "2018-03-11", "03/11/2018 late"]
+    data_dir = write_tables(tmp_path, office_actions=[letter(n, "L", text) for n, text in enumerate(texts)])
+    loaded = loading.load_office_actions(spark, data_dir, date_format="MM/dd/yyyy").orderBy("app_id")
+    assert [row.mail_dt for row in loaded.collect()] == [datetime(2018, 3, 11), None, None, None]
+
+
 def test_strict_load_stops_and_keeps_the_earlier_table(spark, dated_dir, tmp_path):
     clean_dir = write_tables(tmp_path / "clean", office_actions=[letter(1, "L1")])
     loading.load_office_actions(spark, clean_dir, tmp_path / "out", strict=True)

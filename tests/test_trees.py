@@ -10,8 +10,10 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from claimcast.models.learners import Boosting, Forest, Stages
-from claimcast.models.trees import growth
+from claimcast.models.learners import Boosting, ClassCounts, Forest, Stages
+from claimcast.models.trees import growth, histograms
+from claimcast.models.trees.cells import BIN_BITS, CellMatrix
+from claimcast.models.trees.nodes import Trees
 from claimcast.operators.features import Features
 from claimcast.workspace import materialize
 from tests.brute_force import boosted_scores
@@ -120,6 +122,21 @@ def test_extreme_numbers_keep_their_order(spark):
     assert (scores(model, train) > 0.5).tolist() == labels.tolist()
 
 
+def test_sorting_gives_the_same_sums_as_the_table(monkeypatch):
+    random, size = np.random.default_rng(0), 20_000
+    columns = [random.integers(5000, size=size) << BIN_BITS]
+    columns += [(feature << BIN_BITS) + random.integers(3, size=size) for feature in range(5000, 5006)]
+    cells = CellMatrix.from_arrow(pa.array(np.column_stack(columns).tolist()))
+    label, tickets = random.integers(2, size=size), random.integers(2**64, size=size, dtype=np.uint64)
+    block = histograms.Block(cells, cells.bundles(), label, np.zeros(size), tickets)
+    plan = Boosting(subsample=0.9, min_leaf_rows=2).plan(ClassCounts(1, 1), positive_weight=3)
+    trees = Trees.of_leaves([0, 1]).split([0], [1], [5000 << BIN_BITS], np.zeros((1, 2)))
+    margins = random.normal(size=size)
+    from_table = histograms.tally(block, margins, plan, trees, step=1)
+    monkeypatch.setattr(histograms, "_LARGEST_TABLE", 0)
+    np.testing.assert_equal(histograms.tally(block, margins, plan, trees, step=1), from_table)
+
+
 def test_training_survives_losing_every_cached_block(spark, train, monkeypatch):
     learner = Boosting(n_estimators=70, max_depth=2, subsample=0.8)
     expected = scores(learner.fit(train, FEATURES), train)
