@@ -20,7 +20,7 @@ from claimcast.models.trees.nodes import Trees
 from claimcast.operators.encoding import Encoder
 from claimcast.operators.features import Features
 from claimcast.operators.sampling import class_weight
-from claimcast.workspace import materialize
+from claimcast.workspace import temporarily_materialized
 
 # Iterative fits run hundreds of jobs, where tasks smaller than this cost more than they save.
 _LEAST_ROWS_PER_TASK = 40_000
@@ -66,9 +66,9 @@ class Stages(Learner):
     def _fit(self, train: DataFrame, encoder: Encoder, counts: ClassCounts) -> VectorModel:
         if self.scaled:
             encoder = encoder.with_scaling(train)
-        vectors = materialize(encoder.with_vectors(train).select("label", "features"))
-        vectors = vectors.coalesce(math.ceil(sum(counts) / _LEAST_ROWS_PER_TASK))
-        fitted = Pipeline(stages=list(self.stages)).fit(vectors)
+        most_tasks = math.ceil(sum(counts) / _LEAST_ROWS_PER_TASK)
+        with temporarily_materialized(encoder.with_vectors(train).select("label", "features")) as vectors:
+            fitted = Pipeline(stages=list(self.stages)).fit(vectors.coalesce(most_tasks))
         classifier = fitted.stages[-1]
         if getattr(classifier, "hasSummary", False):
             # The training summary holds the session, which Spark 4.1 cannot send to scoring tasks
@@ -156,7 +156,8 @@ class Forest(Learner):
     """A random forest of Gini trees, each grown on a Poisson bootstrap of the rows.
 
     Every split chooses among a random draw of features, on average the square root of their
-    number. ``max_leaves`` keeps the model to a size that can be broadcast however large the data.
+    number; a leaf whose draw offers no split draws again at the next level. ``max_leaves`` keeps the
+    model to a size that can be broadcast however large the data.
     """
 
     n_trees: int = 100

@@ -25,6 +25,8 @@ NO_FEATURE = (1 << CELL_BITS) - 1
 _LINEAR_UP_TO = 24
 _BINS_PER_UNIT = 48
 _ZERO_BIN = 1 << (BIN_BITS - 1)
+
+# Columns are bundled while each combination of their values stands for this many rows on average.
 _ROWS_PER_COMBINATION = 100
 
 

@@ -27,7 +27,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.models.trees.cells import CellMatrix, column_starts, with_cells
@@ -49,6 +49,9 @@ _MERGE_FAN_IN = 16
 _PASSES_PER_MARGIN_UPDATE = 5
 _PASSES_PER_CHECKPOINT = 60
 
+# A histogram on its way to a reducer, under its fit, its part of that fit's leaves and its sender.
+_KeyedSums = tuple[tuple[int, int, int], Histogram]
+
 
 class Grown(NamedTuple):
     """The trees of one fit, and its share of the elapsed time."""
@@ -104,19 +107,17 @@ def grow(
                 }
 
 
-def _run_pass(training: "_TrainingSet", fits: dict[int, _Fit], step: int, starts: np.ndarray):
+def _run_pass(training: "_TrainingSet", fits: dict[int, _Fit], step: int, starts: np.ndarray) -> None:
     started = time.perf_counter()
     fits = _unfinished(fits, step)
     if step % _PASSES_PER_MARGIN_UPDATE == 0:
-        training.add_to_margins(_take_finished(fits, step), step % _PASSES_PER_CHECKPOINT == 0)
+        training.add_to_margins(_take_finished(fits, step), checkpoint=step % _PASSES_PER_CHECKPOINT == 0)
     for fit in fits.values():
         if step < fit.growth.n_trees:
             fit.live = Trees.concat([fit.live, Trees.of_leaves([step])])
     for number, splits in training.find_splits(fits, step).items():
         fits[number].live = _apply(fits[number], splits, step, starts)
-    seconds_per_level = (time.perf_counter() - started) / sum(
-        fit.growth.max_depth for fit in fits.values()
-    )
+    seconds_per_level = (time.perf_counter() - started) / sum(fit.growth.max_depth for fit in fits.values())
     for fit in fits.values():
         fit.seconds += seconds_per_level * fit.growth.max_depth
 
@@ -158,13 +159,9 @@ class _TrainingSet:
     def __init__(self, rows: DataFrame, n_rows: int, fits: dict[int, _Fit]):
         self._spark = rows.sparkSession
         ship_package(self._spark)
-        cores = self._spark.sparkContext.defaultParallelism
-        most_rows = int(self._spark.conf.get(ROWS_PER_BLOCK, str(_DEFAULT_ROWS_PER_BLOCK)))
-        to_fill_cores = min(cores // len(fits), math.ceil(n_rows / _SMALLEST_USEFUL_BLOCK))
-        self._n_blocks = max(math.ceil(n_rows / most_rows), to_fill_cores)
-        n_groups = max(math.ceil(len(fits) / _FITS_PER_TASK), math.ceil(cores / self._n_blocks))
+        self._n_blocks, n_groups = _task_grid(self._spark, n_rows, len(fits))
         margins = [(number, fit.growth.base_margin) for number, fit in fits.items()]
-        groups = [dict(margins[group::n_groups]) for group in range(min(n_groups, len(fits)))]
+        groups = [dict(margins[group::n_groups]) for group in range(n_groups)]
         self._shards = _cut_into_shards(rows, self._n_blocks, groups)
         self._shards.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._superseded: list[RDD] = []
@@ -198,9 +195,11 @@ class _TrainingSet:
             senders = math.ceil(senders / _MERGE_FAN_IN)
             n_tasks = min(len(fits) * n_parts * senders, self._shards.getNumPartitions())
             histograms = histograms.map(_to_next_tier).reduceByKey(Histogram.merge, n_tasks)
-        found = defaultdict(list)
-        for number, splits in histograms.map(partial(_choose, shared)).collect():
+        chosen, found = histograms.map(partial(_choose, shared)), defaultdict(list)
+        for number, splits in chosen.collect():
             found[number].append(splits)
+        if self._n_blocks > 1:
+            chosen.cleanShuffleDependencies()
         shared.destroy()
         self._release(keep_checkpoints=1)
         return {n: Splits(*map(np.concatenate, zip(*parts))) for n, parts in found.items()}
@@ -211,7 +210,21 @@ class _TrainingSet:
         self._checkpoints.prune(keep_checkpoints)
 
 
+def _task_grid(spark: SparkSession, n_rows: int, n_fits: int) -> tuple[int, int]:
+    """Into how many blocks to cut the rows, and into how many groups the fits.
+
+    Spare cores go to more groups before more blocks, as the sums of groups need no merging.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    most_rows = int(spark.conf.get(ROWS_PER_BLOCK, str(_DEFAULT_ROWS_PER_BLOCK)))
+    to_fill_cores = min(cores // n_fits, math.ceil(n_rows / _SMALLEST_USEFUL_BLOCK))
+    n_blocks = max(math.ceil(n_rows / most_rows), to_fill_cores)
+    n_groups = max(math.ceil(n_fits / _FITS_PER_TASK), math.ceil(cores / n_blocks))
+    return n_blocks, min(n_groups, n_fits)
+
+
 def _cut_into_shards(rows: DataFrame, n_blocks: int, groups: list[dict[int, float]]) -> RDD:
+    """Deal the rows into even blocks by their key, and give each group of fits a copy of each block."""
     packed = (
         rows.select("cells", "label", "fold", F.xxhash64("app_id").alias("ticket"))
         .withColumn("position", F.pmod("ticket", F.lit(n_blocks)).cast("int"))
@@ -264,23 +277,23 @@ def _settle_worker() -> None:
     gc.freeze()
 
 
-def _tally_shard(shared: Broadcast, step: int, n_parts: int, shard: _Shard):
+def _tally_shard(shared: Broadcast, step: int, n_parts: int, shard: _Shard) -> Iterator[_KeyedSums]:
     _settle_worker()
     for number in shard.margins.keys() & shared.value.keys():
         margins = np.broadcast_to(shard.margins[number], len(shard.block.label))
         histogram = tally(shard.block, margins, *shared.value[number], step)
-        for part, sums in enumerate(histogram.shards(n_parts)):
+        for part, sums in enumerate(histogram.parts(n_parts)):
             if len(sums.keys):
                 yield (number, part, shard.position), sums
 
 
-def _to_next_tier(item):
+def _to_next_tier(item: _KeyedSums) -> _KeyedSums:
     """Merging in tiers keeps every reducer to ``_MERGE_FAN_IN`` inputs per key."""
     (number, part, sender), histogram = item
     return (number, part, sender // _MERGE_FAN_IN), histogram
 
 
-def _choose(shared: Broadcast, item) -> tuple[int, Splits]:
+def _choose(shared: Broadcast, item: _KeyedSums) -> tuple[int, Splits]:
     (number, _, _), histogram = item
     growth, _ = shared.value[number]
     return number, best_splits(histogram, growth)

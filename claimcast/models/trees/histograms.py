@@ -18,12 +18,18 @@ from claimcast.models.trees.nodes import Trees
 
 MOST_OPEN_LEAVES = 1 << (63 - CELL_BITS)
 
-# Gradients are rounded to multiples of this, which makes their sums exact: the trees then do not
-# depend on how the rows are partitioned or in which order the sums are merged.
+# Gradients are rounded to multiples of this, which keeps their sums exact for tens of millions of
+# rows: the trees then do not depend on how the rows are partitioned or the sums are merged.
 _GRID = 2.0**-20
+
+# A split must leave this much weight on each side, and gain more than rounding could explain.
 _LEAST_LEAF_WEIGHT = 1.0
 _LEAST_GAIN = 1e-9
+
+# The most leaves times cells that a task lays out in full, which takes 256 MB.
 _LARGEST_TABLE = 16_000_000
+
+# The chance that a bootstrap sample holds at most 0, 1, 2, ... copies of a row.
 _POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 10)]))
 
 
@@ -81,7 +87,7 @@ class Histogram(NamedTuple):
     def merge(self, other: "Histogram") -> "Histogram":
         return Histogram.of(np.hstack([self.keys, other.keys]), np.hstack([self.sums, other.sums]))
 
-    def shards(self, count: int) -> list["Histogram"]:
+    def parts(self, count: int) -> list["Histogram"]:
         """Deal whole leaves out to ``count`` histograms."""
         if count == 1:
             return [self]

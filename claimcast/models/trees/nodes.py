@@ -8,6 +8,8 @@ import numpy as np
 from claimcast.models.trees.cells import BIN_BITS, CellMatrix
 
 _LEAF = -1
+
+# Testing all rows against one node pays from this many rows per node of its level, for the top levels.
 _ROWS_PER_SHARED_TEST = 700
 _MOST_SHARED_LEVELS = 5
 

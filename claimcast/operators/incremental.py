@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimcast.operators.applications import DOCUMENT_CODES, build_applications
 from claimcast.operators.combine import union_all
+from claimcast.operators.joins import having_key_in
 from claimcast.operators.letters import (
     clean_letters,
     count_citations,
@@ -21,7 +22,7 @@ from claimcast.operators.letters import (
     with_rejections,
 )
 from claimcast.sources.batches import BatchLog, KeyedTable
-from claimcast.workspace import child, materialize
+from claimcast.workspace import child, temporarily_materialized
 
 
 class ApplicationStore:
@@ -54,20 +55,28 @@ class ApplicationStore:
         if not _is_due(batch_id, self._letters, self.table):
             return
         self._letters.write(clean_letters(office_actions), batch_id)
-        letters = self._letters.read()
         touched = [self._letters.read_batch(batch_id)]
         if rejections is not None:
             self._issues.write(summarize_rejections(rejections, self._count_statutes), batch_id)
-            touched.append(letters.join(self._issues.read_batch(batch_id), "ifw_number", "left_semi"))
         if citations is not None:
             self._cited.write(count_citations(citations), batch_id)
             touched.append(self._cited.read_batch(batch_id))
-        issues, cited = self._issues.read(), self._cited.read()
-        if self.table.batch_ids():
-            keys = materialize(union_all(rows.select("app_id") for rows in touched).distinct())
-            letters = materialize(letters.join(keys, "app_id", "left_semi"))
-            issues = issues.join(letters.select("ifw_number").distinct(), "ifw_number", "left_semi")
-            cited = cited.join(keys, "app_id", "left_semi")
+        letters, issues, cited = self._letters.read(), self._issues.read(), self._cited.read()
+        if not self.table.batch_ids():
+            self._rebuild(batch_id, letters, issues, cited)
+            return
+
+        if rejections is not None:
+            touched.append(having_key_in(letters, self._issues.read_batch(batch_id), "ifw_number"))
+        affected = union_all(rows.select("app_id") for rows in touched).distinct()
+        with (
+            temporarily_materialized(affected) as keys,
+            temporarily_materialized(having_key_in(letters, keys, "app_id")) as histories,
+        ):
+            their_citations = cited.join(keys, "app_id", "left_semi")
+            self._rebuild(batch_id, histories, _issues_of(histories, issues), their_citations)
+
+    def _rebuild(self, batch_id: int, letters: DataFrame, issues: DataFrame, cited: DataFrame) -> None:
         applications = build_applications(
             letters,
             merge_rejection_summaries(issues, self._count_statutes),
@@ -96,17 +105,21 @@ class LetterStore:
         self._letters.write(letters.withColumns(arrival), batch_id)
         self._issues.write(summarize_rejections(rejections), batch_id)
         new_letters, new_issues = self._letters.read_batch(batch_id), self._issues.read_batch(batch_id)
-        with_news = self._letters.read().join(new_issues, "ifw_number", "left_semi")
-        without_news = new_letters.join(new_issues, "ifw_number", "left_anti")
-        touched = materialize(with_news.unionByName(without_news).select(*new_letters.columns))
-        numbers = touched.select("ifw_number").distinct()
-        issues = self._issues.read().join(numbers, "ifw_number", "left_semi")
-        self._table.write(with_rejections(touched, merge_rejection_summaries(issues)), batch_id)
+        earlier = self._letters.read().where(F.col("arrived_in") < batch_id)
+        affected = new_letters.unionByName(having_key_in(earlier, new_issues, "ifw_number"))
+        with temporarily_materialized(affected) as touched:
+            summary = merge_rejection_summaries(_issues_of(touched, self._issues.read()))
+            self._table.write(with_rejections(touched, summary), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(*self._KEYS)
 
 
+def _issues_of(letters: DataFrame, issues: DataFrame) -> DataFrame:
+    """The logged summaries of these letters. A number has one per batch, so none is hot."""
+    return issues.join(letters.select("ifw_number").distinct(), "ifw_number", "left_semi")
+
+
 def _is_due(batch_id: int, first_written: BatchLog, last_written: BatchLog) -> bool:
     """Whether a batch still needs merging; raises if merging it now would skip or reorder batches."""
     complete = last_written.batch_ids()

@@ -1,7 +1,8 @@
-"""A many-to-one join that stays even when a few keys hold most of the rows.
+"""Many-to-one joins that stay even when a few keys hold most of the rows.
 
 Adaptive execution cannot split a skewed join whose other side has just been aggregated, which is
-the usual case here, so hot keys are salted by hand.
+the usual case here, so hot keys are salted: their rows are spread over all tasks, and only those
+keys are copied on the other side to meet them. Which keys count as hot has no effect on a result.
 """
 
 from collections.abc import Sequence
@@ -31,20 +32,25 @@ def find_hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in hot.take(_MOST_HOT_KEYS)]
 
 
-def look_up(
-    rows: DataFrame, summary: DataFrame, key: str, hot_keys: Sequence | None = None
-) -> DataFrame:
+def look_up(rows: DataFrame, summary: DataFrame, key: str, hot_keys: Sequence | None = None) -> DataFrame:
     """Left-join ``summary``, which has one row per ``key``.
 
-    The rows of a hot key are spread over all tasks, and only those keys' summaries are copied to
-    meet them; which keys count as hot has no effect on the result. Finding them scans the key
-    column, so pass ``hot_keys`` when ``rows`` is costly to compute.
+    Finding the hot keys scans the key column, so pass ``hot_keys`` when ``rows`` is costly to compute.
     """
-    if hot_keys is None:
-        hot_keys = find_hot_keys(rows, key)
     columns = [*rows.columns, *[name for name in summary.columns if name != key]]
+    hot_keys = find_hot_keys(rows, key) if hot_keys is None else hot_keys
+    return _salted_join(rows, summary, key, "left", hot_keys).select(*map(quoted, columns))
+
+
+def having_key_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose ``key`` occurs in ``keys``, which lists each at most once."""
+    matched = _salted_join(rows, keys.select(key), key, "left_semi", find_hot_keys(rows, key))
+    return matched.select(*map(quoted, rows.columns))
+
+
+def _salted_join(rows: DataFrame, summary: DataFrame, key: str, how: str, hot_keys: Sequence) -> DataFrame:
     if not hot_keys:
-        return rows.join(summary, key, "left").select(*map(quoted, columns))
+        return rows.join(summary, key, how)
     n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isNull() | F.col(key).isin(list(hot_keys))
     # One other column tells most rows apart, and the partition number separates identical ones.
@@ -53,5 +59,4 @@ def look_up(
     spread = F.pmod(F.hash(F.spark_partition_id(), *other), F.lit(n_salts))
     salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    copied = summary.withColumn("_salt", F.explode(salts))
-    return salted.join(copied, [key, "_salt"], "left").select(*map(quoted, columns))
+    return salted.join(summary.withColumn("_salt", F.explode(salts)), [key, "_salt"], how)

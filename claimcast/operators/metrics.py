@@ -1,8 +1,10 @@
 """Exact classification metrics and curves.
 
-The input is a scored table with a 0/1 ``label`` and a ``score``; ``by`` names the columns that tell
-models or folds apart. Rows are first reduced to class counts per distinct score, so ties cost
-nothing, and the counts are then accumulated in score ranges, so no group is too large.
+The input is a scored table with a 0/1 ``label`` and a ``score`` that is neither null nor NaN (see
+``usable_predictions``); ``by`` names the columns that tell models or folds apart.
+
+Rows are first reduced to class counts per distinct score, so ties cost nothing, and the counts are then
+accumulated in score ranges, so no group is too large.
 """
 
 from collections.abc import Sequence

@@ -38,7 +38,7 @@ def application_table_upsert(
 
     Batch 1 holds the rows loaded before the first of ``batch_starts`` (UTC) or at an unknown time,
     and each start opens another batch. Batches that ``output_dir`` already holds are skipped, so
-    the job can be run again after a stop, or with one more start once new deliveries are in.
+    the job can be run again after a stop. Hand later deliveries to ``ApplicationStore.merge``.
     """
     store = ApplicationStore(spark, workspace.output_folder(spark, output_dir))
     tables = [read_source(spark, data_dir, source) for source in PROSECUTION_SOURCES]

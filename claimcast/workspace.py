@@ -5,6 +5,8 @@ Everything goes through Hadoop's file system API, so paths may be local, HDFS or
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +58,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache the table outlives lost executors, later passes read only the columns they
     need, and the planner knows its size when it decides whether to broadcast it.
     """
-    spark = frame.sparkSession
-    path = child(scratch_folder(spark), "rows")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_and_scan(frame, scratch_folder(frame.sparkSession))
+
+
+@contextmanager
+def temporarily_materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed when the block ends; for work that repeats."""
+    folder = new_folder(frame.sparkSession, "scratch")
+    try:
+        yield _write_and_scan(frame, folder)
+    finally:
+        file_system, path = _locate(frame.sparkSession, folder)
+        file_system.delete(path, True)
 
 
 class RollingCheckpoint:
@@ -110,6 +120,12 @@ def get_bytes(spark: SparkSession, location: str) -> bytes:
         stream.close()
 
 
+def _write_and_scan(frame: DataFrame, folder: str) -> DataFrame:
+    path = child(folder, "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,7 @@
 import pytest
 
 from claimcast.operators.incremental import ApplicationStore
+from claimcast.operators.joins import ROWS_PER_HOT_KEY
 from claimcast.plans import applications, applications_sql
 from claimcast.sources.batches import BatchLog, KeyedTable
 from claimcast.sources.schemas import PROSECUTION_SOURCES
@@ -14,7 +15,8 @@ def delivery(spark, folder, **rows):
     return [read_source(spark, data_dir, source) for source in PROSECUTION_SOURCES]
 
 
-def test_table_is_current_after_every_batch_and_replays_change_nothing(spark, tmp_path):
+def test_table_is_current_after_every_batch_and_replays_change_nothing(spark, configure, tmp_path):
+    configure({ROWS_PER_HOT_KEY: 5})
     tables = {source.name: made_up.messy_tables()[source.name] for source in PROSECUTION_SOURCES}
     store, batches = ApplicationStore(spark, tmp_path / "store"), []
     for start, end in ((0, 150), (150, 160), (160, None)):

@@ -137,15 +137,16 @@ def test_sorting_gives_the_same_sums_as_the_table(monkeypatch):
     np.testing.assert_equal(histograms.tally(block, margins, plan, trees, step=1), from_table)
 
 
-def test_training_survives_losing_every_cached_block(spark, train, monkeypatch):
+def test_training_survives_losing_every_cached_block(spark, configure, train, monkeypatch):
     learner = Boosting(n_estimators=70, max_depth=2, subsample=0.8)
     expected = scores(learner.fit(train, FEATURES), train)
+    configure({growth.ROWS_PER_BLOCK: 800})
     run_pass, context = growth._run_pass, spark.sparkContext
 
     def lose_blocks_first(training, fits, step, starts):
         if step in (13, 67):
             for cached in list(context._jsc.getPersistentRDDs().values()):
-                cached.unpersist(True)
+                context._jsc.env().blockManager().master().removeRdd(cached.id(), True)
         run_pass(training, fits, step, starts)
 
     monkeypatch.setattr(growth, "_run_pass", lose_blocks_first)

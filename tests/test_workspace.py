@@ -10,6 +10,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert workspace.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_temporary_table_is_removed_even_after_an_error(spark):
+    with pytest.raises(KeyError), workspace.temporarily_materialized(spark.range(3).coalesce(1)) as table:
+        (file,) = table.inputFiles()
+        assert workspace.matching_paths(spark, file)
+        raise KeyError
+    assert not workspace.matching_paths(spark, file)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
