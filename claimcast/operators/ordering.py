@@ -17,9 +17,11 @@ from claimcast.workspace import materialize
 
 RANGE = "score_range"
 
-# Session setting for the number of distinct scores that one task is meant to order.
+# Session setting for the distinct scores in one range. Ranges grow beyond it only once there are
+# enough of them to load every shuffle partition evenly.
 ROWS_PER_RANGE = "spark.claimcast.rowsPerScoreRange"
-_DEFAULT_ROWS_PER_RANGE = 500_000
+_DEFAULT_ROWS_PER_RANGE = 50_000
+_RANGES_PER_PARTITION = 16
 _MOST_RANGES = 20_000
 _SAMPLES_PER_RANGE = 200
 
@@ -45,8 +47,10 @@ def in_score_ranges(frame: DataFrame) -> DataFrame:
     """
     stored = materialize(frame)
     size = stored.count()
-    per_range = int(frame.sparkSession.conf.get(ROWS_PER_RANGE, str(_DEFAULT_ROWS_PER_RANGE)))
-    n_ranges = min(math.ceil(size / per_range), _MOST_RANGES)
+    conf = frame.sparkSession.conf
+    per_range = int(conf.get(ROWS_PER_RANGE, str(_DEFAULT_ROWS_PER_RANGE)))
+    enough = _RANGES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = min(math.ceil(size / per_range), enough, _MOST_RANGES)
     cuts = []
     if n_ranges > 1:
         sample = stored.sample(min(1.0, n_ranges * _SAMPLES_PER_RANGE / size), seed=0)

@@ -1,5 +1,6 @@
 """Loaders and CSV conversion. The corrupted dates and records are made up for the tests."""
 
+import random
 from datetime import datetime
 
 import pyarrow as pa
@@ -8,10 +9,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from claimcast.plans import letters, loading
-from claimcast.sources.csv_files import MALFORMED, csv_writer
+from claimcast.sources.csv_files import MALFORMED, csv_writer, read_csv_source
 from claimcast.sources.schemas import (
+    CITATIONS,
     OFFICE_ACTIONS,
     PROSECUTION_SOURCES,
+    REJECTIONS,
     SCANNING_NOTES,
     MissingColumnsError,
 )
@@ -102,6 +105,16 @@ def test_csv_round_trip_keeps_every_value(spark, configure, messy_dir, tmp_path)
         assert_same_rows(converted, read_stored(spark, messy_dir, source))
 
 
+def test_csv_round_trip_of_random_control_characters(spark, tmp_path):
+    draw = random.Random(0)
+    alphabet = ',"\'\\\n\r\t #a\x00\x1a\x85\u2028\ufeff\uffff𝛼'
+    texts = ["".join(draw.choices(alphabet, k=draw.choice([0, 1, 2, 3, 8]))) for _ in range(20_000)] + [None]
+    rows = [{"ifw_number": text, "action_type": draw.choice(texts)} for text in texts]
+    original = read_stored(spark, write_tables(tmp_path, rejections=rows), REJECTIONS)
+    csv_writer(original).csv(str(tmp_path / "export"))
+    assert_same_rows(read_csv_source(spark, str(tmp_path / "export"), REJECTIONS).drop(MALFORMED), original)
+
+
 @pytest.fixture
 def csv_dir(tmp_path):
     for source in PROSECUTION_SOURCES[:2]:
@@ -119,6 +132,12 @@ def test_csv_columns_match_by_name_and_misfits_are_set_aside(spark, csv_dir):
     assert set_aside == lines[2:]
 
 
+def test_csv_with_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes('\ufeffapp_id,cited_ref\r\n1,a\r\n2,"b,c"\r\n3,\r\n'.encode())
+    parsed = read_csv_source(spark, str(tmp_path / "export.csv"), CITATIONS, line_separator="\r\n")
+    assert parsed.collect() == [(1, "a", None), (2, "b,c", None), (3, None, None)]
+
+
 def test_csv_without_a_required_column_stops_before_anything_is_written(spark, csv_dir):
     (csv_dir / "citations.csv").write_text("cited_by\nexaminer\n")
     with pytest.raises(MissingColumnsError, match="app_id"):
