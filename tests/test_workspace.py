@@ -1,8 +1,11 @@
+import zipfile
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 
 from claimcast import workspace
+from claimcast.session import ship_package
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -24,6 +27,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_package_is_shipped_once(spark):
+    ship_package(spark)
+    ship_package(spark)
+    (name,) = [file.rsplit("/")[-1] for file in spark.sparkContext.listFiles if "/claimcast-" in file]
+    assert "claimcast/models/trees/growth.py" in zipfile.ZipFile(SparkFiles.get(name)).namelist()
+
+
 def test_small_files_round_trip(spark, tmp_path):
     location = workspace.child(tmp_path, "with space", "note.bin")
     workspace.put_bytes(spark, location, bytes(range(256)))
