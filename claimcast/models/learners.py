@@ -4,6 +4,7 @@ Training rows have a unique ``app_id``, a 0/1 ``label`` and the feature columns.
 several times, so pass a stored table.
 """
 
+import logging
 import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from claimcast.operators.features import Features
 from claimcast.operators.sampling import class_weight
 from claimcast.workspace import temporarily_materialized
 
+log = logging.getLogger(__name__)
+
 # Iterative fits run hundreds of jobs, where tasks smaller than this cost more than they save.
 _LEAST_ROWS_PER_TASK = 40_000
 
@@ -183,6 +186,8 @@ class Forest(Learner):
         }
         (grown,) = grow(train, encoder, plans)
         trees = [one.trees._replace(tree=one.trees.tree + number) for number, one in grown.items()]
+        if full := sum(len(tree.leaves_from(0)) == self.max_leaves for tree in trees):
+            log.warning("%d trees of the forest stopped at max_leaves=%d", full, self.max_leaves)
         return TreeModel(encoder, Trees.concat(trees), 0.0, log_odds=False)
 
 

@@ -114,6 +114,12 @@ def test_forest_scores_are_class_shares(rows, train):
     assert predicted.mean() == pytest.approx(rows.label.mean(), abs=0.01)
 
 
+def test_forest_warns_when_its_size_limit_binds(train, caplog):
+    model = Forest(2, max_depth=10, max_leaves=4).fit(train, FEATURES)
+    assert len(model.trees.leaves_from(0)) == 8
+    assert "2 trees of the forest stopped at max_leaves=4" in caplog.text
+
+
 def test_extreme_numbers_keep_their_order(spark):
     values = np.repeat([np.nan, -1e300, -50, 0, 3, 1e6, 1e18, np.inf], 30)
     labels = np.repeat(np.int32([0, 1] * 4), 30)
