@@ -6,11 +6,13 @@ Everything goes through Hadoop's file system API, so paths may be local, HDFS or
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -58,15 +60,36 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write_and_scan(frame, scratch_folder(frame.sparkSession))
 
 
+class Scratch(AbstractContextManager):
+    """Like ``materialize``, but the tables are removed when the ``with`` block ends."""
+
+    def __init__(self):
+        self._tables: dict[str, DataFrame] = {}
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once and return a scan of it."""
+        folder = new_folder(frame.sparkSession, "scratch")
+        # Listed before the write, so that one that fails halfway is removed as well.
+        self._tables[folder] = frame
+        self._tables[folder] = _write_and_scan(frame, folder)
+        return self._tables[folder]
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that ``store`` returned, ahead of the others."""
+        for folder in [folder for folder, stored in self._tables.items() if stored is table]:
+            file_system, path = _locate(self._tables.pop(folder).sparkSession, folder)
+            file_system.delete(path, True)
+
+    def __exit__(self, *error) -> None:
+        for table in list(self._tables.values()):
+            self.release(table)
+
+
 @contextmanager
 def temporarily_materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table is removed when the block ends; for work that repeats."""
-    folder = new_folder(frame.sparkSession, "scratch")
-    try:
-        yield _write_and_scan(frame, folder)
-    finally:
-        file_system, path = _locate(frame.sparkSession, folder)
-        file_system.delete(path, True)
+    """A ``Scratch`` of one table."""
+    with Scratch() as scratch:
+        yield scratch.store(frame)
 
 
 class RollingCheckpoint:
@@ -118,8 +141,16 @@ def get_bytes(spark: SparkSession, location: str) -> bytes:
 
 
 def _write_and_scan(frame: DataFrame, folder: str) -> DataFrame:
-    path = child(folder, "rows")
-    frame.write.parquet(path)
+    path, conf = child(folder, "rows"), frame.sparkSession.conf
+    # Once the rows are stored, the shuffle files that led to them only take up disk.
+    was_off = conf.get(_SHUFFLE_CLEANUP) == "false"
+    if was_off:
+        conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        if was_off:
+            conf.set(_SHUFFLE_CLEANUP, "false")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
