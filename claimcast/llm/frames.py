@@ -51,14 +51,18 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def digest(*values: Column) -> Column:
+    """A 64-bit hash of the values that also tells which of them are null."""
+    return F.xxhash64(*[part for value in values for part in (value, value.isNull())])
+
+
 def document_key(*columns: str) -> Column:
     """What identifies a document in a join: its id and a hash of ``columns``.
 
     Unlike the id alone it is never null and tells apart different rows that share an id. It sorts
     by id, nulls first.
     """
-    content = [part for name in columns for part in (F.col(name), F.col(name).isNull())]
-    return F.struct(F.col("doc_id"), F.xxhash64(*content).alias("digest"))
+    return F.struct(F.col("doc_id"), digest(*map(F.col, columns)).alias("digest"))
 
 
 def packed(rows: DataFrame, **beside: Column) -> DataFrame:
