@@ -4,11 +4,25 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (p
 ``embeddings`` (vec_id, embedding), each a Parquet file or folder named ``<table>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast import workspace
-from claimcast.llm import line_dedup, mixing, near_duplicates
+from claimcast.llm import language_id, licenses, line_dedup, mixing, near_duplicates, secret_scan, urls
+from claimcast.llm.exact_search import exact_top_k
+from claimcast.llm.frames import digest
+from claimcast.llm.language_model import LanguageModel
+from claimcast.llm.license_templates import PLAIN_NAMES, TEMPLATES
+from claimcast.llm.multi_index import MultiIndex
+from claimcast.llm.piece_vocabulary import PieceVocabulary
+from claimcast.llm.sentence_pieces import PieceCodec
+
+URL_RULES = (
+    urls.Rule("block", "net", "/"),
+    urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"),
+    urls.Rule("allow", "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +44,82 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interleave the sources' blocks so that no source weighs more than an average one."""
     return mixing.schedule_blocks(read_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that they decode to its text again."""
+    return encode_and_verify(read_table(spark, data_dir, "documents"), model_path)
+
+
+def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Each row's ``doc_id``, ``n_tokens`` (0 for a null text), ``round_trip`` and ``token_ids``."""
+    codec = PieceCodec(docs.sparkSession, PieceVocabulary.load(model_path))
+    decoded = codec.encode(docs).withColumn("text", codec.decode(F.col("token_ids")))
+    return decoded.select(
+        "doc_id",
+        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
+        (digest(F.col("text")) == F.col("text_digest")).alias("round_trip"),
+        "token_ids",
+    )
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every document and web page; a row has a ``doc_id`` or a ``page_id``.
+
+    The text model learns from the documents' ``lang`` labels.
+    """
+    docs, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    evidence = docs.select("doc_id", *language_id.document_evidence(F.col("text"), F.col("source"))).unionByName(
+        pages.select("page_id", *language_id.page_evidence(F.col("url"), F.col("html"))), allowMissingColumns=True
+    )
+    identified = language_id.identify_languages(evidence, LanguageModel.fit(docs))
+    verdict = ["language", "confidence", "accepted"]
+    return identified.select("doc_id", "page_id", *verdict, "text_language", "declared", "host")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by the standing rules and else by its words."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """Find the ``k`` nearest embeddings of those whose id is a multiple of ``query_every``.
+
+    The search goes as deep as a recall of 0.95 needs; ``sample_recall`` is the one that was measured.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries, index = embeddings.where(F.col("vec_id") % query_every == 0), MultiIndex(embeddings)
+    calibration = index.calibrate(queries, k)
+    return index.search(queries, k, calibration.depth).withColumn("sample_recall", F.lit(calibration.recall))
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Find the ``k`` highest integer inner products for the ids that are multiples of ``query_every``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return exact_top_k(embeddings, embeddings.where(F.col("vec_id") % query_every == 0), k)
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each document's licence matches: the plain names apart, then all labels and the best score."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    matches = F.col("matches")
+    named = F.filter(matches, lambda match: match["template"].isin([*map(TEMPLATES.index, PLAIN_NAMES)]))
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"),
+        F.array_max(named["start"]).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def secret_report(spark: SparkSession, data_dir: str, labelled_findings: DataFrame) -> DataFrame:
+    """Judge every candidate secret in the documents, with a forest trained on the given findings."""
+    secret_filter = secret_scan.SecretFilter.fit(labelled_findings)
+    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), secret_filter)
