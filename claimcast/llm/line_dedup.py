@@ -52,6 +52,8 @@ class _Runs:
 
     def __init__(self, min_lines: int, min_chars: int):
         self._min_lines, self._min_chars = min_lines, min_chars
+        # Longer runs are unions of those of this length; it takes two lines to span a blank one.
+        self._longest = max(min_lines, 2)
 
     def fingerprint_places(self, lines: Column) -> Column:
         """The indexes of the lines that hold the leftmost smallest hash of some window."""
@@ -63,10 +65,10 @@ class _Runs:
         return F.array_distinct(F.array_compact(F.transform(indexes(lines), selected))).cast("array<int>")
 
     def extensions(self, lines: Column, place: Column) -> Column:
-        """The long runs of at most ``min_lines`` lines that hold the line at index ``place``."""
+        """The long runs that the line at index ``place`` can be extended to."""
         runs = [
             F.when(place >= left, run)
-            for left in range(self._min_lines)
+            for left in range(self._longest)
             for run in self._long_runs(lines, place - left, shortest=left + 1)
         ]
         return F.array_compact(F.array(*runs))
@@ -74,10 +76,10 @@ class _Runs:
     def _long_runs(self, lines: Column, start: Column, shortest: int) -> list[Column]:
         """For each length from ``shortest`` on, the run at ``start`` if it fits and is long, else null."""
         runs, chars = [], F.lit(0)
-        for length in range(1, self._min_lines + 1):
+        for length in range(1, self._longest + 1):
             chars += F.get(lines, start + (length - 1))["chars"]
             if length >= shortest:
-                enough = 0 if length == self._min_lines else self._min_chars
+                enough = 0 if length >= self._min_lines else self._min_chars
                 runs.append(F.when(chars >= enough, F.slice(lines, start + 1, length)))
         return runs
 
