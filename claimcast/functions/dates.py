@@ -1,4 +1,6 @@
-"""Mail times and the days between them. Neither depends on the session's time zone."""
+"""Mail times, years and the days between. None depends on the session's time zone."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,21 +9,29 @@ from pyspark.sql import functions as F
 MAIL_TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
-def mail_time(text: Column, date_format: str | None = None) -> Column:
+def mail_time(text: Column, formats: Sequence[str] = ()) -> Column:
     """Read a mail date as a timestamp without zone; any other text gives null.
 
     A plain cast would also accept padding, partial dates and zone suffixes, hence the pattern.
-    ``date_format``, such as 'MM/dd/yyyy', takes the place of the two usual layouts.
+    Spark ``formats``, such as 'MM/dd/yyyy', take the place of the two usual layouts; the first that fits counts.
     """
-    if date_format:
-        layout = F.lit(date_format)
-        return F.when(F.try_to_timestamp(text, layout).isNotNull(), F.to_timestamp_ntz(text, layout))
-    return F.when(text.rlike(MAIL_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    if not formats:
+        return F.when(text.rlike(MAIL_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    readings = [
+        F.when(F.year(F.try_to_timestamp(text, layout)).between(1, 9999), F.to_timestamp_ntz(text, layout))
+        for layout in map(F.lit, formats)
+    ]
+    return F.coalesce(*readings)
 
 
-def is_unreadable(text: Column, date_format: str | None = None) -> Column:
+def is_unreadable(text: Column, formats: Sequence[str] = ()) -> Column:
     """Whether a mail date is present but is not a real date or time."""
-    return text.isNotNull() & mail_time(text, date_format).isNull()
+    return text.isNotNull() & mail_time(text, formats).isNull()
+
+
+def utc_year(instant: Column) -> Column:
+    """The year of a timestamp in UTC."""
+    return F.year(F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int")))
 
 
 def whole_days(start: Column, end: Column) -> Column:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.columns import or_zero
-from claimcast.models.fitted import TreeModel
+from claimcast.models.fitted import Model
 from claimcast.models.learners import Logistic, OneClassError
 from claimcast.operators.features import Features
 from claimcast.operators.metrics import evaluate, log_loss
+from claimcast.workspace import materialize
 
 _COEFFICIENT_SCHEMA = "feature_index int, feature string, coefficient double, objective double"
 
@@ -25,10 +26,10 @@ def coefficient_table(learner: Logistic, train: DataFrame, features: Features) -
         model = learner.fit(train, features)
     except OneClassError:
         return spark.createDataFrame([], _COEFFICIENT_SCHEMA)
-    regression = model.stages.stages[-1]
+    regression = model.classifier.stages[-1]
     weights = regression.coefficients.toArray()
     margin = vector_to_array(F.col("rawPrediction"))[1]
-    loss = regression.transform(model.encoder.with_vectors(train)).agg(F.sum(log_loss(margin)))
+    loss = regression.transform(model.encoding.with_vectors(train)).agg(F.sum(log_loss(margin)))
     objective = loss.first()[0] + learner.penalty * float(weights @ weights) / 2
     values = {
         "feature_index": np.arange(-1, len(weights), dtype=np.int32),
@@ -36,7 +37,7 @@ def coefficient_table(learner: Logistic, train: DataFrame, features: Features) -
     }
     return (
         spark.createDataFrame(pa.table(values))
-        .join(model.encoder.feature_names(), "feature_index", "left")
+        .join(model.encoding.encoder.feature_names(), "feature_index", "left")
         .select(
             "feature_index",
             F.coalesce("feature", F.lit("intercept")).alias("feature"),
@@ -46,7 +47,7 @@ def coefficient_table(learner: Logistic, train: DataFrame, features: Features) -
     )
 
 
-def learning_curve(model: TreeModel, train: DataFrame, valid: DataFrame) -> DataFrame:
+def learning_curve(model: Model, train: DataFrame, valid: DataFrame) -> DataFrame:
     """The loss on both sets, and the ROC-AUC on ``valid``, after each of a boosted model's trees."""
 
     def losses(margins: DataFrame, name: str) -> DataFrame:
@@ -54,10 +55,12 @@ def learning_curve(model: TreeModel, train: DataFrame, valid: DataFrame) -> Data
             F.count("*").alias(f"n_{name}"), F.avg(log_loss(F.col("margin"))).alias(f"{name}_loss")
         )
 
-    held_out = model.margins_by_round(valid, "label")
+    sides = train.withColumn("held_out", F.lit(False)).unionByName(valid.withColumn("held_out", F.lit(True)))
+    staged = _margins_by_round(model, sides, "label", "held_out")
+    held_out = staged.where("held_out")
     ranking = evaluate(held_out.withColumnRenamed("margin", "score"), ["n_rounds"])
     return (
-        losses(model.margins_by_round(train, "label"), "train")
+        losses(staged.where("NOT held_out"), "train")
         .join(losses(held_out, "valid"), "n_rounds", "left")
         .join(ranking, "n_rounds", "left")
         .select(
@@ -69,3 +72,16 @@ def learning_curve(model: TreeModel, train: DataFrame, valid: DataFrame) -> Data
             F.col("roc_auc").alias("valid_auc"),
         )
     )
+
+
+def _margins_by_round(model: Model, rows: DataFrame, *keep: str) -> DataFrame:
+    """For every row and ``n_rounds``, the log odds (``margin``) of the model cut off after so many trees."""
+    boosted, predicted, steps = model.classifier.stages[-1], model.encoding.with_vectors(rows), []
+    for number, (tree, weight) in enumerate(zip(boosted.trees, boosted.treeWeights)):
+        predicted = tree.setPredictionCol(f"tree_{number}").transform(predicted)
+        steps.append(2 * weight * F.col(f"tree_{number}"))
+    totals = F.aggregate(
+        F.array(*steps), F.lit([0.0]), lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step)
+    )
+    staged = materialize(predicted.select(*keep, totals.alias("margins")))
+    return staged.select(*keep, F.posexplode("margins").alias("n_rounds", "margin")).where("n_rounds > 0")

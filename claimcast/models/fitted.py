@@ -1,6 +1,5 @@
-"""Fitted models: an encoder and a classifier that are applied, stored and loaded together."""
+"""A fitted model: an encoding and a classifier that are applied, stored and loaded together."""
 
-from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -9,92 +8,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast import workspace
-from claimcast.models.trees import scoring
-from claimcast.models.trees.cells import with_cells
-from claimcast.models.trees.nodes import Trees
-from claimcast.operators.encoding import Encoder
+from claimcast.models.preprocessing import Encoding
 from claimcast.operators.metrics import is_flagged
-from claimcast.sources import sinks
 
-_DESCRIPTION = "classifier.json"
 
-
-def sigmoid(margin: Column) -> Column:
-    """Turn log odds into a probability."""
-    return 1 / (1 + F.exp(-margin))
+def positive_probability() -> Column:
+    """The ``score`` of a row that a classifier has transformed."""
+    return vector_to_array(F.col("probability"))[1].alias("score")
 
 
 @dataclass(frozen=True)
-class Model(ABC):
-    encoder: Encoder
+class Model:
+    encoding: Encoding
+    classifier: PipelineModel
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, and the ``prediction`` it leads to.
 
         Labels are not needed, and unseen levels and null numbers are scored like any other row.
         """
-        return self._with_score(rows).withColumn("prediction", is_flagged().cast("int"))
+        predicted = self.classifier.transform(self.encoding.with_vectors(rows))
+        scored = predicted.select(*rows.columns, positive_probability())
+        return scored.withColumn("prediction", is_flagged().cast("int"))
 
     def save(self, folder: str) -> None:
-        """Store everything that ``load_model`` needs, replacing a model stored there earlier."""
-        spark = self.encoder.levels.sparkSession
-        self.encoder.save(folder)
-        sinks.write_document(spark, self._save_classifier(spark, folder), folder, _DESCRIPTION)
-
-    @abstractmethod
-    def _with_score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``."""
-
-    @abstractmethod
-    def _save_classifier(self, spark: SparkSession, folder: str) -> dict:
-        """Write the classifier's files and describe it for ``load_model``."""
-
-
-@dataclass(frozen=True)
-class VectorModel(Model):
-    """Fitted Spark ML stages that read the encoded vector and end in a classifier."""
-
-    stages: PipelineModel
-
-    def _with_score(self, rows: DataFrame) -> DataFrame:
-        predicted = self.stages.transform(self.encoder.with_vectors(rows))
-        return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
-
-    def _save_classifier(self, spark: SparkSession, folder: str) -> dict:
-        self.stages.write().overwrite().save(workspace.child(folder, "stages"))
-        return {"kind": "stages"}
-
-
-@dataclass(frozen=True)
-class TreeModel(Model):
-    """Trees whose outputs add up to log odds or, in a forest, straight to a probability."""
-
-    trees: Trees
-    start: float
-    log_odds: bool
-
-    def margins_by_round(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """For every row and ``n_rounds``, the ``margin`` of the model cut off after so many trees."""
-        margins = scoring.running_outputs(rows.sparkSession, self.trees, self.start)
-        staged = with_cells(rows, self.encoder).select(*keep, F.posexplode_outer(margins))
-        return staged.select(*keep, (F.col("pos") + 1).alias("n_rounds"), F.col("col").alias("margin"))
-
-    def _with_score(self, rows: DataFrame) -> DataFrame:
-        total = scoring.summed_outputs(rows.sparkSession, [(self.trees, self.start)])[0]
-        score = sigmoid(total) if self.log_odds else F.least(total, F.lit(1.0))
-        return with_cells(rows, self.encoder).select(*rows.columns, score.alias("score"))
-
-    def _save_classifier(self, spark: SparkSession, folder: str) -> dict:
-        sinks.write_table(scoring.trees_to_frame(spark, self.trees), folder, "trees")
-        return {"kind": "trees", "start": self.start, "log_odds": self.log_odds}
-
+        """Store everything that ``load`` needs, replacing a model stored there earlier."""
+        self.encoding.save(folder)
+        self.classifier.write().overwrite().save(workspace.child(folder, "classifier"))
 
-def load_model(spark: SparkSession, folder: str) -> Model:
-    """Load a model stored by ``Model.save``."""
-    encoder = Encoder.load(spark, folder)
-    described = sinks.read_document(spark, folder, _DESCRIPTION)
-    path = workspace.child(folder, described["kind"])
-    if described["kind"] == "stages":
-        return VectorModel(encoder, PipelineModel.load(path))
-    trees = scoring.trees_from_frame(spark.read.parquet(path))
-    return TreeModel(encoder, trees, described["start"], described["log_odds"])
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Model":
+        return cls(Encoding.load(spark, folder), PipelineModel.load(workspace.child(folder, "classifier")))

@@ -1,32 +1,30 @@
-"""The classifier families. A learner fits its own encoder and classifier on the rows it is given.
+"""The classifier families, all fitted by Spark ML. A learner fits its own encoding on the same rows.
 
-Training rows have a unique ``app_id``, a 0/1 ``label`` and the feature columns. They are scanned
-several times, so pass a stored table.
+Training rows have a 0/1 ``label`` and the feature columns. They are scanned several times, so pass a
+stored table.
 """
 
-import logging
 import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimcast.models.fitted import Model, TreeModel, VectorModel
-from claimcast.models.trees.growth import grow
-from claimcast.models.trees.histograms import MOST_OPEN_LEAVES, Growth
-from claimcast.models.trees.nodes import Trees
-from claimcast.operators.encoding import Encoder
+from claimcast import workspace
+from claimcast.models.fitted import Model
+from claimcast.models.preprocessing import PASSTHROUGH, SCALED, Preprocessing
 from claimcast.operators.features import Features
 from claimcast.operators.sampling import class_weight
-from claimcast.workspace import temporarily_materialized
 
-log = logging.getLogger(__name__)
+# The most values of one number that trees tell apart; the cuts are quantiles of the training rows.
+TREE_BINS = 256
 
 # Iterative fits run hundreds of jobs, where tasks smaller than this cost more than they save.
-_LEAST_ROWS_PER_TASK = 40_000
+_ROWS_PER_TASK = 25_000
 
 
 class OneClassError(ValueError):
@@ -48,15 +46,36 @@ class ClassCounts(NamedTuple):
         return self
 
 
+@dataclass(frozen=True)
 class Learner(ABC):
+    preprocessing: Preprocessing = field(default=PASSTHROUGH, kw_only=True)
+
     def fit(self, train: DataFrame, features: Features) -> Model:
         """Fit on all of ``train``; raises ``OneClassError`` unless both labels occur."""
         counts = ClassCounts.of(train).require_both()
-        return self._fit(train, Encoder.fit(train, features), counts)
+        encoding = self.preprocessing.fit(train, features)
+        return Model(encoding, self.fit_encoded(encoding.with_vectors(train), counts))
+
+    def fit_encoded(self, train: DataFrame, counts: ClassCounts) -> PipelineModel:
+        """Fit the classifier alone, on rows that have an ``app_id``, a ``label`` and their ``features``."""
+        spark = train.sparkSession
+        workspace.shared_folder(spark)
+        # Random draws follow the order of the rows, so that order must not depend on how they were read.
+        dealt = train.select("app_id", "label", "features").repartition(self._n_tasks(sum(counts)), "app_id")
+        rows = dealt.sortWithinPartitions("app_id").checkpoint()
+        weight = F.when(F.col("label") == 1, self.weight_of_positives(counts)).otherwise(1.0)
+        *before, classifier = Pipeline(stages=self._stages(counts)).fit(rows.withColumn("weight", weight)).stages
+        return PipelineModel([*before, _without_summary(spark, classifier)])
+
+    def weight_of_positives(self, counts: ClassCounts) -> float:
+        return 1.0
+
+    def _n_tasks(self, n_rows: int) -> int:
+        return math.ceil(n_rows / _ROWS_PER_TASK)
 
     @abstractmethod
-    def _fit(self, train: DataFrame, encoder: Encoder, counts: ClassCounts) -> Model:
-        """Fit the classifier."""
+    def _stages(self, counts: ClassCounts) -> list:
+        """New Spark ML stages for training rows with these class counts."""
 
 
 @dataclass(frozen=True)
@@ -64,20 +83,9 @@ class Stages(Learner):
     """Any Spark ML stages that read ``features`` and end in a probabilistic classifier."""
 
     stages: tuple
-    scaled: bool = False
-
-    def _fit(self, train: DataFrame, encoder: Encoder, counts: ClassCounts) -> VectorModel:
-        if self.scaled:
-            encoder = encoder.with_scaling(train)
-        most_tasks = math.ceil(sum(counts) / _LEAST_ROWS_PER_TASK)
-        with temporarily_materialized(encoder.with_vectors(train).select("label", "features")) as vectors:
-            fitted = Pipeline(stages=list(self.stages)).fit(vectors.coalesce(most_tasks))
-        classifier = fitted.stages[-1]
-        if getattr(classifier, "hasSummary", False):
-            # The training summary holds the session, which Spark 4.1 cannot send to scoring tasks
-            # once anything in that session has used an Observation.
-            classifier._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
-        return VectorModel(encoder, fitted)
+
+    def _stages(self, counts: ClassCounts) -> list:
+        return [stage.copy() for stage in self.stages]
 
 
 @dataclass(frozen=True)
@@ -88,27 +96,24 @@ class Logistic(Learner):
     and stops once the objective improves by less than the share ``tolerance``.
     """
 
+    preprocessing: Preprocessing = field(default=SCALED, kw_only=True)
     penalty: float = 1.0
     max_iterations: int = 2000
-    tolerance: float = 1e-4
+    tolerance: float = 1e-7
 
-    def _fit(self, train: DataFrame, encoder: Encoder, counts: ClassCounts) -> VectorModel:
+    def _stages(self, counts: ClassCounts) -> list:
         # Spark penalises the mean loss rather than the sum, hence the division.
-        regression = LogisticRegression(
-            regParam=self.penalty / sum(counts),
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-            standardization=False,
-        )
-        return Stages((regression,), scaled=True)._fit(train, encoder, counts)
+        strength, steps = self.penalty / sum(counts), self.max_iterations
+        return [LogisticRegression(regParam=strength, maxIter=steps, tol=self.tolerance, standardization=False)]
 
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """Gradient-boosted trees for log loss.
+    """Gradient-boosted trees for log loss, each fitted to what all earlier ones left over.
 
-    ``gamma`` is the least loss reduction that earns a split and ``subsample`` the share of rows
-    drawn for each tree. ``balanced`` weights positives so that both classes weigh the same.
+    ``gamma``, spread over the training rows, is the least loss reduction per row that earns a split.
+    ``subsample`` is the share of rows drawn for each tree. A ``positive_weight`` of None weights the
+    positives so that both classes weigh the same.
     """
 
     n_estimators: int = 100
@@ -116,92 +121,80 @@ class Boosting(Learner):
     gamma: float = 0.0
     subsample: float = 1.0
     learning_rate: float = 0.3
-    max_leaves: int = 4096
     min_leaf_rows: int = 1
-    ridge: float = 1.0
-    balanced: bool = False
+    positive_weight: float | None = 1.0
     seed: int = 42
 
     def __post_init__(self):
         if min(self.n_estimators, self.max_depth) < 1 or not 0 < self.subsample <= 1:
             raise ValueError(f"Trees, depth and a row share of at most 1 must be positive: {self}")
-        if self.max_depth * self.max_leaves > MOST_OPEN_LEAVES:
-            raise ValueError(f"max_depth * max_leaves must not exceed {MOST_OPEN_LEAVES}: {self}")
-
-    def positive_weight(self, counts: ClassCounts) -> float:
-        return counts.negatives / counts.positives if self.balanced else 1.0
-
-    def plan(self, counts: ClassCounts, positive_weight: float, held_out_fold=None) -> Growth:
-        """Describe a fit on rows with these class counts; it starts from their weighted log odds."""
-        return Growth(
-            n_trees=self.n_estimators,
-            max_depth=self.max_depth,
-            max_leaves=self.max_leaves,
-            seed=(self.seed,),
-            learning_rate=self.learning_rate,
-            gamma=self.gamma,
-            ridge=self.ridge,
-            subsample=self.subsample,
-            min_leaf_rows=self.min_leaf_rows,
-            positive_weight=positive_weight,
-            base_margin=math.log(positive_weight * counts.positives / counts.negatives),
-            held_out_fold=held_out_fold,
-        )
 
-    def _fit(self, train: DataFrame, encoder: Encoder, counts: ClassCounts) -> TreeModel:
-        plan = self.plan(counts, self.positive_weight(counts))
-        (grown,) = grow(train, encoder, {"model": plan})
-        return TreeModel(encoder, grown["model"].trees, plan.base_margin, log_odds=True)
+    def weight_of_positives(self, counts: ClassCounts) -> float:
+        return self.positive_weight or counts.negatives / counts.positives
+
+    def _stages(self, counts: ClassCounts) -> list:
+        boosting = GBTClassifier(
+            maxIter=self.n_estimators,
+            maxDepth=self.max_depth,
+            minInfoGain=self.gamma / sum(counts),
+            subsamplingRate=self.subsample,
+            stepSize=self.learning_rate,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=TREE_BINS,
+            weightCol="weight",
+            seed=self.seed,
+        )
+        return [boosting]
 
 
 @dataclass(frozen=True)
 class Forest(Learner):
-    """A random forest of Gini trees, each grown on a Poisson bootstrap of the rows.
-
-    Every split chooses among a random draw of features, on average the square root of their
-    number; a leaf whose draw offers no split draws again at the next level. ``max_leaves`` keeps the
-    model to a size that can be broadcast however large the data.
-    """
+    """A random forest of Gini trees on bootstrap samples; a split sees the square root of the features."""
 
     n_trees: int = 100
     max_depth: int = 30
-    max_leaves: int = 65_536
     seed: int = 42
 
-    def __post_init__(self):
-        if min(self.n_trees, self.max_depth) < 1 or self.max_leaves > MOST_OPEN_LEAVES:
-            raise ValueError(f"Need trees of positive depth and at most {MOST_OPEN_LEAVES} leaves.")
-
-    def _fit(self, train: DataFrame, encoder: Encoder, counts: ClassCounts) -> TreeModel:
-        plans = {
-            number: Growth(
-                n_trees=1,
-                max_depth=self.max_depth,
-                max_leaves=self.max_leaves,
-                seed=(self.seed, number),
-                learning_rate=1 / self.n_trees,
-                feature_share=1 / math.sqrt(encoder.width),
-            )
-            for number in range(self.n_trees)
-        }
-        (grown,) = grow(train, encoder, plans)
-        trees = [one.trees._replace(tree=one.trees.tree + number) for number, one in grown.items()]
-        if full := sum(len(tree.leaves_from(0)) == self.max_leaves for tree in trees):
-            log.warning("%d trees of the forest stopped at max_leaves=%d", full, self.max_leaves)
-        return TreeModel(encoder, Trees.concat(trees), 0.0, log_odds=False)
-
-
-WEIGHTED_BOOSTING = Boosting(n_estimators=100, max_depth=6, learning_rate=0.3, balanced=True)
-
-
-def baselines(seed: int = 42) -> dict[str, Learner]:
+    def _n_tasks(self, n_rows: int) -> int:
+        """A task works on all trees at once, so it is worth starting for far fewer rows."""
+        return max(super()._n_tasks(n_rows), min(math.ceil(n_rows * self.n_trees / _ROWS_PER_TASK / 20), 8))
+
+    def _stages(self, counts: ClassCounts) -> list:
+        forest = RandomForestClassifier(
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            featureSubsetStrategy="sqrt",
+            maxBins=TREE_BINS,
+            cacheNodeIds=True,
+            seed=self.seed,
+        )
+        return [forest]
+
+
+WEIGHTED_BOOSTING = Boosting(n_estimators=100, max_depth=6, learning_rate=0.3, positive_weight=None)
+
+
+def baselines(seed: int = 42, linear: Preprocessing = SCALED, trees: Preprocessing = PASSTHROUGH) -> dict[str, Learner]:
     """The five families that are compared before any tuning."""
+    shared = {"seed": seed, "preprocessing": trees}
     return {
-        "logistic": Logistic(),
-        "random_forest": Forest(seed=seed),
-        "gradient_boosting": Boosting(max_depth=3, learning_rate=0.1, seed=seed),
-        "boosting_deep": Boosting(max_depth=6, learning_rate=0.3, seed=seed),
-        "boosting_leaf_limited": Boosting(
-            max_depth=5, learning_rate=0.1, max_leaves=31, min_leaf_rows=20, seed=seed
-        ),
+        "logistic": Logistic(preprocessing=linear),
+        "random_forest": Forest(**shared),
+        "gradient_boosting": Boosting(max_depth=3, learning_rate=0.1, **shared),
+        "boosting_deep": Boosting(max_depth=6, learning_rate=0.3, **shared),
+        "boosting_leaf_limited": Boosting(max_depth=5, learning_rate=0.1, min_leaf_rows=20, **shared),
     }
+
+
+def _without_summary(spark: SparkSession, classifier: Transformer) -> Transformer:
+    """Drop the training summary, which a copy does for trees and only storing does for linear models.
+
+    It holds the session, which Spark 4.1 cannot send to scoring tasks once anything in that session has
+    used an Observation.
+    """
+    classifier = classifier.copy()
+    if not getattr(classifier, "hasSummary", False):
+        return classifier
+    path = workspace.child(workspace.scratch_folder(spark), "classifier")
+    classifier.save(path)
+    return type(classifier).load(path)

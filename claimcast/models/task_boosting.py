@@ -1,0 +1,138 @@
+"""Boosted fits that each run inside one task, for searches over small training sets.
+
+Spark ML starts a job for every level of every tree, some 300,000 in a full search. On a large table
+that overhead vanishes beside the work, but on a few thousand rows it is nearly all of the time. Here
+the cluster runs many whole fits side by side instead. The arithmetic is that of ``GBTClassifier``,
+so the parameters that win carry over to the model that Spark ML then refits.
+"""
+
+import time
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimcast.models.learners import TREE_BINS, Boosting
+from claimcast.operators.combine import union_all
+from claimcast.session import ship_package
+from claimcast.workspace import materialize
+
+# Sums of weights and gains that are smaller than these are rounding errors.
+_NO_WEIGHT = 1e-7
+_NO_GAIN = 1e-12
+
+
+def score_in_tasks(fits: Sequence[tuple[Boosting, int]], encoded: Mapping[int, DataFrame]) -> DataFrame:
+    """Fit each learner without its fold, and store the scores of all rows; ``fit`` is its place in ``fits``."""
+
+    def run_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_batches(list(batches)).sort_by("app_id")
+        (learner, held_out), started = fits[rows["fit"][0].as_py()], time.perf_counter()
+        training = rows["fold"].to_numpy() != held_out
+        bins = Bins(rows["indices"], rows["values"], training)
+        margins = boost(bins, rows["label"].to_numpy(), training, learner)
+        fitted = time.perf_counter()
+        scores = (1 + np.tanh(margins)) / 2
+        seconds = {"fit_time": fitted - started, "score_time": time.perf_counter() - fitted}
+        results = {"score": scores} | {name: np.full(len(rows), value) for name, value in seconds.items()}
+        yield pa.record_batch({name: rows[name] for name in ("fit", "fold", "label")} | results)
+
+    vector = F.unwrap_udt(F.col("features"))
+    indices = F.coalesce(vector["indices"], F.transform(vector["values"], lambda _, index: index))
+    columns = ["app_id", "fold", "label", indices.alias("indices"), vector["values"].alias("values")]
+    numbers = {fold: [fit for fit, (_, own) in enumerate(fits) if own == fold] for _, fold in fits}
+    copies = union_all(encoded[k].select(F.explode(F.lit(own)).alias("fit"), *columns) for k, own in numbers.items())
+    ship_package(copies.sparkSession)
+    fields = "fit int, fold int, label int, score double, fit_time double, score_time double"
+    return materialize(copies.repartitionById(len(fits), "fit").mapInArrow(run_fit, fields))
+
+
+class Bins:
+    """Sparse vectors as bin numbers that rise through all features; a row's zero bins are left out."""
+
+    def __init__(self, indices: pa.Array, values: pa.Array, training: np.ndarray):
+        rows, values = np.repeat(np.arange(len(indices)), indices.value_lengths()), values.flatten().to_numpy()
+        features = indices.flatten().to_numpy()
+        order, bins, zero_bins = np.argsort(features), np.zeros(len(values), np.int64), []
+        for entries in np.split(order, np.flatnonzero(np.diff(features[order])) + 1):
+            cuts = _cuts(values[entries][training[rows[entries]]], training.sum())
+            bins[entries] = len(zero_bins) + np.searchsorted(cuts, values[entries])
+            zero_bins += [len(zero_bins) + np.searchsorted(cuts, 0)] * (len(cuts) + 1)
+        # Each bin's feature goes by the bin that holds that feature's zeros.
+        self.zero_of = np.array(zero_bins)
+        listed = bins != self.zero_of[bins]
+        self.rows, self.bins, self.zeros = rows[listed], bins[listed], self.zero_of[bins[listed]]
+
+
+def boost(bins: Bins, label: np.ndarray, training: np.ndarray, learner: Boosting) -> np.ndarray:
+    """Half the log odds of every row, after growing the trees one by one on the ``training`` rows."""
+    sign, random = 2.0 * label - 1, np.random.default_rng(learner.seed)
+    weights = np.where(label == 1, learner.positive_weight, 1.0) * training
+
+    def tree(targets: np.ndarray) -> np.ndarray:
+        drawn = weights * (random.random(len(label)) < learner.subsample)
+        return grow_tree(bins, targets, drawn, learner.max_depth, learner.gamma / training.sum())
+
+    margins = tree(sign)
+    for _ in range(1, learner.n_estimators):
+        margins += learner.learning_rate * tree(2 * (sign - np.tanh(margins)))
+    return margins
+
+
+def grow_tree(bins: Bins, targets: np.ndarray, weights: np.ndarray, depth: int, min_gain: float) -> np.ndarray:
+    """Each row's value under a least-squares tree; rows of weight 0 are only carried along."""
+    amounts, leaf = np.array([weights, weights * targets]), np.zeros(len(targets), np.int64)
+    entry_amounts, totals = amounts.take(bins.rows, axis=1), amounts.sum(axis=1, keepdims=True)
+    for _ in range(depth):
+        entry_leaf = leaf[bins.rows]
+        parents, cuts = _best_splits(bins, entry_leaf, entry_amounts, totals, min_gain)
+        if not len(parents):
+            break
+        cut, zero, child = np.full((3, totals.shape[1]), -1)
+        cut[parents], zero[parents], child[parents] = cuts, bins.zero_of[cuts], len(cut) + np.arange(len(parents))
+        goes_right, tested = (zero > cut)[leaf], np.flatnonzero(bins.zeros == zero[entry_leaf])
+        goes_right[bins.rows[tested]] = bins.bins[tested] > cut[entry_leaf[tested]]
+        leaf = np.where(goes_right, child[leaf], leaf)
+        totals = np.array([np.bincount(leaf, amount) for amount in amounts])
+    return (totals[1] / np.maximum(totals[0], _NO_WEIGHT))[leaf]
+
+
+def _best_splits(bins: Bins, entry_leaf, entry_amounts, totals, min_gain: float) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves worth splitting, and for each the last bin that goes left."""
+    keys = entry_leaf * len(bins.zero_of) + bins.bins
+    tables = [np.bincount(keys, amount) for amount in entry_amounts]
+    filled = np.flatnonzero(tables[0] > 0)
+    if not len(filled):
+        return filled, filled
+    leaf = filled // len(bins.zero_of)
+    own = filled - leaf * len(bins.zero_of)
+    zero = bins.zero_of[own]
+
+    # A bin parts the rows from it outwards, away from its feature's zeros, from the rest of the leaf.
+    edges = np.flatnonzero(np.diff(filled - own + zero, prepend=-1, append=-1) != 0)
+    place, above, sizes = np.arange(len(filled)), own > zero, np.diff(edges)
+    first = edges[:-1].repeat(sizes)
+    low, high = np.where(above, place, first), np.where(above, edges[1:].repeat(sizes), place + 1)
+    weight, pull = (running[high] - running[low] for running in (np.append(0, t[filled].cumsum()) for t in tables))
+    all_weight, all_pull = totals.take(leaf, axis=1)
+    rest = all_weight - weight
+    gain = (pull - weight * all_pull / all_weight) ** 2 / np.where(rest > _NO_WEIGHT, weight * rest, np.inf)
+
+    most = np.full(totals.shape[1], max(min_gain, _NO_GAIN))
+    np.maximum.at(most, leaf, gain)
+    tied = np.flatnonzero(gain == most[leaf])
+    best = tied[np.diff(leaf[tied], prepend=-1) != 0]
+    below = np.where(best > first[best], np.maximum(own[best - 1], zero[best]), zero[best])
+    return leaf[best], np.where(above[best], below, own[best])
+
+
+def _cuts(listed: np.ndarray, n_rows: int) -> np.ndarray:
+    """Midpoints between a feature's values, or between its quantiles if it has too many."""
+    values, counts = np.unique(np.append(listed, 0), return_counts=True)
+    counts[values == 0] += n_rows - len(listed) - 1
+    values, ranks = values[counts > 0], counts[counts > 0].cumsum()
+    midpoints = (values[:-1] + values[1:]) / 2
+    at_quantile = np.diff(ranks[:-1] * TREE_BINS // n_rows, prepend=0) > 0
+    return midpoints if len(values) <= TREE_BINS else midpoints[at_quantile]

@@ -56,6 +56,13 @@ def roll_up(letters: DataFrame, document_codes: Sequence[str]) -> DataFrame:
     )
 
 
+def merge_histories(parts: DataFrame) -> DataFrame:
+    """Combine roll-ups of separate letters into the roll-up of them all; a null adds nothing."""
+    combine = dict.fromkeys((*ANY_LETTER, "last_mail_date"), F.max) | {"earliest": F.min, "first_mail_date": F.min}
+    totals = [combine.get(name, F.sum)(name).alias(name) for name in parts.columns if name != "app_id"]
+    return parts.groupBy("app_id").agg(*totals)
+
+
 def complete_histories(histories: DataFrame, citation_counts: DataFrame) -> DataFrame:
     """Turn the output of ``roll_up`` into application rows by adding citations and duration.
 
@@ -135,9 +142,9 @@ def count_document_types(letters: DataFrame) -> DataFrame:
     In this long form the codes stay in a table, so there may be any number of them.
     """
     coded = _coded(letters)
-    codes = number_rows(coded.select("document_cd").distinct(), ["document_cd"], "column_index")
+    codes, (n_codes,) = number_rows(coded.select("document_cd").distinct(), ["document_cd"], "column_index", F.lit(1))
     counts = coded.groupBy("app_id", "document_cd").agg(F.count("*").alias("letter_count"))
-    indexes = F.sequence(F.lit(0), F.lit(codes.count() - 1))
+    indexes = F.sequence(F.lit(0), F.lit(n_codes - 1))
     cells = coded.select("app_id").distinct().withColumn("column_index", F.explode(indexes))
     return (
         cells.join(codes, "column_index")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    """Stack frames by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, object]]) -> DataFrame:

@@ -2,9 +2,11 @@
 
 An encoded row has one indicator per training level, category by category and in code point order,
 followed by the numbers. The levels stay in a table and are joined to the rows, so a vocabulary may
-be of any size: Spark broadcasts it only while its files are small.
+be of any size: a category's levels are broadcast if they are measured to be small, and otherwise
+looked up by a join that salts the hot ones.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -15,9 +17,16 @@ from pyspark.sql import functions as F
 from claimcast import workspace
 from claimcast.functions.columns import as_rows, or_zero
 from claimcast.operators.features import Features, stack_categories
+from claimcast.operators.joins import look_up
 from claimcast.operators.ordering import number_rows
 from claimcast.sources import sinks
 
+MOST_BROADCAST_BYTES = 32 * 2**20
+_BYTES_AROUND_A_LEVEL = 48
+
+# Metadata of a vector whose entries all count as numbers, whatever the stages that made them declared.
+_UNNAMED = {"ml_attr": {}}
+
 
 def scaling_statistics(train: DataFrame, features: Features) -> DataFrame:
     """The count, mean and scale of each number, ignoring nulls.
@@ -38,6 +47,17 @@ def scaling_statistics(train: DataFrame, features: Features) -> DataFrame:
     return measured.select(F.inline(F.array(*features.numbers)))
 
 
+def fit_scaling(train: DataFrame, features: Features) -> dict[str, tuple[float | None, float | None]]:
+    """The mean and scale of each number."""
+    statistics = scaling_statistics(train, features).collect() if features.numbers else []
+    return {row.feature: (row.mean, row.scale) for row in statistics}
+
+
+def standardised(name: str, mean: float | None, scale: float | None) -> Column:
+    """A number less its mean, in units of its scale."""
+    return (F.col(name) - F.lit(mean).cast("double")) / F.lit(scale).cast("double")
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Fitted category levels and, in the scaled layout, the mean and scale of each number."""
@@ -45,6 +65,7 @@ class Encoder:
     features: Features
     levels: DataFrame
     level_counts: tuple[int, ...]
+    level_bytes: tuple[int, ...]
     scaling: dict[str, tuple[float | None, float | None]] | None = None
 
     @classmethod
@@ -52,16 +73,15 @@ class Encoder:
         """Learn the levels of ``train``. Numbers pass through unchanged; see ``with_scaling``."""
         place = F.array_position(F.lit(list(features.categories)), F.col("feature"))
         distinct = stack_categories(train, features).distinct().withColumn("place", place)
-        levels = number_rows(distinct, ["place", "level"], "feature_index").select(
-            "feature", "level", F.col("feature_index").cast("int")
-        )
-        counts = dict(levels.groupBy("feature").count().collect())
-        return cls(features, levels, tuple(counts.get(name, 0) for name in features.categories))
+        sizes = (F.lit(1), F.octet_length("level") + _BYTES_AROUND_A_LEVEL)
+        sums = [F.when(F.col("feature") == name, size) for name in features.categories for size in sizes]
+        numbered, totals = number_rows(distinct, ["place", "level"], "feature_index", *sums)
+        levels = numbered.select("feature", "level", F.col("feature_index").cast("int"))
+        return cls(features, levels, tuple(totals[::2]), tuple(totals[1::2]))
 
     def with_scaling(self, train: DataFrame) -> "Encoder":
         """The same levels, with numbers standardised by their statistics in ``train``."""
-        statistics = scaling_statistics(train, self.features).collect()
-        return replace(self, scaling={row.feature: (row.mean, row.scale) for row in statistics})
+        return replace(self, scaling=fit_scaling(train, self.features))
 
     @property
     def n_indicators(self) -> int:
@@ -74,19 +94,17 @@ class Encoder:
     def with_indexes(self, rows: DataFrame) -> DataFrame:
         """Add ``<category>_index``: the indicator that the row sets, null for an unseen level."""
         columns = rows.columns
-        for name in self.features.categories:
+        for name, size in zip(self.features.categories, self.level_bytes):
             indexes = self.levels.where(F.col("feature") == name).select(
                 F.col("level").alias(name), F.col("feature_index").alias(f"{name}_index")
             )
-            rows = rows.join(indexes, name, "left")
+            is_small = size <= MOST_BROADCAST_BYTES
+            rows = rows.join(F.broadcast(indexes), name, "left") if is_small else look_up(rows, indexes, name)
         return rows.select(*columns, *[f"{name}_index" for name in self.features.categories])
 
     def number(self, name: str) -> Column:
         """The encoded value of a numeric feature."""
-        if self.scaling is None:
-            return F.col(name)
-        mean, scale = (F.lit(value).cast("double") for value in self.scaling[name])
-        return (F.col(name) - mean) / scale
+        return F.col(name) if self.scaling is None else standardised(name, *self.scaling[name])
 
     def entries(self, rows: DataFrame, *keep: str) -> DataFrame:
         """Encode rows in long form, as ``feature_index``, ``feature`` and ``value``.
@@ -109,8 +127,12 @@ class Encoder:
         entries = entries.where(F.col("feature_index").isNotNull())
         return entries.where(~F.col("value").eqNullSafe(0.0)) if self.scaling is None else entries
 
-    def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, the encoded row as a Spark ML vector, in which a null number is 0."""
+    def with_vectors(self, rows: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
+        """Add ``features``: the ``leading`` columns and the encoded row, a null number as 0, in a Spark ML vector."""
+        return self.assemble(self.with_indexes(rows), leading).select(*rows.columns, "features")
+
+    def assemble(self, rows: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
+        """The same for rows that have their indexes already."""
         starts = accumulate(self.level_counts, initial=0)
         slots = {
             f"_slot_{name}": _slot(F.col(f"{name}_index") - start, count, f"_slot_{name}")
@@ -119,7 +141,7 @@ class Encoder:
         }
         numbers = {f"_number_{name}": or_zero(self.number(name)) for name in self.features.numbers}
         blocks = [f"{slot}_vector" for slot in slots]
-        encoded = self.with_indexes(rows).select("*", *slots.values()).withColumns(numbers)
+        encoded = rows.select("*", *slots.values()).withColumns(numbers)
         if slots:
             one_hot = OneHotEncoder(inputCols=list(slots), outputCols=blocks, dropLast=True)
             encoded = one_hot.fit(encoded).transform(encoded)
@@ -128,7 +150,11 @@ class Encoder:
         )
         size = {"ml_attr": {"num_attrs": self.width}}
         vector = F.col("features").alias("features", metadata=size)
-        return assembler.transform(encoded).select(*rows.columns, vector)
+        assembled = assembler.transform(encoded).select(*rows.columns, vector) if self.width else rows
+        if not leading:
+            return assembled
+        joiner = VectorAssembler(inputCols=[*leading, *assembled.columns[len(rows.columns) :]], outputCol="_joined")
+        return joiner.transform(assembled).select(*rows.columns, F.col("_joined").alias("features", metadata=_UNNAMED))
 
     def null_indexes(self) -> Column:
         """The indexes of a row's null numbers, which its vector cannot tell from zeros."""
@@ -151,6 +177,7 @@ class Encoder:
         sinks.write_table(self.levels, folder, "levels")
         document = {
             "categories": dict(zip(self.features.categories, self.level_counts)),
+            "level_bytes": self.level_bytes,
             "numbers": self.features.numbers,
             "mean_and_scale": self.scaling,
         }
@@ -163,6 +190,7 @@ class Encoder:
             Features(tuple(document["categories"]), tuple(document["numbers"])),
             spark.read.parquet(workspace.child(folder, "levels")),
             tuple(document["categories"].values()),
+            tuple(document["level_bytes"]),
             document["mean_and_scale"],
         )
 

@@ -1,47 +1,45 @@
 """Stored tables that are brought up to date one delivery at a time.
 
-A delivery is first appended to logs, with rejections and citations already reduced to one row per
-key. Only the rows that it touches are then worked out again from the logs, so a rejection or
-citation counts whether it comes before or after its letter. Every write is tied to the batch id,
-and the result is written last: repeating a batch, whole or interrupted, adds only what is missing.
+A delivery is first reduced to mergeable rows, one per key, which are appended to logs sorted by that
+key. The rows that it touches are then worked out from the few logged rows of their keys, so a rejection
+or citation counts whether it comes before or after its letter, and no application's letters are rolled
+up twice. Every write is tied to the batch id, and the result is written last: repeating a batch, whole
+or interrupted, adds only what is missing.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcast.operators.applications import DOCUMENT_CODES, build_applications
+from claimcast.functions.columns import or_zero
+from claimcast.operators.applications import SUMMED, complete_histories, merge_histories, roll_up
 from claimcast.operators.combine import union_all
-from claimcast.operators.joins import having_key_in
 from claimcast.operators.letters import (
+    ISSUE_COLUMNS,
     clean_letters,
     count_citations,
     merge_rejection_summaries,
     summarize_rejections,
     with_rejections,
 )
-from claimcast.sources.batches import BatchLog, KeyedTable
-from claimcast.workspace import child, temporarily_materialized
+from claimcast.settings import STANDARD, Settings
+from claimcast.sources.batches import BatchLog, KeyedTable, SortedLog, key_filter
+from claimcast.workspace import Scratch, child
 
 
 class ApplicationStore:
     """The application table; ``last_batch`` is the latest batch that touched each row."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        document_codes: Sequence[str] = DOCUMENT_CODES,
-        count_statutes: bool = False,
-    ):
-        if not document_codes:
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = STANDARD):
+        if not settings.document_codes:
             raise ValueError("Name the document codes: the columns cannot change between batches.")
-        self._document_codes = document_codes
-        self._count_statutes = count_statutes
-        self._letters = BatchLog(spark, child(folder, "letters"))
-        self._issues = BatchLog(spark, child(folder, "rejection_summaries"))
-        self._cited = BatchLog(spark, child(folder, "citation_counts"))
+        self._settings = settings
+        merge_issues = partial(merge_rejection_summaries, count_statutes=settings.count_statutes)
+        self._letters = SortedLog(spark, child(folder, "letters"), "ifw_number")
+        self._issues = SortedLog(spark, child(folder, "rejection_summaries"), "ifw_number", merge_issues)
+        self._cited = SortedLog(spark, child(folder, "citation_counts"), "app_id", _merge_citation_counts)
+        self._histories = SortedLog(spark, child(folder, "histories"), "app_id", merge_histories)
         self.table = KeyedTable(spark, child(folder, "applications"), ["app_id"])
 
     def merge(
@@ -54,36 +52,40 @@ class ApplicationStore:
         """Merge one delivery. The first must bring all three tables, though they may be empty."""
         if not _is_due(batch_id, self._letters, self.table):
             return
-        self._letters.write(clean_letters(office_actions), batch_id)
-        touched = [self._letters.read_batch(batch_id)]
+        letters = clean_letters(office_actions, self._settings.date_formats, self._settings.strict_dates)
+        matchable = letters.dropna(subset=["ifw_number", "app_id"])
+        self._letters.write(matchable.groupBy("ifw_number", "app_id").agg(F.count("*").alias("copies")), batch_id)
         if rejections is not None:
-            self._issues.write(summarize_rejections(rejections, self._count_statutes), batch_id)
+            self._issues.write(summarize_rejections(rejections, self._settings.count_statutes), batch_id)
         if citations is not None:
             self._cited.write(count_citations(citations), batch_id)
-            touched.append(self._cited.read_batch(batch_id))
-        letters, issues, cited = self._letters.read(), self._issues.read(), self._cited.read()
-        if not self.table.batch_ids():
-            self._rebuild(batch_id, letters, issues, cited)
-            return
 
-        if rejections is not None:
-            touched.append(having_key_in(letters, self._issues.read_batch(batch_id), "ifw_number"))
-        affected = union_all(rows.select("app_id") for rows in touched).distinct()
-        with (
-            temporarily_materialized(affected) as keys,
-            temporarily_materialized(having_key_in(letters, keys, "app_id")) as histories,
-        ):
-            their_citations = cited.join(keys, "app_id", "left_semi")
-            self._rebuild(batch_id, histories, _issues_of(histories, issues), their_citations)
-
-    def _rebuild(self, batch_id: int, letters: DataFrame, issues: DataFrame, cited: DataFrame) -> None:
-        applications = build_applications(
-            letters,
-            merge_rejection_summaries(issues, self._count_statutes),
-            cited.groupBy("app_id").agg(F.sum("citation_count").alias("citation_count")),
-            self._document_codes,
+        with Scratch() as scratch:
+            self._histories.write(self._new_history(letters, batch_id, rejections is not None, scratch), batch_id)
+            changed = [self._histories] if citations is None else [self._histories, self._cited]
+            touched = key_filter(union_all(log.read_batch(batch_id).select("app_id") for log in changed))
+            histories, cited = (log.merged(touched(log.read())) for log in (self._histories, self._cited))
+            self.table.write(complete_histories(histories, cited).withColumn("last_batch", F.lit(batch_id)), batch_id)
+
+    def _new_history(self, letters: DataFrame, batch_id: int, has_issues: bool, scratch: Scratch) -> DataFrame:
+        """What the batch adds to each application: its letters, and its issues on earlier letters."""
+        their_issues = key_filter(self._letters.read_batch(batch_id).select("ifw_number"))(self._issues.read())
+        added = roll_up(with_rejections(letters, self._issues.merged(their_issues)), self._settings.document_codes)
+        if not has_issues or not self.table.batch_ids():
+            return added
+
+        raised = key_filter(self._issues.read_batch(batch_id).select("ifw_number"))
+        now = self._issues.merged(raised(self._issues.read())).alias("now")
+        before = self._issues.merged(raised(self._issues.read(before=batch_id))).alias("before")
+        summed = [name for name in ISSUE_COLUMNS if name in SUMMED]
+        growth = now.join(before, "ifw_number", "left").select(
+            "ifw_number",
+            *[F.col(f"now.{name}") for name in ISSUE_COLUMNS if name not in summed],
+            *[(F.col(f"now.{name}") - or_zero(f"before.{name}")).alias(name) for name in summed],
         )
-        self.table.write(applications.withColumn("last_batch", F.lit(batch_id)), batch_id)
+        late = raised(self._letters.read(before=batch_id)).join(scratch.store(growth), "ifw_number")
+        per_application = late.withColumns({name: F.col(name) * F.col("copies") for name in summed})
+        return merge_histories(union_all([added, per_application.drop("ifw_number", "copies")]))
 
 
 class LetterStore:
@@ -93,8 +95,8 @@ class LetterStore:
     _KEYS = ("arrived_in", "arrival_number")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._letters = BatchLog(spark, child(folder, "letters"))
-        self._issues = BatchLog(spark, child(folder, "rejection_summaries"))
+        self._letters = SortedLog(spark, child(folder, "letters"), "ifw_number")
+        self._issues = SortedLog(spark, child(folder, "rejection_summaries"), "ifw_number", merge_rejection_summaries)
         self._table = KeyedTable(spark, child(folder, "matched_letters"), self._KEYS)
 
     def merge(self, batch_id: int, letters: DataFrame, rejections: DataFrame) -> None:
@@ -104,20 +106,20 @@ class LetterStore:
         arrival = dict(zip(self._KEYS, (F.lit(batch_id), F.monotonically_increasing_id())))
         self._letters.write(letters.withColumns(arrival), batch_id)
         self._issues.write(summarize_rejections(rejections), batch_id)
-        new_letters, new_issues = self._letters.read_batch(batch_id), self._issues.read_batch(batch_id)
-        earlier = self._letters.read().where(F.col("arrived_in") < batch_id)
-        affected = new_letters.unionByName(having_key_in(earlier, new_issues, "ifw_number"))
-        with temporarily_materialized(affected) as touched:
-            summary = merge_rejection_summaries(_issues_of(touched, self._issues.read()))
+        touched = self._letters.read_batch(batch_id)
+        with Scratch() as scratch:
+            if self._table.batch_ids():
+                raised = key_filter(self._issues.read_batch(batch_id).select("ifw_number"))
+                touched = scratch.store(touched.unionByName(raised(self._letters.read(before=batch_id))))
+            summary = self._issues.merged(key_filter(touched.select("ifw_number"))(self._issues.read()))
             self._table.write(with_rejections(touched, summary), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(*self._KEYS)
 
 
-def _issues_of(letters: DataFrame, issues: DataFrame) -> DataFrame:
-    """The logged summaries of these letters. A number has one per batch, so none is hot."""
-    return issues.join(letters.select("ifw_number").distinct(), "ifw_number", "left_semi")
+def _merge_citation_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("app_id").agg(F.sum("citation_count").alias("citation_count"))
 
 
 def _is_due(batch_id: int, first_written: BatchLog, last_written: BatchLog) -> bool:

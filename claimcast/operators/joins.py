@@ -39,18 +39,12 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str, hot_keys: Sequence |
     """
     columns = [*rows.columns, *[name for name in summary.columns if name != key]]
     hot_keys = find_hot_keys(rows, key) if hot_keys is None else hot_keys
-    return _salted_join(rows, summary, key, "left", hot_keys).select(*map(quoted, columns))
+    return _salted_join(rows, summary, key, hot_keys).select(*map(quoted, columns))
 
 
-def having_key_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose ``key`` occurs in ``keys``, which lists each at most once."""
-    matched = _salted_join(rows, keys.select(key), key, "left_semi", find_hot_keys(rows, key))
-    return matched.select(*map(quoted, rows.columns))
-
-
-def _salted_join(rows: DataFrame, summary: DataFrame, key: str, how: str, hot_keys: Sequence) -> DataFrame:
+def _salted_join(rows: DataFrame, summary: DataFrame, key: str, hot_keys: Sequence) -> DataFrame:
     if not hot_keys:
-        return rows.join(summary, key, how)
+        return rows.join(summary, key, "left")
     n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isNull() | F.col(key).isin(list(hot_keys))
     # One other column tells most rows apart, and the partition number separates identical ones.
@@ -59,4 +53,4 @@ def _salted_join(rows: DataFrame, summary: DataFrame, key: str, how: str, hot_ke
     spread = F.pmod(F.hash(F.spark_partition_id(), *other), F.lit(n_salts))
     salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    return salted.join(summary.withColumn("_salt", F.explode(salts)), [key, "_salt"], how)
+    return salted.join(summary.withColumn("_salt", F.explode(salts)), [key, "_salt"], "left")

@@ -15,24 +15,33 @@ STATUTES = ("102", "103")
 ISSUE_COLUMNS = ("rejection_count", "alice_in", "bilski_in", "is_102", "is_103")
 
 
+class UnreadableDateError(ValueError):
+    """A strict job met a mail date that is not a real date or time."""
+
+
 def drop_scanning_notes(office_actions: DataFrame) -> DataFrame:
     """Drop whichever of the optional scanning columns are present."""
     return office_actions.drop(*SCANNING_NOTES)
 
 
-def parse_mail_dates(office_actions: DataFrame, date_format: str | None = None) -> DataFrame:
+def parse_mail_dates(office_actions: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Turn ``mail_dt`` from text into a timestamp; an unreadable date becomes null."""
-    return office_actions.withColumn("mail_dt", mail_time(F.col("mail_dt"), date_format))
+    return office_actions.withColumn("mail_dt", mail_time(F.col("mail_dt"), date_formats))
 
 
-def clean_letters(office_actions: DataFrame, date_format: str | None = None) -> DataFrame:
-    """Prepare delivered letters for every other operator. No row is removed."""
-    return parse_mail_dates(drop_scanning_notes(office_actions), date_format)
+def clean_letters(office_actions: DataFrame, date_formats: Sequence[str] = (), strict: bool = False) -> DataFrame:
+    """Prepare delivered letters for every other operator. No row is removed.
+
+    With ``strict``, the dates are scanned at once and an unreadable one raises ``UnreadableDateError``.
+    """
+    if strict and (count := unreadable_dates(office_actions, date_formats).count()):
+        raise UnreadableDateError(f"{count} letters have an unreadable mail date")
+    return parse_mail_dates(drop_scanning_notes(office_actions), date_formats)
 
 
-def unreadable_dates(office_actions: DataFrame, date_format: str | None = None) -> DataFrame:
+def unreadable_dates(office_actions: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """List the delivered letters whose mail date cannot be read, with its original text."""
-    unreadable = office_actions.where(is_unreadable(F.col("mail_dt"), date_format))
+    unreadable = office_actions.where(is_unreadable(F.col("mail_dt"), date_formats))
     return unreadable.select("app_id", "ifw_number", "mail_dt")
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.columns import or_zero
@@ -29,14 +29,19 @@ _SAMPLES_PER_RANGE = 200
 _POSITION_BITS = 33
 
 
-def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows from 0 in the given order, which must tell all rows apart."""
+def number_rows(frame: DataFrame, order: Sequence[str], name: str, *sums: Column) -> tuple[DataFrame, list[int]]:
+    """Number the rows from 0 in the given order, which must tell all rows apart.
+
+    The pass that counts the rows also gives the totals of ``sums``.
+    """
     ordered = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    sizes = dict(ordered.groupBy(partition).count().collect())
+    measured = ordered.groupBy(partition).agg(F.count("*"), *[or_zero(F.sum(value)) for value in sums]).collect()
+    sizes = dict(row[:2] for row in measured)
     earlier = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    return ordered.withColumn(name, F.get(F.lit(list(earlier)), partition) + position)
+    totals = [sum(row[2 + index] for row in measured) for index in range(len(sums))]
+    return ordered.withColumn(name, F.get(F.lit(list(earlier)), partition) + position), totals
 
 
 def in_score_ranges(frame: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks of the assumptions that the application roll-up makes about its sources."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,12 @@ from claimcast.operators.letters import STATUTES, with_rejections
 
 
 def check_integrity(
-    office_actions: DataFrame, rejections: DataFrame, citations: DataFrame
+    office_actions: DataFrame, rejections: DataFrame, citations: DataFrame, date_formats: Sequence[str] = ()
 ) -> DataFrame:
     """Count the delivered rows that the roll-up would drop, count twice or fail to read."""
     letter_checks = {
         "null_app_id": F.col("app_id").isNull(),
-        "unreadable_mail_dt": is_unreadable(F.col("mail_dt")),
+        "unreadable_mail_dt": is_unreadable(F.col("mail_dt"), date_formats),
         "bad_label": label().isNull(),
     }
     letters = _faults_by_key(office_actions, "ifw_number", letter_checks).withColumn(

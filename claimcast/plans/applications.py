@@ -33,6 +33,7 @@ def application_table_upsert(
     data_dir: str,
     output_dir: str | None = None,
     batch_starts: Sequence[date] = (date(2021, 1, 1), date(2022, 1, 1)),
+    settings: Settings = STANDARD,
 ) -> DataFrame:
     """Merge the sources into a stored application table, one period of deliveries at a time.
 
@@ -40,7 +41,7 @@ def application_table_upsert(
     and each start opens another batch. Batches that ``output_dir`` already holds are skipped, so
     the job can be run again after a stop. Hand later deliveries to ``ApplicationStore.merge``.
     """
-    store = ApplicationStore(spark, workspace.output_folder(spark, output_dir))
+    store = ApplicationStore(spark, workspace.output_folder(spark, output_dir), settings)
     tables = [read_source(spark, data_dir, source) for source in PROSECUTION_SOURCES]
     batch = F.lit(1)
     for number, day in enumerate(sorted(batch_starts), 2):
@@ -51,34 +52,34 @@ def application_table_upsert(
     return store.table.read()
 
 
-def application_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def application_rollup(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Give the counts, flags and mail dates that each application gathers from its letters."""
-    return inputs.applications(spark, data_dir).select(
+    return inputs.applications(spark, data_dir, settings).select(
         "app_id", "app_id_count", *ANY_LETTER, *SUMMED, *_MAIL_DATES, "citation_count"
     )
 
 
-def first_action_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_action_attributes(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Take each application's art unit, class and subclass from its earliest letter."""
-    return applications.outlines(inputs.letters(spark, data_dir)).select("app_id", *CATEGORIES)
+    return applications.outlines(inputs.letters(spark, data_dir, settings)).select("app_id", *CATEGORIES)
 
 
-def prosecution_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def prosecution_days(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Count the whole days from each application's first letter to its last."""
     days = whole_days(*map(F.col, _MAIL_DATES)).alias("prosecution_days")
-    return applications.outlines(inputs.letters(spark, data_dir)).select("app_id", *_MAIL_DATES, days)
+    return applications.outlines(inputs.letters(spark, data_dir, settings)).select("app_id", *_MAIL_DATES, days)
 
 
-def document_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_type_counts(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Count each application's letters under every document code in use, zeros included."""
-    return applications.count_document_types(inputs.letters(spark, data_dir))
+    return applications.count_document_types(inputs.letters(spark, data_dir, settings))
 
 
-def history_before_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_before_allowance(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Roll up only the letters mailed before the first allowance.
 
     The application table also counts the letters that came after, so comparing the two shows how
     much of each history a forecast could not have known.
     """
-    letters, issues = inputs.letters(spark, data_dir), inputs.issues_by_letter(spark, data_dir)
-    return applications.before_allowance(letters, issues)
+    issues = inputs.issues_by_letter(spark, data_dir, settings.count_statutes)
+    return applications.before_allowance(inputs.letters(spark, data_dir, settings), issues)

@@ -15,10 +15,11 @@ from claimcast.models.dataset import report_unlabelled
 from claimcast.operators import exploration
 from claimcast.operators.applications import outlines
 from claimcast.operators.combine import union_all
-from claimcast.operators.encoding import Encoder, scaling_statistics
+from claimcast.operators.encoding import Encoder, fit_scaling, scaling_statistics, standardised
 from claimcast.operators.features import Features, feature_rows, has_label, split_by_date
 from claimcast.operators.sampling import balance
 from claimcast.plans import inputs
+from claimcast.session import run_together
 from claimcast.settings import STANDARD, TRAIN_BEFORE, Settings
 from claimcast.sources import sinks
 from claimcast.workspace import materialize
@@ -49,22 +50,31 @@ def prepare_training_data(
     data = inputs.dataset(spark, data_dir, settings)
     report_unlabelled(data.rows, output_dir)
     plain = Encoder.fit(data.train, data.features)
-    written = {}
-    for layout, encoder in {"scaled": plain.with_scaling(data.train), "passthrough": plain}.items():
-        folder = workspace.child(output_dir, layout)
-        encoder.save(workspace.child(folder, "encoder"))
-        vectors = encoder.with_vectors(data.rows).select(
-            "split", "app_id", "label", "features", encoder.null_indexes().alias("null_features")
-        )
-        for side in ("train", "test"):
-            rows = vectors.where(F.col("split") == side).drop("split")
-            written[side] = sinks.write_table(rows, folder, side).withColumn("split", F.lit(side))
-    return balance(union_all(written.values())).withColumn("n_features", F.lit(plain.width))
-
-
-def one_hot_encode(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    with workspace.Scratch() as scratch:
+        indexed = scratch.store(plain.with_indexes(data.labelled))
+
+        def write_layout(layout: str) -> DataFrame:
+            encoder = plain.with_scaling(data.train) if layout == "scaled" else plain
+            folder = workspace.child(output_dir, layout)
+            encoder.save(workspace.child(folder, "encoder"))
+            vectors = encoder.assemble(indexed).withColumn("null_features", encoder.null_indexes())
+            written = []
+            for side in ("train", "test"):
+                rows = vectors.where(F.col("split") == side).select("app_id", "label", "features", "null_features")
+                written.append(sinks.write_table(rows, folder, side).withColumn("split", F.lit(side)))
+            return balance(union_all(written))
+
+        scaled, passthrough = run_together(spark, write_layout, ("scaled", "passthrough"))
+    if scaled.collect() != passthrough.collect():
+        raise RuntimeError(f"The two layouts in {output_dir} do not hold the same applications.")
+    return scaled.withColumn("n_features", F.lit(plain.width))
+
+
+def one_hot_encode(
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE, settings: Settings = STANDARD
+) -> DataFrame:
     """Give the indicator that each application sets per category; none for an unseen level."""
-    rows, features = split_by_date(outlines(inputs.letters(spark, data_dir)), train_before)
+    rows, features = split_by_date(outlines(inputs.letters(spark, data_dir, settings)), train_before)
     rows = materialize(rows)
     encoder = Encoder.fit(rows.where("is_training"), features)
     encoded = encoder.with_indexes(rows).drop("label", *features.names)
@@ -72,59 +82,63 @@ def one_hot_encode(spark: SparkSession, data_dir: str, train_before: date = TRAI
 
 
 def scaler_statistics(
-    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE, settings: Settings = STANDARD
 ) -> DataFrame:
     """Fit the mean and scale that standardise each numeric feature."""
-    rows, features = split_by_date(inputs.applications(spark, data_dir), train_before)
+    rows, features = split_by_date(inputs.applications(spark, data_dir, settings), train_before)
     return scaling_statistics(rows.where("is_training"), features)
 
 
-def standard_scale(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def standard_scale(
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE, settings: Settings = STANDARD
+) -> DataFrame:
     """Give each application's standardised numbers, one column per feature."""
-    rows, encoder = _fit_on_earlier(spark, data_dir, train_before, scaled=True)
-    numbers = [encoder.number(name).alias(name) for name in encoder.features.numbers]
+    rows, features = split_by_date(inputs.applications(spark, data_dir, settings), train_before)
+    rows = materialize(rows.drop(*features.categories))
+    scaling = fit_scaling(rows.where("is_training"), features)
+    numbers = [standardised(name, *scaling[name]).alias(name) for name in features.numbers]
     return rows.select("app_id", "is_training", *numbers)
 
 
 def features_scaled(
-    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE, settings: Settings = STANDARD
 ) -> DataFrame:
     """List the linear model's input entry by entry: set indicators, then standardised numbers."""
-    rows, encoder = _fit_on_earlier(spark, data_dir, train_before, scaled=True)
+    rows, encoder = _fit_on_earlier(spark, data_dir, train_before, scaled=True, settings=settings)
     return encoder.entries(rows, "app_id")
 
 
 def features_passthrough(
-    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE, settings: Settings = STANDARD
 ) -> DataFrame:
     """List the tree models' input entry by entry: set indicators, then the numbers that are not 0."""
-    rows, encoder = _fit_on_earlier(spark, data_dir, train_before, scaled=False)
+    rows, encoder = _fit_on_earlier(spark, data_dir, train_before, scaled=False, settings=settings)
     return encoder.entries(rows, "app_id")
 
 
 def unseen_category_report(
-    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE, settings: Settings = STANDARD
 ) -> DataFrame:
     """Count the levels learned per category, and the later applications that have none of them."""
-    applications = outlines(inputs.letters(spark, data_dir))
+    applications = outlines(inputs.letters(spark, data_dir, settings))
     return exploration.unseen_levels(*split_by_date(applications, train_before))
 
 
-def allowance_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def allowance_rate_by_category(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Report the share of applications with allowed claims in every art unit, class and subclass."""
-    return exploration.rate_by_level(*_labelled(outlines(inputs.letters(spark, data_dir))))
+    return exploration.rate_by_level(*_labelled(outlines(inputs.letters(spark, data_dir, settings))))
 
 
-def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def single_feature_auc(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Measure how well each number alone tells the outcome, to find strong or leaking features."""
-    return exploration.auc_by_feature(*_labelled(inputs.applications(spark, data_dir)))
+    return exploration.auc_by_feature(*_labelled(inputs.applications(spark, data_dir, settings)))
 
 
 def approx_feature_quantiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99)
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99), settings: Settings = STANDARD
 ) -> DataFrame:
     """Estimate quantiles of every number, for allowed and for other applications."""
-    rows, features = _labelled(inputs.applications(spark, data_dir))
+    rows, features = _labelled(inputs.applications(spark, data_dir, settings))
     return exploration.quantiles_by_label(rows, features, percents)
 
 
@@ -134,9 +148,9 @@ def _labelled(applications: DataFrame) -> tuple[DataFrame, Features]:
 
 
 def _fit_on_earlier(
-    spark: SparkSession, data_dir: str, train_before: date, scaled: bool
+    spark: SparkSession, data_dir: str, train_before: date, scaled: bool, settings: Settings
 ) -> tuple[DataFrame, Encoder]:
-    rows, features = split_by_date(inputs.applications(spark, data_dir), train_before)
+    rows, features = split_by_date(inputs.applications(spark, data_dir, settings), train_before)
     rows = materialize(rows)
     train = rows.where("is_training")
     encoder = Encoder.fit(train, features)

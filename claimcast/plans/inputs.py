@@ -14,15 +14,17 @@ from claimcast.settings import STANDARD, Settings
 from claimcast.sources.schemas import (
     CITATIONS,
     FIT_PREDICTIONS,
+    LETTERS_TO_SCORE,
     MODEL_FITS,
     OFFICE_ACTIONS,
+    PROSECUTION_SOURCES,
     REJECTIONS,
 )
 from claimcast.sources.tables import read_source
 
 
-def letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_letters(read_source(spark, data_dir, OFFICE_ACTIONS))
+def letters(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    return clean_letters(read_source(spark, data_dir, OFFICE_ACTIONS), settings.date_formats, settings.strict_dates)
 
 
 def issues_by_letter(spark: SparkSession, data_dir: str, count_statutes: bool = False) -> DataFrame:
@@ -34,10 +36,21 @@ def citations_by_application(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def applications(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    return applications_of(*(read_source(spark, data_dir, source) for source in PROSECUTION_SOURCES), settings)
+
+
+def applications_to_score(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    sources = LETTERS_TO_SCORE, REJECTIONS, CITATIONS
+    return applications_of(*(read_source(spark, data_dir, source) for source in sources), settings)
+
+
+def applications_of(
+    office_actions: DataFrame, rejections: DataFrame, citations: DataFrame, settings: Settings
+) -> DataFrame:
     return build_applications(
-        letters(spark, data_dir),
-        issues_by_letter(spark, data_dir, settings.count_statutes),
-        citations_by_application(spark, data_dir),
+        clean_letters(office_actions, settings.date_formats, settings.strict_dates),
+        summarize_rejections(rejections, settings.count_statutes),
+        count_citations(citations),
         settings.document_codes,
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimcast.operators.joins import find_hot_keys, look_up
 from claimcast.operators.letters import ISSUE_COLUMNS, preview, with_citations, with_rejections
 from claimcast.plans import inputs
+from claimcast.settings import STANDARD, Settings
 from claimcast.sources.schemas import CITATIONS, REJECTIONS
 from claimcast.sources.tables import read_source
 
@@ -25,37 +26,37 @@ def citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.citations_by_application(spark, data_dir)
 
 
-def attach_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_rejections(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Give every letter its rejection summary, with zeros if it raises no issue."""
-    return with_rejections(inputs.letters(spark, data_dir), rejection_summary(spark, data_dir))
+    return with_rejections(inputs.letters(spark, data_dir, settings), rejection_summary(spark, data_dir))
 
 
-def attach_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_citations(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Give every letter the citation count of its application."""
-    return with_citations(inputs.letters(spark, data_dir), citation_counts(spark, data_dir))
+    return with_citations(inputs.letters(spark, data_dir, settings), citation_counts(spark, data_dir))
 
 
-def fill_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_counts(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """List every letter's six matched counts, with zeros wherever nothing matched."""
-    letters, counts = inputs.letters(spark, data_dir), citation_counts(spark, data_dir)
+    letters, counts = inputs.letters(spark, data_dir, settings), citation_counts(spark, data_dir)
     matched = with_rejections(letters, rejection_summary(spark, data_dir))
     matched = with_citations(matched, counts, find_hot_keys(letters, "app_id"))
     return matched.select("app_id", "ifw_number", *ISSUE_COLUMNS, "citation_count")
 
 
-def actions_with_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+def actions_with_rejections(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """List the letters that raise an issue, with unfilled figures, to check the match by eye."""
     summary = rejection_summary_counts(spark, data_dir)
-    matched = look_up(inputs.letters(spark, data_dir), summary, "ifw_number")
+    matched = look_up(inputs.letters(spark, data_dir, settings), summary, "ifw_number")
     return matched.where(F.col("rejection_count") > 0).select(
         "ifw_number", "mail_dt", "rejection_count", "is_103", "alice_in"
     )
 
 
-def preview_rows(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def preview_rows(spark: SparkSession, data_dir: str, size: int = 10, settings: Settings = STANDARD) -> DataFrame:
     """Show the first letters in a repeatable order, with their rejection and citation counts."""
     return preview(
-        inputs.letters(spark, data_dir),
+        inputs.letters(spark, data_dir, settings),
         read_source(spark, data_dir, REJECTIONS),
         read_source(spark, data_dir, CITATIONS),
         size,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimcast.operators import profiling, quality
 from claimcast.plans import inputs
+from claimcast.settings import STANDARD, Settings
 from claimcast.sources.schemas import PROSECUTION_SOURCES
 from claimcast.sources.tables import read_source, read_stored
 
@@ -18,20 +19,20 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.per_table(profiling.estimate_distinct, _stored_sources(spark, data_dir))
 
 
-def source_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_integrity_report(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Count the source rows that the roll-up would drop, count twice or fail to read."""
     tables = [read_source(spark, data_dir, source) for source in PROSECUTION_SOURCES]
-    return quality.check_integrity(*tables)
+    return quality.check_integrity(*tables, settings.date_formats)
 
 
-def attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_changes(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Find applications whose art unit, class or subclass differs between their letters."""
-    return quality.changing_attributes(inputs.letters(spark, data_dir))
+    return quality.changing_attributes(inputs.letters(spark, data_dir, settings))
 
 
-def statute_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def statute_flag_agreement(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Check each letter's own 102 and 103 flags against the rejections listed for it."""
-    letters, issues = inputs.letters(spark, data_dir), inputs.issues_by_letter(spark, data_dir)
+    letters, issues = inputs.letters(spark, data_dir, settings), inputs.issues_by_letter(spark, data_dir)
     return quality.statute_agreement(letters, issues)
 
 

@@ -1,13 +1,16 @@
-"""Creating a session for the jobs and making the package importable on its executors."""
+"""Creating a session, running jobs side by side in it and making the package importable on its executors."""
 
 import io
 import threading
 import uuid
 import weakref
 import zipfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from claimcast import workspace
@@ -23,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JOBS_AT_ONCE = 10
+
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -32,6 +37,14 @@ def build_session(app_name: str = "claimcast") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def run_together(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """Call ``work`` on each item from several threads, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        # A wrapper holds one copy of the caller's job properties, which threads must not share.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in running]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that tasks can import it."""
     context = spark.sparkContext

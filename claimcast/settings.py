@@ -46,10 +46,15 @@ class Settings:
     ``document_codes`` of None counts every code found. ``count_statutes`` makes ``is_102`` and
     ``is_103`` count rejections rather than the letters that have one. ``subsample_size`` is the
     number of training rows on which model families are compared, with None for all.
+
+    ``date_formats`` are the Spark patterns of mail dates that are not in ISO order. An unreadable date
+    becomes null or, with ``strict_dates``, stops the job.
     """
 
     document_codes: tuple[str, ...] | None = DOCUMENT_CODES
     count_statutes: bool = False
+    date_formats: tuple[str, ...] = ()
+    strict_dates: bool = False
     test_share: float = 0.2
     subsample_size: int | None = 200_000
     n_folds: int = 5

@@ -1,9 +1,10 @@
 """The declared schemas of the input tables."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -133,4 +134,41 @@ FIT_PREDICTIONS = Source(
     optional=("example_id",),
 )
 
+STORED_MODELS = Source(
+    "stored_models",
+    {"model_id": LongType(), "model": StringType(), "link": StringType(), "intercept": DoubleType()},
+    optional=("model",),
+)
+
+STORED_FEATURES = Source(
+    "stored_features",
+    {
+        "feature_id": LongType(),
+        "model_id": LongType(),
+        "feature_index": IntegerType(),
+        "column_name": StringType(),
+        "level": StringType(),
+        **dict.fromkeys(("mean", "scale", "coefficient"), DoubleType()),
+    },
+    optional=("feature_index",),
+)
+
+STORED_NODES = Source(
+    "stored_nodes",
+    {
+        "node_id": LongType(),
+        "model_id": LongType(),
+        "tree": IntegerType(),
+        "position": LongType(),
+        "feature_id": LongType(),
+        "threshold": DoubleType(),
+        "null_left": BooleanType(),
+        "value": DoubleType(),
+    },
+    optional=("node_id",),
+)
+
+# Letters that are only to be scored need not say whether they allow claims.
+LETTERS_TO_SCORE = replace(OFFICE_ACTIONS, optional=(*OFFICE_ACTIONS.optional, "allowed_claims"))
+
 PROSECUTION_SOURCES = (OFFICE_ACTIONS, REJECTIONS, CITATIONS)

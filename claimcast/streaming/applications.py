@@ -28,9 +28,7 @@ class _ApplicationJob(StreamJob):
         return self._arrivals(OFFICE_ACTIONS)
 
     def _applications(self, settings: Settings) -> ApplicationStore:
-        return ApplicationStore(
-            self.spark, self.folder, settings.document_codes, settings.count_statutes
-        )
+        return ApplicationStore(self.spark, self.folder, settings)
 
     def _merge(self, store: ApplicationStore, batch: DataFrame, batch_id: int) -> None:
         at_rest = () if store.table.batch_ids() else (REJECTIONS, CITATIONS)
@@ -56,13 +54,14 @@ class ScoreTracker(_ApplicationJob):
     """Scores an application with the model in ``model_dir`` whenever it gets a new letter."""
 
     model_dir: str
+    settings: Settings = STANDARD
 
     def read(self) -> DataFrame:
         return self._scores.read()
 
     @cached_property
     def _scorer(self) -> Scorer:
-        return Scorer.load(self.spark, self.model_dir)
+        return Scorer.load(self.spark, self.model_dir, self.settings)
 
     @property
     def _scores(self) -> KeyedTable:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimcast.operators.incremental import LetterStore
 from claimcast.operators.letters import clean_letters, unreadable_dates
+from claimcast.settings import STANDARD, Settings
 from claimcast.sources.batches import BatchLog
 from claimcast.sources.schemas import OFFICE_ACTIONS, REJECTIONS
 from claimcast.streaming.job import StreamJob
@@ -16,9 +17,12 @@ from claimcast.workspace import child
 log = logging.getLogger(__name__)
 
 
+@dataclass
 class LetterLoader(StreamJob):
     """Appends arriving letters, cleaned, and lists those whose mail date cannot be read."""
 
+    settings: Settings = STANDARD
+
     def read(self) -> DataFrame:
         return self._log("letters").read()
 
@@ -30,9 +34,10 @@ class LetterLoader(StreamJob):
         return self._arrivals(OFFICE_ACTIONS)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
+        letters = clean_letters(batch, self.settings.date_formats, self.settings.strict_dates)
         unreadable = self._log("unreadable_dates")
-        unreadable.write(unreadable_dates(batch), batch_id)
-        self._log("letters").write(clean_letters(batch), batch_id)
+        unreadable.write(unreadable_dates(batch, self.settings.date_formats), batch_id)
+        self._log("letters").write(letters, batch_id)
         if count := unreadable.read_batch(batch_id).count():
             log.warning("%d letters of batch %d have an unreadable mail date", count, batch_id)
 

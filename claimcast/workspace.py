@@ -7,12 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
-from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_enclosing: ContextVar["Scratch | None"] = ContextVar("enclosing_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -57,7 +59,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache the table outlives lost executors, later passes read only the columns they
     need, and the planner knows its size when it decides whether to broadcast it.
     """
-    return _write_and_scan(frame, scratch_folder(frame.sparkSession))
+    scratch = _enclosing.get()
+    return scratch.store(frame) if scratch else _write_and_scan(frame, scratch_folder(frame.sparkSession))
 
 
 class Scratch(AbstractContextManager):
@@ -86,32 +89,14 @@ class Scratch(AbstractContextManager):
 
 
 @contextmanager
-def temporarily_materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """A ``Scratch`` of one table."""
+def short_lived_tables() -> Iterator[None]:
+    """Remove, when the block ends, the tables that this thread materialized in it; for work that repeats."""
     with Scratch() as scratch:
-        yield scratch.store(frame)
-
-
-class RollingCheckpoint:
-    """Checkpoints the successive states of a loop, and removes its own that are superseded."""
-
-    def __init__(self, spark: SparkSession):
-        shared_folder(spark)
-        self._spark = spark
-        self._states: list[RDD] = []
-
-    def add(self, state: RDD) -> None:
-        """Have the next job that computes ``state`` write it to the shared folder."""
-        state.checkpoint()
-        self._states.append(state)
-
-    def prune(self, keep: int) -> None:
-        """Remove all but the newest ``keep`` of the checkpoints that ``add`` made."""
-        while len(self._states) > keep:
-            state = self._states.pop(0)
-            if state.isCheckpointed():
-                file_system, path = _locate(self._spark, state.getCheckpointFile())
-                file_system.delete(path, True)
+        token = _enclosing.set(scratch)
+        try:
+            yield
+        finally:
+            _enclosing.reset(token)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

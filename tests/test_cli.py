@@ -30,7 +30,8 @@ def test_streaming_job_catches_up_and_stores_its_result(small_dir, tmp_path):
 
 def test_options_follow_the_types_of_the_defaults():
     parse = cli.build_parser().parse_args
-    assert parse(["load_office_actions", "in", "--strict"]).strict
+    assert parse(["load_office_actions", "in", "--settings", '{"strict_dates": true}']).settings.strict_dates
+    assert not parse(["convert_csv_sources", "in", "--no-multi-line"]).multi_line
     assert parse(["stratified_subsample", "in", "--sizes", "5", "7"]).sizes == [5, 7]
     assert parse(["one_hot_encode", "in", "--train-before", "2018-06-01"]).train_before == date(2018, 6, 1)
     search = parse(["allowance_study_run", "in", "--settings", '{"search": {"n_folds": 3}}']).settings.search

@@ -1,9 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 
 from claimcast.operators.incremental import ApplicationStore
 from claimcast.operators.joins import ROWS_PER_HOT_KEY
 from claimcast.plans import applications, applications_sql
-from claimcast.sources.batches import BatchLog, KeyedTable
+from claimcast.sources import batches
+from claimcast.sources.batches import BatchLog, KeyedTable, SortedLog, key_filter
 from claimcast.sources.schemas import PROSECUTION_SOURCES
 from claimcast.sources.tables import read_source
 from tests import made_up
@@ -15,14 +17,16 @@ def delivery(spark, folder, **rows):
     return [read_source(spark, data_dir, source) for source in PROSECUTION_SOURCES]
 
 
-def test_table_is_current_after_every_batch_and_replays_change_nothing(spark, configure, tmp_path):
+def test_table_is_current_after_every_batch_and_replays_change_nothing(spark, configure, tmp_path, monkeypatch):
     configure({ROWS_PER_HOT_KEY: 5})
+    monkeypatch.setattr(SortedLog, "fan_in", 2)
+    monkeypatch.setattr(batches, "MOST_LISTED_KEYS", 30)
     tables = {source.name: made_up.messy_tables()[source.name] for source in PROSECUTION_SOURCES}
-    store, batches = ApplicationStore(spark, tmp_path / "store"), []
+    store, delivered = ApplicationStore(spark, tmp_path / "store"), []
     for start, end in ((0, 150), (150, 160), (160, None)):
         new = {name: rows[start:end] for name, rows in tables.items()}
-        batches.append(delivery(spark, tmp_path / f"new{start}", **new))
-        for batch_id, batch in enumerate(batches):
+        delivered.append(delivery(spark, tmp_path / f"new{start}", **new))
+        for batch_id, batch in enumerate(delivered):
             store.merge(batch_id, *batch)
         so_far = write_tables(tmp_path / f"all{start}", **{n: rows[:end] for n, rows in tables.items()})
         expected = run_sql(applications_sql.APPLICATION_TABLE, so_far)
@@ -43,7 +47,7 @@ def test_a_batch_rewrites_only_the_applications_it_touches(spark, tmp_path):
     assert sorted(changed.collect()) == [(1, 2100, 0, 0), (2, 1600, 1, 0), (3, 1600, 0, 1)]
 
 
-@pytest.mark.parametrize("table", ["letters", "citation_counts", "applications"])
+@pytest.mark.parametrize("table", ["letters", "citation_counts", "histories", "applications"])
 def test_restart_completes_a_stopped_batch(spark, messy_dir, tmp_path, stop_once, table):
     stop_once(table, 2)
     with pytest.raises(InterruptedError):
@@ -75,6 +79,40 @@ def test_compaction_keeps_the_newest_row_of_every_key(spark, tmp_path):
         assert len(table.live_folders()) <= 3
 
 
+def test_a_small_late_batch_reads_only_part_of_the_store(spark, configure, large_dir, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    store = ApplicationStore(spark, tmp_path / "store")
+    store.merge(1, *(read_source(spark, large_dir, source) for source in PROSECUTION_SOURCES))
+    index = pq.read_table(next(tmp_path.glob("store/letters/batch-*"))).sort_by("ifw_number")
+    number, app_id, copies = index.slice(5000, 1).to_pylist()[0].values()
+    before = store.table.read().where(f"app_id = {app_id}").first()
+
+    # Wiping the rows of the files that lack the late batch's keys makes any read of them fail.
+    keys = {"letters": number, "rejection_summaries": number, "citation_counts": app_id, "histories": app_id}
+    files = [(file, key) for log, key in keys.items() for file in tmp_path.glob(f"store/{log}/*/part-*")]
+    unrelated = [file for file, key in files if not min(own := pq.read_table(file)[0].to_pylist()) <= key <= max(own)]
+    assert len(unrelated) >= 0.8 * len(files)
+    for file in unrelated:
+        content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(content[-footer:].rjust(len(content), b"\0"))
+        file.with_name(f".{file.name}.crc").unlink()
+
+    late = {"rejections": [issue(number, "112")], "citations": [{"app_id": app_id}]}
+    store.merge(2, *delivery(spark, tmp_path / "late", **late))
+    after = store.table.read_batch(2).first()
+    assert (after.rejection_count, after.citation_count) == (before.rejection_count + copies, before.citation_count + 1)
+
+
+def test_a_sorted_log_folds_its_batches_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SortedLog, "fan_in", 3)
+    log = SortedLog(spark, tmp_path, "id", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
+    for batch_id in range(0, 26, 2):
+        log.write(spark.range(3).selectExpr("id", "1L AS n"), batch_id)
+    assert len(log.live_folders()) == 3
+    assert sorted(key_filter(spark.range(1))(log.read()).collect()) == [(0, 1), (0, 3), (0, 9)]
+    assert log.merged(log.read(before=10)).first().n == 5
+
+
 def test_reading_before_the_first_batch_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no completed batch"):
         BatchLog(spark, tmp_path / "absent").read()

@@ -1,6 +1,7 @@
 """Loaders and CSV conversion. The corrupted dates and records are made up for the tests."""
 
 import random
+import re
 from datetime import datetime
 
 import pyarrow as pa
@@ -8,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from claimcast.plans import letters, loading
+from claimcast.operators.letters import UnreadableDateError
+from claimcast.plans import applications, applications_sql, letters, loading, runs
+from claimcast.settings import Settings
 from claimcast.sources.csv_files import MALFORMED, csv_writer, read_csv_source
 from claimcast.sources.schemas import (
     CITATIONS,
@@ -19,8 +22,12 @@ from claimcast.sources.schemas import (
     MissingColumnsError,
 )
 from claimcast.sources.tables import read_stored
+from tests import made_up
 from tests.made_up import READABLE_DATES, UNREADABLE_DATES
-from tests.support import as_table, assert_same_rows, letter, write_tables
+from tests.support import as_table, assert_same_rows, letter, run_sql, write_tables
+
+MONTH_FIRST = Settings(date_formats=("MM/dd/yyyy", "MM/dd/yyyy HH:mm:ss"))
+STRICT = Settings(strict_dates=True)
 
 
 @pytest.fixture
@@ -41,18 +48,40 @@ def test_only_exact_dates_are_read_and_the_rest_reported(spark, configure, dated
     assert sorted(reported["mail_dt"].to_pylist()) == sorted(UNREADABLE_DATES)
 
 
-def test_another_date_format_can_be_named(spark, tmp_path):
-    texts = ["03/11/2018", "02/30/2018", "2018-03-11", "03/11/2018 late"]
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_other_date_formats_can_be_named(spark, configure, tmp_path, zone):
+    configure({"spark.sql.session.timeZone": zone})
+    texts = ["03/11/2018", "03/11/2018 02:30:00", "02/30/2018", "2018-03-11", "03/11/2018 late", "3/4/2018", ""]
+    texts += [" 03/11/2018", "03/11/2018 ", "03/11/2018\n", "03/11/2018 24:00:00", "03/11/0000", "03/11/+20180"]
     data_dir = write_tables(tmp_path, office_actions=[letter(n, "L", text) for n, text in enumerate(texts)])
-    loaded = loading.load_office_actions(spark, data_dir, date_format="MM/dd/yyyy").orderBy("app_id")
-    assert [row.mail_dt for row in loaded.collect()] == [datetime(2018, 3, 11), None, None, None]
+    ingested = loading.ingest_delivery(spark, data_dir, settings=MONTH_FIRST).orderBy("app_id")
+    expected = [(datetime(2018, 3, 11), 0), (datetime(2018, 3, 11, 2, 30), 0), *[(None, 1)] * (len(texts) - 2)]
+    assert ingested.select("first_mail_date", "unreadable_dates").collect() == expected
+
+
+def test_a_month_first_delivery_gives_the_applications_of_its_iso_twin(spark, messy_dir, tmp_path):
+    tables = made_up.messy_tables()
+    month_first = [
+        row | {"mail_dt": row["mail_dt"] and re.sub("^([0-9]{4})-([0-9]{2})-([0-9]{2})", r"\2/\3/\1", row["mail_dt"])}
+        for row in tables["office_actions"]
+    ]
+    twin = write_tables(tmp_path, **tables | {"office_actions": month_first})
+    expected = run_sql(applications_sql.APPLICATION_TABLE, messy_dir)
+    for job in (applications.application_table, applications.application_table_upsert, loading.ingest_delivery):
+        assert_same_rows(job(spark, twin, settings=MONTH_FIRST).select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("job", [applications.application_table_upsert, runs.allowance_model_run])
+def test_strict_dates_stop_the_other_jobs_too(spark, dated_dir, job):
+    with pytest.raises(UnreadableDateError):
+        job(spark, dated_dir, settings=STRICT)
 
 
 def test_strict_load_stops_and_keeps_the_earlier_table(spark, dated_dir, tmp_path):
     clean_dir = write_tables(tmp_path / "clean", office_actions=[letter(1, "L1")])
-    loading.load_office_actions(spark, clean_dir, tmp_path / "out", strict=True)
-    with pytest.raises(loading.UnreadableDateError, match=f"{len(UNREADABLE_DATES)} letters"):
-        loading.load_office_actions(spark, dated_dir, tmp_path / "out", strict=True)
+    loading.load_office_actions(spark, clean_dir, tmp_path / "out", STRICT)
+    with pytest.raises(UnreadableDateError, match=f"{len(UNREADABLE_DATES)} letters"):
+        loading.load_office_actions(spark, dated_dir, tmp_path / "out", STRICT)
     assert pq.read_table(tmp_path / "out" / "loaded_office_actions").num_rows == 1
 
 
@@ -99,10 +128,15 @@ def test_csv_round_trip_keeps_every_value(spark, configure, messy_dir, tmp_path)
     for source in PROSECUTION_SOURCES:
         table = read_stored(spark, messy_dir, source).repartition(3)
         csv_writer(table).csv(str(tmp_path / f"{source.name}.csv"))
-    loading.convert_csv_sources(spark, tmp_path, tmp_path / "out")
+    audit = loading.convert_csv_sources(spark, tmp_path, tmp_path / "out").collect()
+    assert len(audit) == sum(len(source.types) for source in PROSECUTION_SOURCES)
     for source in PROSECUTION_SOURCES:
-        converted = read_stored(spark, tmp_path / "out", source)
-        assert_same_rows(converted, read_stored(spark, messy_dir, source))
+        original = read_stored(spark, messy_dir, source).toArrow()
+        assert_same_rows(read_stored(spark, tmp_path / "out", source), original)
+        for name, column in zip(original.column_names, original.columns):
+            values = column.drop_null().to_pylist()
+            chars = sum(map(len, values)) if column.type == pa.string() else None
+            assert (source.name, name, len(column), column.null_count, len(set(values)), chars) in audit
 
 
 def test_csv_round_trip_of_random_control_characters(spark, tmp_path):
@@ -134,10 +168,27 @@ def test_csv_columns_match_by_name_and_misfits_are_set_aside(spark, csv_dir):
 
 def test_csv_with_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes('\ufeffapp_id,cited_ref\r\n1,a\r\n2,"b,c"\r\n3,\r\n'.encode())
-    parsed = read_csv_source(spark, str(tmp_path / "export.csv"), CITATIONS, line_separator="\r\n")
+    parsed = read_csv_source(spark, str(tmp_path / "export.csv"), CITATIONS)
     assert parsed.collect() == [(1, "a", None), (2, "b,c", None), (3, None, None)]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_windows_export_keeps_its_last_column_and_may_be_split(spark, configure, csv_dir, multi_line):
+    configure({"spark.sql.files.maxPartitionBytes": 10_000})
+    lines = ["app_id,loaded_at", *(f"{app_id},2020-01-02T03:04:05Z" for app_id in range(2000)), ""]
+    (csv_dir / "citations.csv").write_bytes("\r\n".join(lines).encode())
+    loading.convert_csv_sources(spark, csv_dir, csv_dir / "out", multi_line)
+    stored = pq.read_table(csv_dir / "out" / "citations.parquet").sort_by("app_id").to_pydict()
+    assert stored == {"app_id": list(range(2000)), "loaded_at": [datetime(2020, 1, 2, 3, 4, 5)] * 2000}
+    assert (len(list(csv_dir.glob("out/citations.parquet/part-*"))) == 1) == multi_line
+
+
+def test_csv_with_a_carriage_return_in_a_column_name_is_refused(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(b"app_id,cited_by\r1,examiner\r")
+    with pytest.raises(ValueError, match="line break"):
+        read_csv_source(spark, str(tmp_path / "export.csv"), CITATIONS)
+
+
 def test_csv_without_a_required_column_stops_before_anything_is_written(spark, csv_dir):
     (csv_dir / "citations.csv").write_text("cited_by\nexaminer\n")
     with pytest.raises(MissingColumnsError, match="app_id"):

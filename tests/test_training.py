@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from claimcast.models.fitted import load_model
+from claimcast.models.fitted import Model
 from claimcast.models.learners import Boosting, Forest, Logistic, OneClassError
-from claimcast.plans import features, inputs, samples, training
+from claimcast.plans import features, inputs, samples, scoring, training
 from claimcast.settings import Settings
 from tests import made_up
 from tests.support import assert_same_rows, letter, pairwise_auc, write_tables
@@ -48,7 +48,7 @@ def test_stored_model_scores_alike_whichever_rows_come_along(spark, messy_dir, t
     model.save(tmp_path)
     together = model.score(data.rows).toArrow()
     assert together["score"].null_count == 0
-    assert_same_rows(load_model(spark, tmp_path).score(data.rows.repartition(40)), together)
+    assert_same_rows(Model.load(spark, tmp_path).score(data.rows.repartition(40)), together)
 
 
 @QUICK_LEARNERS
@@ -93,7 +93,7 @@ def test_stored_model_remembers_how_its_features_were_built(spark, messy_dir, sm
     assert unlabelled and all(row.split is None and 0 < row.score < 1 for row in unlabelled)
     direct = training.fit_gradient_boosting(spark, messy_dir, settings)
     assert_same_rows(scores.where("label IS NOT NULL"), direct)
-    elsewhere = training.score_with_stored_model(spark, small_dir, tmp_path / "model").toPandas()
+    elsewhere = scoring.score_with_stored_model(spark, small_dir, tmp_path / "model").toPandas()
     assert len(elsewhere) and elsewhere.score.between(0, 1).all()
 
 

@@ -1,22 +1,17 @@
-"""The tree learners, on made-up rows with a planted signal."""
+"""The tree learners, and the in-task boosting of small searches against Spark ML's."""
 
 from dataclasses import replace
-from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.sql import functions as F
 
-from claimcast.models.learners import Boosting, ClassCounts, Forest, Stages
-from claimcast.models.trees import growth, histograms
-from claimcast.models.trees.cells import BIN_BITS, CellMatrix
-from claimcast.models.trees.nodes import Trees
+from claimcast.models import task_boosting
+from claimcast.models.learners import Boosting, Forest
 from claimcast.operators.features import Features
 from claimcast.workspace import materialize
-from tests.brute_force import boosted_scores
 from tests.support import pairwise_auc
 
 FEATURES = Features(("unit", "code"), ("letters", "flag", "offset"))
@@ -60,108 +55,98 @@ def train(spark, rows):
     "learner",
     [
         Boosting(n_estimators=12, max_depth=1),
-        Boosting(n_estimators=12, max_depth=3, learning_rate=0.1),
-        Boosting(n_estimators=2, max_depth=5, gamma=0.75, balanced=True),
-        Boosting(n_estimators=8, max_depth=4, max_leaves=6, min_leaf_rows=40),
+        Boosting(n_estimators=6, max_depth=3, learning_rate=0.2),
+        Boosting(n_estimators=8, max_depth=3, gamma=60.0, positive_weight=2.5),
     ],
-    ids=["stumps", "shallow", "weighted", "leaf-limited"],
 )
-def test_boosting_equals_brute_force(rows, train, learner):
-    expected = boosted_scores(rows, FEATURES, learner, overlap=True)
-    np.testing.assert_allclose(scores(learner.fit(train, FEATURES), train), expected, atol=1e-5)
-
-
-def test_overlapping_trees_fit_about_as_well_as_one_at_a_time(rows, train):
-    learner = Boosting(n_estimators=40, max_depth=3, learning_rate=0.1)
-    one_at_a_time = pairwise_auc(rows.label, boosted_scores(rows, FEATURES, learner, overlap=False))
-    overlapping = pairwise_auc(rows.label, scores(learner.fit(train, FEATURES), train))
-    assert overlapping == pytest.approx(one_at_a_time, abs=0.005)
-
-
-@pytest.mark.parametrize(
-    "learner",
-    [Boosting(n_estimators=4, max_depth=3, subsample=0.7, min_leaf_rows=5), Forest(3, max_depth=4)],
-    ids=["boosting", "forest"],
-)
-def test_trees_do_not_depend_on_how_rows_are_cut_into_blocks(configure, train, learner):
-    whole = scores(learner.fit(train, FEATURES), train)
-    assert not np.allclose(scores(replace(learner, seed=1).fit(train, FEATURES), train), whole)
-    for rows_per_block in (500, 40):
-        configure({growth.ROWS_PER_BLOCK: rows_per_block})
-        assert scores(learner.fit(train.repartition(5), FEATURES), train).tolist() == whole.tolist()
-
-
-@pytest.mark.parametrize(
-    ("learner", "counterpart"),
-    [
-        (Forest(60, max_depth=8), lambda: RandomForestClassifier(numTrees=60, maxDepth=8, seed=1)),
-        (Boosting(20, max_depth=3), lambda: GBTClassifier(maxIter=20, maxDepth=3, seed=1)),
-    ],
-    ids=["forest", "boosting"],
-)
-def test_held_out_auc_matches_spark_ml(spark, train, learner, counterpart):
-    held_out = made_up_rows(4000, seed=2)
-    ours, theirs = (
-        pairwise_auc(held_out.label, scores(candidate.fit(train, FEATURES), on_spark(spark, held_out)))
-        for candidate in (learner, Stages((counterpart(),)))
-    )
-    assert ours > theirs - 0.01 > 0.7
-
-
-def test_forest_scores_are_class_shares(rows, train):
-    predicted = scores(Forest(30).fit(train, FEATURES), train)
-    assert 0 <= predicted.min() and predicted.max() <= 1
-    assert predicted.mean() == pytest.approx(rows.label.mean(), abs=0.01)
-
-
-def test_forest_warns_when_its_size_limit_binds(train, caplog):
-    model = Forest(2, max_depth=10, max_leaves=4).fit(train, FEATURES)
-    assert len(model.trees.leaves_from(0)) == 8
-    assert "2 trees of the forest stopped at max_leaves=4" in caplog.text
-
-
-def test_extreme_numbers_keep_their_order(spark):
-    values = np.repeat([np.nan, -1e300, -50, 0, 3, 1e6, 1e18, np.inf], 30)
-    labels = np.repeat(np.int32([0, 1] * 4), 30)
-    train = on_spark(spark, pd.DataFrame({"app_id": range(240), "label": labels, "x": values}))
-    model = Boosting(n_estimators=5, max_depth=7).fit(train, Features((), ("x",)))
-    assert (scores(model, train) > 0.5).tolist() == labels.tolist()
-
-
-def test_sorting_gives_the_same_sums_as_the_table(monkeypatch):
-    random, size = np.random.default_rng(0), 20_000
-    columns = [random.integers(5000, size=size) << BIN_BITS]
-    columns += [(feature << BIN_BITS) + random.integers(3, size=size) for feature in range(5000, 5006)]
-    cells = CellMatrix.from_arrow(pa.array(np.column_stack(columns).tolist()))
-    label, tickets = random.integers(2, size=size), random.integers(2**64, size=size, dtype=np.uint64)
-    block = histograms.Block(cells, cells.bundles(), label, np.zeros(size), tickets)
-    plan = Boosting(subsample=0.9, min_leaf_rows=2).plan(ClassCounts(1, 1), positive_weight=3)
-    trees = Trees.of_leaves([0, 1]).split([0], [1], [5000 << BIN_BITS], np.zeros((1, 2)))
-    margins = random.normal(size=size)
-    from_table = histograms.tally(block, margins, plan, trees, step=1)
-    monkeypatch.setattr(histograms, "_LARGEST_TABLE", 0)
-    np.testing.assert_equal(histograms.tally(block, margins, plan, trees, step=1), from_table)
-
-
-def test_training_survives_losing_every_cached_block(spark, configure, train, monkeypatch):
-    learner = Boosting(n_estimators=70, max_depth=2, subsample=0.8)
-    expected = scores(learner.fit(train, FEATURES), train)
-    configure({growth.ROWS_PER_BLOCK: 800})
-    run_pass, context = growth._run_pass, spark.sparkContext
-
-    def lose_blocks_first(training, fits, step, starts):
-        if step in (13, 67):
-            for cached in list(context._jsc.getPersistentRDDs().values()):
-                context._jsc.env().blockManager().master().removeRdd(cached.id(), True)
-        run_pass(training, fits, step, starts)
-
-    monkeypatch.setattr(growth, "_run_pass", lose_blocks_first)
-    assert scores(learner.fit(train, FEATURES), train).tolist() == expected.tolist()
-    assert not context._jsc.getPersistentRDDs()
-    assert not list(Path(urlparse(context.getCheckpointDir()).path).glob("rdd-*"))
-
-
-@pytest.mark.parametrize("changes", [{"max_depth": 0}, {"subsample": 0}, {"max_leaves": 10**6}])
+def test_a_fit_inside_a_task_equals_spark_mls(train, learner):
+    rows = train.withColumn("fold", (F.col("app_id") % 3).cast("int"))
+    model = learner.fit(rows.where("fold != 0"), FEATURES)
+    in_task = task_boosting.score_in_tasks([(learner, 0)], {0: model.encoding.with_vectors(rows)}).toPandas()
+    agrees = np.isclose(in_task.score, scores(model, rows), rtol=0, atol=1e-9)
+    # Splits that part the training rows alike may send a held-out row either way.
+    assert agrees[in_task.fold != 0].all() and agrees[in_task.fold == 0].mean() > 0.95
+
+
+def test_a_deep_tree_equals_one_that_tries_every_split():
+    # Unlike the labels that a first tree fits, continuous targets leave no ties between different splits.
+    random = np.random.default_rng(3)
+    x = random.integers(-3, 4, (800, 12)) * (random.random((800, 12)) < 0.4)
+    targets, weights, expected = random.normal(size=800) + x[:, 0], random.uniform(0.5, 2, 800), np.zeros(800)
+
+    def worth(members: np.ndarray) -> float:
+        return (members @ (weights * targets)) ** 2 / (members @ weights)
+
+    def grow(members: np.ndarray, depth: int) -> None:
+        sides = [members & (column <= value) for column in x.T for value in np.unique(column[members])[:-1]]
+        expected[members] = np.average(targets[members], weights=weights[members])
+        if sides and depth:
+            left = max(sides, key=lambda side: worth(side) + worth(members & ~side))
+            grow(left, depth - 1)
+            grow(members & ~left, depth - 1)
+
+    grow(np.ones(800, bool), 11)
+    indices, values = pa.array([np.flatnonzero(row) for row in x]), pa.array([row[row != 0] * 1.0 for row in x])
+    bins = task_boosting.Bins(indices, values, np.ones(800, bool))
+    assert len(set(expected)) > 200
+    assert task_boosting.grow_tree(bins, targets, weights, 11, 0) == pytest.approx(expected)
+
+
+def test_each_tree_has_one_draw_of_rows_and_fits_what_is_left(rows, monkeypatch):
+    grow_tree, calls = task_boosting.grow_tree, []
+
+    def recorded(bins, targets, weights, *limits):
+        calls.append((targets, weights, grow_tree(bins, targets, weights, *limits)))
+        return calls[-1][2].copy()
+
+    monkeypatch.setattr(task_boosting, "grow_tree", recorded)
+    label, training = rows.label.to_numpy(), np.arange(len(rows)) % 5 > 0
+    numbers = pa.array(rows[["letters", "offset"]].to_numpy().tolist())
+    bins = task_boosting.Bins(pa.array([[0, 1]] * len(rows)), numbers, training)
+    task_boosting.boost(bins, label, training, Boosting(6, 4, subsample=0.6, learning_rate=0.5))
+
+    margins = calls[0][2]
+    for targets, weights, tree in calls[1:]:
+        assert targets == pytest.approx(4 * (label - 1 / (1 + np.exp(-2 * margins))))
+        assert not weights[~training].any() and 0.55 < weights[training].mean() < 0.65
+        # Rows outside the draw shape no level of the tree.
+        assert (grow_tree(bins, np.where(weights > 0, targets, 1e6), weights, 4, 0) == tree).all()
+        margins = margins + 0.5 * tree
+    assert len({weights.tobytes() for _, weights, _ in calls}) == 6
+
+
+def test_bins_follow_the_data_however_small_its_values():
+    rates = np.random.default_rng(0).normal(size=3000) * 1e-4
+    label, everyone = (rates > 2e-5).astype(int), np.ones(len(rates), bool)
+    bins = task_boosting.Bins(pa.array([[0]] * len(rates)), pa.array(rates[:, None].tolist()), everyone)
+    assert len(bins.zero_of) == 256
+    assert pairwise_auc(label, task_boosting.boost(bins, label, everyone, Boosting(1, 1))) > 0.99
+
+
+def test_forest_grows_to_full_depth_on_a_root_of_the_features(spark, rows, train):
+    model = Forest(n_trees=30).fit(train, FEATURES)
+    forest = model.classifier.stages[-1]
+    assert forest.getFeatureSubsetStrategy() == "sqrt" and forest.getBootstrap() and forest.getMaxDepth() == 30
+    assert max(tree.depth for tree in forest.trees) > 25
+    unseen = made_up_rows(1500, seed=2)
+    assert pairwise_auc(rows.label, scores(model, train)) > 0.98
+    assert pairwise_auc(unseen.label, scores(model, on_spark(spark, unseen))) > 0.7
+
+
+@pytest.mark.parametrize("learner", [Forest(3, 4), Boosting(3, 3, subsample=0.5)], ids=["forest", "boosting"])
+def test_trees_do_not_depend_on_how_the_rows_are_partitioned(train, learner):
+    plain, shuffled = (learner.fit(rows, FEATURES) for rows in (train, train.repartition(5, "letters")))
+    assert (scores(plain, train) == scores(shuffled, train)).all()
+
+
+def test_a_wide_vocabulary(spark):
+    rows = spark.range(9000).selectExpr("id AS app_id", "string(if(id % 3 = 0, 0, id)) AS code", "int(id % 3 = 0) label")
+    model = Boosting(2, 2).fit(materialize(rows), Features(("code",), ()))
+    assert model.encoding.encoder.width == 6001
+    assert model.score(rows).where("prediction != label").isEmpty()
+
+
+@pytest.mark.parametrize("changes", [{"n_estimators": 0}, {"max_depth": 0}, {"subsample": 0.0}, {"subsample": 1.5}])
 def test_impossible_settings_are_refused(changes):
     with pytest.raises(ValueError):
-        Boosting(**changes)
+        replace(Boosting(), **changes)

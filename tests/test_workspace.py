@@ -14,8 +14,8 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 
 def test_temporary_table_is_removed_even_after_an_error(spark):
-    with pytest.raises(KeyError), workspace.temporarily_materialized(spark.range(3).coalesce(1)) as table:
-        (file,) = table.inputFiles()
+    with pytest.raises(KeyError), workspace.short_lived_tables():
+        (file,) = workspace.materialize(spark.range(3).coalesce(1)).inputFiles()
         assert workspace.matching_paths(spark, file)
         raise KeyError
     assert not workspace.matching_paths(spark, file)
@@ -31,7 +31,7 @@ def test_package_is_shipped_once(spark):
     ship_package(spark)
     ship_package(spark)
     (name,) = [file.rsplit("/")[-1] for file in spark.sparkContext.listFiles if "/claimcast-" in file]
-    assert "claimcast/models/trees/growth.py" in zipfile.ZipFile(SparkFiles.get(name)).namelist()
+    assert "claimcast/models/task_boosting.py" in zipfile.ZipFile(SparkFiles.get(name)).namelist()
 
 
 def test_small_files_round_trip(spark, tmp_path):
