@@ -37,7 +37,7 @@ class Preprocessing:
 
     def __repr__(self) -> str:
         """Show stages by their parameters, which unlike their random ids are the same in every run."""
-        stages = [(type(stage).__name__, stage.explainParams()) for stage in self.stages]
+        stages = [(type(stage).__name__, stage.explainParams().replace(stage.uid, "")) for stage in self.stages]
         return f"Preprocessing{(self.scaled, stages, self.adds, self.replaces)}"
 
 
