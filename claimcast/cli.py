@@ -14,9 +14,11 @@ from claimcast.plans import (
     fit_logs,
     letters,
     loading,
+    monitoring,
     profiles,
     runs,
     samples,
+    scoring,
     selection,
     training,
 )
@@ -37,6 +39,8 @@ _JOB_MODULES = (
     features,
     training,
     selection,
+    scoring,
+    monitoring,
     evaluation,
     fit_logs,
 )
@@ -114,5 +118,5 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         command.add_argument(flag, type=_PARSERS[type(default[0])], nargs="+", default=default)
-    elif type(default) in _PARSERS:
+    elif type(default) in _PARSERS and (default is not None or parameter.annotation == str | None):
         command.add_argument(flag, type=_PARSERS[type(default)], default=default)

@@ -37,6 +37,15 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def pairs_of(array: str) -> Column:
+    """Turn each input row into one row per pair ``a``, ``b`` of a short array's elements, ``a`` the earlier."""
+
+    def with_later(a: Column, index: Column) -> Column:
+        return F.transform(F.slice(array, index + 2, F.size(array)), lambda b: F.struct(a.alias("a"), b.alias("b")))
+
+    return F.inline(F.flatten(F.transform(array, with_later)))
+
+
 def quoted(name: str) -> Column:
     """Refer to a column whose name came from a file and may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

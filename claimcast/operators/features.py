@@ -60,11 +60,15 @@ def feature_rows(applications: DataFrame, features: Features, *keep: Column | st
     )
 
 
+def is_earlier(day: date) -> Column:
+    """Whether an application's first letter predates a day; null without a date."""
+    return F.col("first_mail_date") < F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def split_by_date(applications: DataFrame, train_before: date) -> tuple[DataFrame, Features]:
     """The labelled feature rows, with ``is_training`` set if the first letter predates a day."""
     features = Features.of(applications)
-    earlier = F.col("first_mail_date") < F.lit(train_before.isoformat()).cast("timestamp_ntz")
-    rows = feature_rows(applications, features, earlier.eqNullSafe(True).alias("is_training"))
+    rows = feature_rows(applications, features, is_earlier(train_before).eqNullSafe(True).alias("is_training"))
     return rows.where(has_label()), features
 
 

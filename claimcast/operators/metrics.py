@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.columns import as_rows, or_zero, ratio_or_zero
 from claimcast.operators.ordering import RANGE, in_score_ranges, running_totals
+from claimcast.workspace import materialize
 
 DECISION_THRESHOLD = 0.5
 
@@ -102,6 +103,34 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_ratios(measured)
 
 
+def auc_differences(paired: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Compare the ROC-AUCs of ``score_a`` and ``score_b``, two scores of the same examples, in each group.
+
+    ``std_error`` is that of their difference by the method of DeLong, DeLong and Clarke-Pearson (1988). It
+    rests on placements: the share of the other class that an example is rightly ranked against.
+    """
+    paired, positive = materialize(paired), F.col("label") == 1
+    sides = paired.select(*by, "label", F.posexplode(F.array("score_a", "score_b")).alias("side", "score"))
+    of_negative = F.try_divide(F.col("running_pos") - F.col("pos") / 2, "total_pos")
+    of_positive = 1 - F.try_divide(F.col("running_neg") - F.col("neg") / 2, "total_neg")
+    by_label = F.array(of_negative, of_positive).alias("placements")
+    # Both sides of these joins are stored tables, so adaptive execution splits a score that many share.
+    places = materialize(thresholds(sides, [*by, "side"]).select(*by, "side", "score", by_label))
+    for side, name in enumerate("ab"):
+        own = places.where(F.col("side") == side).drop("side").toDF(*by, f"score_{name}", name)
+        paired = paired.join(own, [*by, f"score_{name}"]).withColumn(name, F.col(name)[F.col("label")])
+    variances = [
+        F.try_divide(F.var_samp(F.when(members, F.col("a") - F.col("b"))), F.count_if(members))
+        for members in (positive, ~positive)
+    ]
+    return paired.groupBy(*by).agg(
+        F.count_if(positive).alias("n_positive"),
+        F.count_if(~positive).alias("n_negative"),
+        *[F.avg(F.when(positive, F.col(name))).alias(f"auc_{name}") for name in "ab"],
+        F.sqrt(sum(variances)).alias("std_error"),
+    )
+
+
 def roc_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ROC curve of each group that has both classes, with the area under it.
 
@@ -112,7 +141,7 @@ def roc_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     n_positive, n_negative = F.col("total_pos"), F.col("total_neg")
     is_highest = _n_flagged() == pos + neg
     repeats = pos.eqNullSafe(F.col("next_pos")) & neg.eqNullSafe(F.col("next_neg"))
-    steps = (
+    steps = materialize(
         thresholds(scored, by)
         .where((n_positive > 0) & (n_negative > 0))
         .select(

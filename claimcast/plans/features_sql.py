@@ -106,3 +106,32 @@ SELECT feature, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (labe
 FROM (SELECT unnest({NUMBERS}) AS feature) LEFT JOIN ranked USING (feature)
 GROUP BY feature
 """
+
+FEATURE_DRIFT = f"""
+{_PARTS}, dated AS (
+    SELECT app_id, year(first_mail_date)::INT AS year FROM ({APPLICATION_TABLE}) WHERE first_mail_date IS NOT NULL
+), ranked AS (
+    SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) AS nth,
+           count(*) OVER (PARTITION BY feature) AS n
+    FROM numbers WHERE is_training AND value IS NOT NULL
+), cuts AS (
+    SELECT feature, value AS cut FROM ranked JOIN range(1, 10) deciles(k) ON nth = (k * n + 9) // 10
+), binned AS (
+    SELECT app_id, is_training, feature, feature_index AS bin FROM categories LEFT JOIN levels USING (feature, level)
+    UNION ALL
+    SELECT app_id, is_training, feature, CASE WHEN value IS NOT NULL THEN count(*) FILTER (cut < value) END
+    FROM numbers LEFT JOIN cuts USING (feature) GROUP BY app_id, is_training, feature, value
+), counted AS (
+    SELECT later.year, feature, count(*) FILTER (is_training) AS trained, count(*) FILTER (NOT is_training) AS seen
+    FROM binned JOIN dated USING (app_id)
+    JOIN (SELECT DISTINCT year FROM frame JOIN dated USING (app_id) WHERE NOT is_training) later
+        ON is_training OR later.year = dated.year
+    GROUP BY later.year, feature, bin
+), shares AS (
+    SELECT *, greatest(trained / sum(trained) OVER whole, 0.0001) AS p,
+           greatest(seen / sum(seen) OVER whole, 0.0001) AS q
+    FROM counted WINDOW whole AS (PARTITION BY year, feature)
+)
+SELECT year, feature, sum(trained)::BIGINT AS n_train, sum(seen)::BIGINT AS n_rows, sum((q - p) * ln(q / p)) AS psi
+FROM shares GROUP BY year, feature HAVING n_train > 0
+"""

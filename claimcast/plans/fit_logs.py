@@ -1,13 +1,15 @@
 """Jobs that summarise the comparisons and searches of earlier runs from their logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimcast.functions.columns import or_zero
+from claimcast.functions.columns import or_zero, pairs_of
 from claimcast.operators import leaderboards
 from claimcast.operators.leaderboards import PARAMETERS, SEARCH_METRICS
-from claimcast.operators.metrics import evaluate
+from claimcast.operators.metrics import auc_differences, evaluate
 from claimcast.plans import inputs
 from claimcast.sources import sinks
+from claimcast.workspace import materialize
 
 _RUN = ("run_id",)
 
@@ -60,3 +62,23 @@ def rank_models(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
     ranked = leaderboards.leaderboard(timed, _RUN).orderBy("run_id", "position")
     return sinks.write_csv(ranked, output_dir, "leaderboard")
+
+
+def baseline_auc_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether one baseline model of a run really beats another, from the examples that both held out.
+
+    An example counts once per model, with its greatest label and score, and for a pair of models only if
+    they agree on its label. A difference of under two ``std_error`` may well be chance.
+    """
+    fits = inputs.fits(spark, data_dir, "baseline").select("fit_id", "run_id", "model")
+    scored = inputs.held_out_predictions(spark, data_dir).join(fits, "fit_id").groupBy("run_id", "example_id", "model")
+    once = scored.agg(F.struct("model", F.max("label").alias("label"), F.max("score").alias("score")).alias("seen"))
+    examples = materialize(once.groupBy("run_id", "example_id").agg(F.sort_array(F.collect_list("seen")).alias("seen")))
+
+    models = examples.select("run_id", F.explode("seen.model").alias("model")).groupBy("run_id")
+    keys = ["run_id", "model_a", "model_b"]
+    pairs = models.agg(F.sort_array(F.collect_set("model")).alias("all")).select("run_id", pairs_of("all")).toDF(*keys)
+    shared = examples.select("run_id", pairs_of("seen")).where(F.col("a.label") == F.col("b.label"))
+    paired = shared.select("run_id", "a.model", "b.model", "a.label", "a.score", "b.score")
+    measured = auc_differences(paired.toDF(*keys, "label", "score_a", "score_b"), keys)
+    return pairs.join(measured, keys, "left").fillna(0, ["n_positive", "n_negative"])

@@ -84,3 +84,36 @@ SELECT *, (row_number() OVER (PARTITION BY run_id ORDER BY cv_auc_mean DESC NULL
               AS position
 FROM models
 """
+
+# An example's placement from its midrank among all examples and within its own class.
+_PLACEMENT = """
+abs(1 - label - (
+    rank() OVER (PARTITION BY pair ORDER BY {0}) + count(*) OVER (PARTITION BY pair, {0}) / 2
+    - rank() OVER (PARTITION BY pair, label ORDER BY {0}) - count(*) OVER (PARTITION BY pair, label, {0}) / 2
+) / nullif(count(*) OVER (PARTITION BY pair) - count(*) OVER (PARTITION BY pair, label), 0))
+"""
+
+BASELINE_AUC_DIFFERENCES = f"""
+WITH examples AS (
+    SELECT run_id, model, example_id, max(label) AS label, max(score) AS score
+    FROM fit_predictions JOIN model_fits USING (fit_id)
+    WHERE stage = 'baseline' AND split = 'test' AND label IN (0, 1) AND score BETWEEN 0 AND 1 AND NOT isnan(score)
+    GROUP BY ALL
+), models AS (
+    SELECT DISTINCT run_id, model FROM examples
+), paired AS (
+    SELECT (a.run_id, a.model, b.model) AS pair, a.label, a.score AS score_a, b.score AS score_b
+    FROM examples a JOIN examples b USING (run_id, example_id, label)
+), placed AS (
+    SELECT pair, label, {_PLACEMENT.format("score_a")} AS place_a, {_PLACEMENT.format("score_b")} AS place_b
+    FROM paired
+)
+SELECT a.run_id, a.model AS model_a, b.model AS model_b,
+       count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
+       avg(place_a) FILTER (label = 1) AS auc_a, avg(place_b) FILTER (label = 1) AS auc_b,
+       sqrt(var_samp(place_a - place_b) FILTER (label = 1) / n_positive
+            + var_samp(place_a - place_b) FILTER (label = 0) / n_negative) AS std_error
+FROM models a JOIN models b ON a.run_id = b.run_id AND a.model < b.model
+LEFT JOIN placed ON pair = (a.run_id, a.model, b.model)
+GROUP BY a.run_id, a.model, b.model
+"""

@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from claimcast.operators import encoding
+from claimcast.operators.features import Features
 from claimcast.operators.joins import ROWS_PER_HOT_KEY
 from claimcast.operators.letters import count_citations, with_citations
 from claimcast.operators.ordering import RANGE, ROWS_PER_RANGE, in_score_ranges
@@ -68,6 +70,22 @@ def test_preview_filters_the_large_tables_without_shuffling_them(spark, configur
     assert len(re.findall(r"BroadcastHashJoin .*LeftSemi", plan)) == 2
 
 
+def test_only_small_level_lists_are_broadcast_and_the_others_are_salted(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_HOT_KEY: 100})
+    rows = spark.range(3000).selectExpr("id", "string(id % 5) AS few", "string(if(id % 3 = 0, 0, id)) AS many")
+    encoder = encoding.Encoder.fit(rows, Features(("few", "many"), ()))
+    expected = sorted(encoder.with_indexes(rows).collect())
+    monkeypatch.setattr(encoding, "MOST_BROADCAST_BYTES", 1000)
+    plan = final_plan(encoder.with_indexes(rows))
+    assert re.search(r"BroadcastHashJoin \[few", plan) and re.search(r"SortMergeJoin \[many#\d+, _salt", plan)
+    assert sorted(encoder.with_indexes(rows).collect()) == expected
+
+
+def test_roc_curve_computes_its_steps_once(spark, small_dir):
+    plan = evaluation.roc_curve(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") <= 2 and plan.count("Window [") <= 2
+
+
 def test_crowded_scores_still_fall_into_even_ranges(spark, configure):
     configure({ROWS_PER_RANGE: 2000})
     crowded = spark.range(40_000).select((0.5 + F.rand(3) ** 4 * 1e-6).alias("score")).distinct()
