@@ -20,6 +20,14 @@ def summarize(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return summary.withColumn(key, F.col(key)[key])
 
 
+def per_document(verdicts: DataFrame) -> DataFrame:
+    """Mark a narrow table with a row per document, for joining it back to the texts.
+
+    It grows with the corpus, so it is never broadcast; hashing it spares the texts a sort.
+    """
+    return verdicts.hint("shuffle_hash")
+
+
 def literal_table(spark: SparkSession, records: Iterable[Mapping[str, object]], fields: str) -> DataFrame:
     """A small table of settings that lives in the plan; ``fields`` is like ``name string, n int``."""
     parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{fields}>>")

@@ -17,7 +17,7 @@ document id and line number. The first occurrence of every line therefore stays.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.llm.frames import document_key, indexes, let, packed, summarize, unpacked
+from claimcast.llm.frames import document_key, indexes, let, packed, per_document, summarize, unpacked
 from claimcast.workspace import Scratch, materialize
 
 _BLANKS = " \t\r"
@@ -38,7 +38,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
         outlines = scratch.store(docs.select(document.alias("document"), _outline(F.col("text")).alias("lines")))
         matches = scratch.store(_extended(_repeated_fingerprints(outlines, runs), outlines, runs))
         deletions = materialize(_later_lines(matches))
-    joined = packed(docs, document=document).join(deletions, "document", "left")
+    joined = packed(docs, document=document).join(per_document(deletions), "document", "left")
     text, removed = F.col("row.text"), F.col("removed")
     return unpacked(
         joined,
