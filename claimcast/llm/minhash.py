@@ -7,6 +7,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ _LOWEST_BIT_OF_EACH = 0x1111111111111111
 _FALSE_REFUSAL = 1e-6
 
 _SHINGLES_PER_STEP = 256
+_SHINGLES_PER_PRODUCT = 4096
 _SKETCH = pa.struct(
     [
         ("n_shingles", pa.int64()),
@@ -87,8 +89,35 @@ class MinHash:
     def similar(self, shingles: Column, other: Column) -> Column:
         """Whether two whole sets are near copies."""
         shared = F.size(F.array_intersect(shingles, other)).cast("long")
-        sizes = F.size(shingles).cast("long") + F.size(other)
-        return (100 + self.min_percent) * shared >= self.min_percent * sizes
+        return self._enough(shared, F.size(shingles).cast("long") + F.size(other))
+
+    def agreeing_in_block(self, signatures: pa.Array, others: pa.Array) -> np.ndarray:
+        """A matrix that says which signatures agree well enough with which others."""
+        sides = signatures, others
+        left, right = (side.flatten().to_numpy().view(np.uint64).reshape(len(side), -1) for side in sides)
+        total = np.zeros((len(left), len(right)), np.int32)
+        for own, other in zip(left.T, right.T):
+            differs = own[:, None] ^ other
+            for shift in (1, 2):
+                differs |= differs >> shift
+            total += np.bitwise_count(differs & _LOWEST_BIT_OF_EACH)
+        return total <= self.most_disagreements
+
+    def similar_in_block(self, sets: pa.Array, others: pa.Array) -> np.ndarray:
+        """A matrix that says which whole sets are near copies of which others.
+
+        The overlaps are the product of the two sides' incidence matrices over the shingles they share.
+        """
+        common = np.intersect1d(sets.flatten(), others.flatten())
+        shared = np.zeros((len(sets), len(others)))
+        for start in range(0, len(common), _SHINGLES_PER_PRODUCT):
+            columns = pa.array(common[start : start + _SHINGLES_PER_PRODUCT])
+            shared += _incidence(sets, columns) @ _incidence(others, columns).T
+        sizes = [side.value_lengths().to_numpy().astype(np.int64) for side in (sets, others)]
+        return self._enough(shared, np.add.outer(*sizes))
+
+    def _enough(self, shared, summed_sizes):
+        return (100 + self.min_percent) * shared >= self.min_percent * summed_sizes
 
     @property
     def _n_hashes(self) -> int:
@@ -127,3 +156,11 @@ class MinHash:
         signature = kept_bits[::2] << _BITS | kept_bits[1::2]
         digest = xxhash.xxh3_128_digest(shingles.tobytes())
         return len(shingles), digest, signature.view(np.int64), buckets.view(np.int64)
+
+
+def _incidence(sets: pa.Array, shingles: pa.Array) -> np.ndarray:
+    columns = pc.index_in(sets.flatten(), shingles)
+    rows = np.repeat(np.arange(len(sets)), sets.value_lengths())[np.asarray(columns.is_valid())]
+    matrix = np.zeros((len(sets), len(shingles)), np.float32)
+    matrix[rows, columns.drop_null().to_numpy()] = 1
+    return matrix

@@ -6,21 +6,29 @@ each of which skips the pairs that earlier waves have connected:
 
 1. each document against the most alike of its buckets' leaders (their smallest ids);
 2. each document against its other leaders;
-3. the strays of each bucket, those outside its largest group, against all its members, in tiles.
+3. the strays of each bucket, those outside its largest group, against the bucket's other groups.
 
-The first two waves are linear and connect nearly everything. The third makes the groups the same as
-if every pair in every bucket had been tried. A pair's sets travel only if its signatures agree.
+The first two waves are linear and connect nearly everything. The third sees to it that no pair in any
+bucket goes untried; it compares whole blocks inside tasks, so its pairs never become rows. In every
+wave, sets travel only where signatures agree.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.llm.components import connected_components, with_component
-from claimcast.llm.frames import summarize
+from claimcast.llm.frames import per_document, summarize
 from claimcast.llm.minhash import MinHash
 from claimcast.session import ship_package
 from claimcast.workspace import Scratch, materialize
 
+# In a tile, a longer set counts as several rows.
+_VALUES_PER_ROW = 256
+
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 512) -> DataFrame:
     """Give each row of ``docs`` its ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -43,20 +51,25 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_ro
         copies = copies.select("doc_id", "other")
 
         members = scratch.store(_shared_buckets(originals))
-        suspects = docs.select("doc_id", "text").join(members, "doc_id", "left_semi")
+        suspects = docs.select("doc_id", "text").join(per_document(members), "doc_id", "left_semi")
         sets = scratch.store(suspects.select("doc_id", minhash.shingles(F.col("text")).alias("shingles")))
+        sets = sets.where(F.size("shingles") > 0)
         leads = scratch.store(_leader_pairs(members, originals, minhash))
 
-        def merged(components: DataFrame, pairs: DataFrame) -> DataFrame:
-            links = scratch.store(_confirmed(pairs, sets, minhash))
+        def merged(components: DataFrame, links: DataFrame) -> DataFrame:
+            links = scratch.store(links)
             return components if links.isEmpty() else connected_components(components.union(links), scratch)
 
         closest = F.min(F.struct("disagreements", "other"))["other"].alias("other")
         first_links = _confirmed(leads.groupBy("doc_id").agg(closest), sets, minhash)
         components = connected_components(copies.union(first_links), scratch)
-        components = merged(components, _still_apart(leads, components))
-        mixed = scratch.store(_mixed_buckets(members, components))
-        components = merged(components, _stray_pairs(mixed, originals, minhash, tile_rows))
+        components = merged(components, _confirmed(_still_apart(leads, components), sets, minhash))
+
+        mixed = scratch.store(_mixed_buckets(members, components, originals))
+        candidates = scratch.store(_matched_in_tiles(mixed, minhash.agreeing_in_block, tile_rows))
+        if not candidates.isEmpty():
+            contenders = scratch.store(_strays_and_groups(candidates, mixed, sets))
+            components = merged(components, _matched_in_tiles(contenders, minhash.similar_in_block, tile_rows))
 
         grouped = with_component(sketches.select("doc_id", "n_shingles"), components, "doc_id", "component_id")
         return materialize(grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
@@ -67,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Rows that repeat both id and text count as one. Other cases are as in ``near_duplicate_groups``.
     """
-    surplus = near_duplicate_groups(docs, minhash).where(~F.col("kept")).select("doc_id")
+    surplus = per_document(near_duplicate_groups(docs, minhash).where(~F.col("kept")).select("doc_id"))
     survivors = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
     return survivors.dropDuplicates(["doc_id", "text"])
 
@@ -91,7 +104,7 @@ def _leader_pairs(members: DataFrame, originals: DataFrame, minhash: MinHash) ->
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    compared = _side_by_side(pairs, sets.where(F.size("shingles") > 0))
+    compared = _side_by_side(pairs, sets)
     return compared.where(minhash.similar(F.col("own"), F.col("others"))).select("doc_id", "other")
 
 
@@ -106,32 +119,59 @@ def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.where(F.col("own") != F.col("others"))
 
 
-def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The buckets whose followers lie in several groups, with their ``size`` and ``main`` group."""
+def _mixed_buckets(members: DataFrame, components: DataFrame, originals: DataFrame) -> DataFrame:
+    """The followers of the buckets that span several groups, laid out for ``_matched_in_tiles``."""
     followers = members.where(F.col("doc_id") != F.col("leader")).drop("leader")
-    labelled = with_component(followers, components, "doc_id", "component")
+    signed = followers.join(originals.select("doc_id", F.col("signature").alias("values")), "doc_id")
+    labelled = with_component(signed, components, "doc_id", "component").withColumnRenamed("bucket", "key")
     buckets = summarize(
-        labelled.groupBy("bucket", "component").count(),
-        "bucket",
+        labelled.groupBy("key", "component").count(),
+        "key",
         F.count("*").alias("n_groups"),
-        F.sum("count").alias("size"),
         F.max(F.struct("count", "component"))["component"].alias("main"),
     )
-    return labelled.join(buckets.where(F.col("n_groups") > 1).drop("n_groups"), "bucket")
+    mixed = labelled.join(buckets.where(F.col("n_groups") > 1), "key")
+    sides = F.when(F.col("component") == F.col("main"), F.lit([False])).otherwise(F.lit([False, True]))
+    return mixed.select("key", "doc_id", "component", "values", F.explode(sides).alias("asks"))
 
 
-def _stray_pairs(mixed: DataFrame, originals: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
-    """The pairs across a bucket's groups whose signatures agree, each from its first shared bucket."""
-    n_tiles = F.ceil(F.col("size") / tile_rows)
-    member = F.struct("doc_id", "component", "signature", "buckets")
-    signed = mixed.join(originals.drop("digest"), "doc_id")
-    tiled = signed.select("bucket", F.pmod(F.xxhash64("doc_id"), n_tiles).alias("tile"), member.alias("b"))
-    strays = signed.where(F.col("component") != F.col("main")).select(
-        "bucket", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"), "main", member.alias("a")
-    )
-    pairs = strays.join(tiled, ["bucket", "tile"]).where(
-        ((F.col("b.component") == F.col("main")) | (F.col("b.component") < F.col("a.component")))
-        & (minhash.disagreements(F.col("a.signature"), F.col("b.signature")) <= minhash.most_disagreements)
-        & (F.array_position(F.array_intersect("a.buckets", "b.buckets"), F.col("bucket")) == 1)
+def _strays_and_groups(candidates: DataFrame, mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of the groups that strays may belong to, and of those strays, for ``_matched_in_tiles``."""
+    strays = candidates.select(F.col("other").alias("key"), "doc_id", F.lit(True).alias("asks"))
+    members = mixed.select(F.col("component").alias("key"), "doc_id", "component", F.lit(False).alias("asks"))
+    both = members.join(strays, "key", "left_semi").unionByName(strays, allowMissingColumns=True).distinct()
+    return both.join(sets.toDF("doc_id", "values"), "doc_id")
+
+
+def _matched_in_tiles(rows: DataFrame, match: Callable[[pa.Array, pa.Array], np.ndarray], tile_rows: int) -> DataFrame:
+    """Try each row that ``asks`` against those of its ``key`` that do not; gives ``(doc_id, other)``.
+
+    Both sides of a key are cut into blocks, and ``match`` compares the ``values`` of two blocks at once.
+    What comes out is not the matching pairs but, once per tile, each other ``component`` that a row matches.
+    """
+
+    @F.arrow_udf("array<struct<doc_id long, other long>>")
+    def matched(asking: pa.Array, asked: pa.Array) -> pa.Array:
+        found = []
+        for left, right in ((a.values, b.values) for a, b in zip(asking, asked)):
+            groups, group_of = np.unique(right.field("component"), return_inverse=True)
+            row, column = np.nonzero(match(left.field("values"), right.field("values")))
+            reached = np.zeros((len(left), len(groups)), bool)
+            reached[row, group_of[column]] = True
+            ids, own = left.field("doc_id").to_pylist(), left.field("component").to_pylist()
+            found.append([(ids[at], groups[to]) for at, to in np.argwhere(reached) if own[at] != groups[to]])
+        return pa.array(found, pa.list_(pa.struct([("doc_id", pa.int64()), ("other", pa.int64())])))
+
+    sides = {"asking": F.col("asks"), "asked": ~F.col("asks")}
+    load = F.greatest(F.size("values") / _VALUES_PER_ROW, F.lit(1)) / tile_rows
+    counts = [F.ceil(F.sum(F.when(side, load))).alias(name) for name, side in sides.items()]
+    tiled = rows.join(summarize(rows, "key", *counts), "key")
+    for name, side in sides.items():
+        own_block = F.array(F.pmod(F.xxhash64("doc_id"), F.col(name)))
+        blocks = F.when(side, own_block).otherwise(F.sequence(F.lit(0), F.col(name) - 1))
+        tiled = tiled.withColumn(f"{name}_block", F.explode(blocks))
+    entry = F.struct("doc_id", "component", "values")
+    tiles = tiled.groupBy("key", "asking_block", "asked_block").agg(
+        *[F.collect_list(F.when(side, entry)).alias(name) for name, side in sides.items()]
     )
-    return pairs.select("a.doc_id", F.col("b.doc_id").alias("other"))
+    return tiles.where((F.size("asking") > 0) & (F.size("asked") > 0)).select(F.inline(matched("asking", "asked")))
