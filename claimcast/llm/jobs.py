@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from claimcast import workspace
 from claimcast.llm import language_id, licenses, line_dedup, mixing, near_duplicates, secret_scan, urls
 from claimcast.llm.exact_search import exact_top_k
-from claimcast.llm.frames import digest
 from claimcast.llm.language_model import LanguageModel
 from claimcast.llm.license_templates import PLAIN_NAMES, TEMPLATES
 from claimcast.llm.multi_index import MultiIndex
@@ -54,13 +53,8 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None
 def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` (0 for a null text), ``round_trip`` and ``token_ids``."""
     codec = PieceCodec(docs.sparkSession, PieceVocabulary.load(model_path))
-    decoded = codec.encode(docs).withColumn("text", codec.decode(F.col("token_ids")))
-    return decoded.select(
-        "doc_id",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        (digest(F.col("text")) == F.col("text_digest")).alias("round_trip"),
-        "token_ids",
-    )
+    n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens")
+    return codec.encode(docs, verify=True).select("doc_id", n_tokens, "round_trip", "token_ids")
 
 
 def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:

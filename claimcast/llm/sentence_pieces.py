@@ -12,8 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from claimcast.llm.frames import document_key, indexes, let
+from claimcast.llm.frames import digest, document_key, indexes, let
 from claimcast.llm.piece_lattice import FENCE, decode_ids, encode_texts, slices
 from claimcast.llm.piece_scan import Chunks, boundary_states
 from claimcast.llm.piece_vocabulary import SPACE_MARK, PieceVocabulary
@@ -23,7 +24,7 @@ from claimcast.workspace import materialize
 # What a task works on at a time, whatever the size of the batches that it is handed.
 _TEXT_BYTES = 1 << 22
 _CHUNK_BYTES = 1 << 19
-_DECODED_IDS = 1 << 20
+_DECODED_IDS = 1 << 18
 
 _LONGEST_CHARACTER = 4
 _IDS = pa.list_(pa.int32())
@@ -42,9 +43,10 @@ class PieceCodec:
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
         self._prefix, self._chunk_bytes = vocabulary.prefix, chunk_bytes
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Give each row of ``docs`` its ``doc_id``, ``token_ids`` and a ``text_digest``.
+    def encode(self, docs: DataFrame, verify: bool = False) -> DataFrame:
+        """Give each row of ``docs`` its ``doc_id`` and ``token_ids``.
 
+        With ``verify`` the ids are decoded again, and ``round_trip`` says whether that gave the text.
         A null text has null ids and an empty one has none. No begin or end marks are added. Null ids
         and repeated rows are encoded like any others, and other columns are ignored.
         """
@@ -54,8 +56,12 @@ class PieceCodec:
         whole, giant = (
             docs.where(side).select(document_key("text").alias("document"), text) for side in (~is_giant, is_giant)
         )
-        encoded = self._encode_whole(whole).union(self._encode_in_chunks(giant))
-        return encoded.select("document.doc_id", "token_ids", F.col("document.digest").alias("text_digest"))
+        whole, giant = self._encode_whole(whole, verify), self._encode_in_chunks(giant)
+        if not verify:
+            return whole.union(giant).select("document.doc_id", "token_ids")
+        decoded = whole.union(giant.withColumn("bytes", self._bytes_of(F.col("token_ids"))))
+        round_trip = digest(self._as_text(F.col("bytes"))) == F.col("document.digest")
+        return decoded.select("document.doc_id", "token_ids", round_trip.alias("round_trip"))
 
     def decode(self, token_ids: Column) -> Column:
         """The text of an array of ids; it equals the encoded one unless that held the space mark.
@@ -63,22 +69,33 @@ class PieceCodec:
         Null stays null. Control ids give nothing, null and foreign ids the unknown mark, and bytes
         that are not UTF-8 the replacement character.
         """
+        return self._as_text(self._bytes_of(token_ids))
+
+    def _bytes_of(self, token_ids: Column) -> Column:
         vocabulary = self._vocabulary
 
         @F.arrow_udf("binary")
         def decoded(lists: pa.Array) -> pa.Array:
-            parts = slices(lists.value_lengths().fill_null(0).to_numpy(), _DECODED_IDS)
-            return pa.concat_arrays([decode_ids(vocabulary.value, lists[part]).cast("binary") for part in parts])
+            return _decode_in_parts(vocabulary.value, lists)
+
+        return decoded(token_ids)
 
-        text = F.make_valid_utf8(decoded(token_ids).cast("string"))
+    def _as_text(self, decoded: Column) -> Column:
+        text = F.make_valid_utf8(decoded.cast("string"))
         return F.when(text.startswith(self._prefix), F.substr(text, F.lit(len(self._prefix) + 1))).otherwise(text)
 
-    def _encode_whole(self, texts: DataFrame) -> DataFrame:
+    def _encode_whole(self, texts: DataFrame, and_decode: bool) -> DataFrame:
+        """Decoding here, rather than in a step of its own, spares each task a second Python worker."""
         vocabulary = self._vocabulary
+
+        def encoded(rows: pa.RecordBatch) -> list[pa.Array]:
+            ids = encode_texts(vocabulary.value, rows["text"])
+            return [ids, _decode_in_parts(vocabulary.value, ids)] if and_decode else [ids]
+
         return _replacing_last_column(
             texts,
-            "token_ids array<int>",
-            lambda rows: encode_texts(vocabulary.value, rows["text"]),
+            "token_ids array<int>, bytes binary" if and_decode else "token_ids array<int>",
+            encoded,
             lambda rows: slices(pc.binary_length(rows["text"]).fill_null(0).to_numpy(), _TEXT_BYTES),
         )
 
@@ -97,9 +114,9 @@ class PieceCodec:
         def settled(documents: pa.Array) -> pa.Array:
             return pa.array([boundary_states(transfers.as_py()) for transfers in documents], _STATES)
 
-        def traced(rows: pa.RecordBatch) -> pa.Array:
+        def traced(rows: pa.RecordBatch) -> list[pa.Array]:
             states = rows["entry"].to_numpy(), rows["exit"].to_numpy()
-            return pa.array(Chunks(vocabulary.value, rows["chunk"]).trace_back(*states), _IDS)
+            return [pa.array(Chunks(vocabulary.value, rows["chunk"]).trace_back(*states), _IDS)]
 
         # Counting the copies of repeated rows is also the shuffle that deals the chunks out.
         cut = texts.select("document", F.posexplode(self._chunks(F.col("text"))).alias("index", "chunk"))
@@ -121,7 +138,7 @@ class PieceCodec:
         )
         joined = pieces.groupBy("document", "copies").agg(F.flatten(_in_order("ids")).alias("ids"))
         without_fence = F.slice("ids", 1, F.size("ids") - 1)
-        return joined.select("document", F.explode(F.array_repeat(without_fence, F.col("copies"))))
+        return joined.select("document", F.explode(F.array_repeat(without_fence, F.col("copies"))).alias("token_ids"))
 
     def _chunks(self, text: Column) -> Column:
         """Cut a text, with a fence at either end, into even chunks that see a margin of their neighbours."""
@@ -146,19 +163,23 @@ def _in_order(name: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("index", name)))[name]
 
 
+def _decode_in_parts(vocabulary: PieceVocabulary, lists: pa.Array) -> pa.Array:
+    parts = slices(lists.value_lengths().fill_null(0).to_numpy(), _DECODED_IDS)
+    return pa.concat_arrays([decode_ids(vocabulary, lists[part]).cast("binary") for part in parts])
+
+
 def _replacing_last_column(
     rows: DataFrame,
-    field: str,
-    compute: Callable[[pa.RecordBatch], pa.Array],
+    fields: str,
+    compute: Callable[[pa.RecordBatch], list[pa.Array]],
     parts: Callable[[pa.RecordBatch], list[slice]],
 ) -> DataFrame:
-    """Swap the last column for ``field``, computed and handed back one part of a batch at a time."""
-    name, kind = field.split()
-    kept = rows.columns[:-1]
+    """Swap the last column for ``fields``, computed and handed back one part of a batch at a time."""
+    schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(fields)])
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch):
-                yield batch[part].select(kept).append_column(name, compute(batch[part]))
+                yield pa.record_batch([*batch[part].columns[:-1], *compute(batch[part])], names=schema.names)
 
-    return rows.mapInArrow(replace, rows.select(*kept, F.lit(None).cast(kind).alias(name)).schema)
+    return rows.mapInArrow(replace, schema)
