@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.columns import or_zero
-from claimcast.llm.frames import document_key, let, literal_table, packed, unpacked
+from claimcast.llm.frames import document_key, let, literal_table, packed, per_document, unpacked
 from claimcast.workspace import materialize
 
 # Bounds the period, and with it the number of streams and the tables that are broadcast.
@@ -75,7 +75,7 @@ def mix_documents(
     parts = _schedule(docs, targets, block_chars, epochs, seed)
     openings = parts.where(F.col("selected") & (F.col("start") == 0))
     slots = materialize(openings.groupBy("document", "epoch").agg(F.min("slot").alias("slot")))
-    chosen = packed(docs, document=document_key("source", "text")).join(slots, "document")
+    chosen = packed(docs, document=document_key("source", "text")).join(per_document(slots), "document")
     return unpacked(chosen.orderBy("slot", _draw(seed), "document"))
 
 
@@ -85,7 +85,7 @@ def _schedule(docs: DataFrame, targets: Targets | None, block_chars: int, epochs
     spark = docs.sparkSession
     size = (or_zero(F.length("text")).cast("long") + 1).alias("size")
     sizes = materialize(docs.select(document_key("source", "text").alias("document"), "source", size))
-    streamed, weights = _in_streams(sizes, targets or _levelled_targets(sizes))
+    streamed, weights = _in_streams(sizes, targets or _levelled_targets(sizes, block_chars))
     totals = dict(streamed.groupBy("stream").agg(F.sum("size")).collect())
     weights = [weight if stream in totals else 0 for stream, weight in enumerate(weights)]
     period = sum(weights)
@@ -120,17 +120,18 @@ def _schedule(docs: DataFrame, targets: Targets | None, block_chars: int, epochs
     )
 
 
-def _levelled_targets(sizes: DataFrame, period: int = 4096) -> Targets:
-    """Weights in proportion to the sources' sizes, each cut back to the average size.
+def _levelled_targets(sizes: DataFrame, block_chars: int, period: int = 4096) -> Targets:
+    """Weights in proportion to the blocks that the sources fill, each cut back to the average size.
 
-    Weights are rounded down, so no small source runs out early, and sources too small for one slot
-    of the period are pooled. At most ``period`` rows are therefore collected.
+    Weights are rounded down to fit the period, so no small source runs out early. Sources too small for
+    two of its slots are pooled, which also bounds the rows that are collected.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("size"))
     allowance = F.least("size", F.lit(math.ceil(sources.agg(F.avg("size")).first()[0] or 1)))
     total = sources.agg(F.sum(allowance)).first()[0] or 1
-    named = F.when(allowance / total * period >= 1, F.col("source")).alias("name")
-    weights = {name: chars * period // total for name, chars in sources.groupBy(named).agg(F.sum(allowance)).collect()}
+    streams = sources.groupBy(F.when(allowance / total * period >= 2, F.col("source"))).agg(F.sum(allowance))
+    blocks = {name: math.ceil(chars / block_chars) for name, chars in streams.collect()}
+    weights = {name: count * period // max(period, sum(blocks.values())) for name, count in blocks.items()}
     others = weights.pop(None, 0)
     return Targets(weights, others)
 
