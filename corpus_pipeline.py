@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.llm import jobs, language_id
-from claimcast.llm.frames import document_key
+from claimcast.llm.frames import document_key, per_document
 from claimcast.llm.language_model import LanguageModel
 from claimcast.llm.line_dedup import remove_repeated_runs
 from claimcast.llm.mixing import mix_documents
@@ -30,7 +30,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     evidence = keyed.select("document", *language_id.document_evidence(F.col("text"), F.col("source")))
     accepted = language_id.identify_languages(evidence, model).where("accepted")
     languages = accepted.groupBy("document").agg(F.min("language").alias("lang"))
-    return keyed.drop("lang").join(languages, "document").select(COLUMNS)
+    return keyed.drop("lang").join(per_document(languages), "document").select(COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
