@@ -26,6 +26,12 @@ TREE_BINS = 256
 # Iterative fits run hundreds of jobs, where tasks smaller than this cost more than they save.
 _ROWS_PER_TASK = 25_000
 
+# Trees hold and visit every feature of every row, zeros included, so their tasks are sized in such cells:
+# never above the first figure, and down to the second while that makes only a few tasks.
+_MOST_CELLS_PER_TASK = 32_000_000
+_FEWEST_CELLS_PER_TASK = 6_000_000
+_FEW_TASKS = 8
+
 
 class OneClassError(ValueError):
     """The training rows lack one of the two labels."""
@@ -61,7 +67,7 @@ class Learner(ABC):
         spark = train.sparkSession
         workspace.shared_folder(spark)
         # Random draws follow the order of the rows, so that order must not depend on how they were read.
-        dealt = train.select("app_id", "label", "features").repartition(self._n_tasks(sum(counts)), "app_id")
+        dealt = train.select("app_id", "label", "features").repartition(self._n_tasks(train, sum(counts)), "app_id")
         rows = dealt.sortWithinPartitions("app_id").checkpoint()
         weight = F.when(F.col("label") == 1, self.weight_of_positives(counts)).otherwise(1.0)
         *before, classifier = Pipeline(stages=self._stages(counts)).fit(rows.withColumn("weight", weight)).stages
@@ -70,8 +76,10 @@ class Learner(ABC):
     def weight_of_positives(self, counts: ClassCounts) -> float:
         return 1.0
 
-    def _n_tasks(self, n_rows: int) -> int:
-        return math.ceil(n_rows / _ROWS_PER_TASK)
+    def _n_tasks(self, train: DataFrame, n_rows: int) -> int:
+        width = train.schema["features"].metadata.get("ml_attr", {}).get("num_attrs") or len(train.first().features)
+        to_share_work = min(n_rows * width / _FEWEST_CELLS_PER_TASK, _FEW_TASKS)
+        return math.ceil(max(n_rows / _ROWS_PER_TASK, n_rows * width / _MOST_CELLS_PER_TASK, to_share_work))
 
     @abstractmethod
     def _stages(self, counts: ClassCounts) -> list:
@@ -101,6 +109,10 @@ class Logistic(Learner):
     max_iterations: int = 2000
     tolerance: float = 1e-7
 
+    def _n_tasks(self, train: DataFrame, n_rows: int) -> int:
+        """Rows stay sparse here, so their width does not matter."""
+        return math.ceil(n_rows / _ROWS_PER_TASK)
+
     def _stages(self, counts: ClassCounts) -> list:
         # Spark penalises the mean loss rather than the sum, hence the division.
         strength, steps = self.penalty / sum(counts), self.max_iterations
@@ -155,10 +167,6 @@ class Forest(Learner):
     max_depth: int = 30
     seed: int = 42
 
-    def _n_tasks(self, n_rows: int) -> int:
-        """A task works on all trees at once, so it is worth starting for far fewer rows."""
-        return max(super()._n_tasks(n_rows), min(math.ceil(n_rows * self.n_trees / _ROWS_PER_TASK / 20), 8))
-
     def _stages(self, counts: ClassCounts) -> list:
         forest = RandomForestClassifier(
             numTrees=self.n_trees,
