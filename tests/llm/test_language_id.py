@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimcast.llm import jobs
 from claimcast.llm.language_id import document_evidence, identify_languages, page_evidence
 from claimcast.llm.language_model import LanguageModel
-from tests.llm.support import frame, rows_of, words
+from tests.llm.support import frame, words
 
 # Two made-up languages with alphabets of their own, and one word that both use alike.
 ALPHABETS = {"de": "abcde", "fr": "fghij"}
@@ -74,7 +74,8 @@ def test_a_declaration_that_every_page_makes_says_little(spark, model):
 
 
 def test_odd_rows(spark, model):
-    pages = [(0, None, None), (1, "", ""), (2, "x", "<p>12 !!</p>"), (3, "http://a.ru", "<html lang=ru>совсем другой язык")]
+    pages = [(0, None, None), (1, "", ""), (2, "x", "<p>12 !!</p>")]
+    pages.append((3, "http://a.ru", "<html lang=ru>совсем другой язык"))
     long_page = (4, "http://" + "a." * 5000, prose("fr", 0) * 5000 + "<script" * 1000)
     found = identify_pages(spark, model, [*pages, long_page, long_page, (None, "://", prose("de", 0))])
     assert {key: (row.language, row.accepted) for key, row in found.items()} == (

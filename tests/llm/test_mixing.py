@@ -37,7 +37,8 @@ def test_levelled_schedule_of_realistic_documents(spark, medium_dir, stays_in_jv
     assert_within_one_block(parts)
     for part in parts:
         placed[part.doc_id] += part.length
-    assert placed == {row.doc_id: len(row.text) + 1 for row in jobs.read_table(spark, medium_dir, "documents").collect()}
+    docs = jobs.read_table(spark, medium_dir, "documents").collect()
+    assert placed == {doc.doc_id: len(doc.text) + 1 for doc in docs}
     assert 0.85 < sum(part.length for part in parts if part.selected) / placed.total() < 1
     stays_in_jvm(result)
 

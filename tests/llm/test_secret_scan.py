@@ -39,7 +39,8 @@ def secret_filter(labelled):
 
 
 def test_held_out_findings_are_told_apart_by_value_neighbours_and_path(spark, secret_filter):
-    found = rows_of(scan_secrets(frame(spark, "documents", made_up_files(1, 300)), secret_filter), "doc_id", "is_secret")
+    held_out = frame(spark, "documents", made_up_files(1, 300))
+    found = rows_of(scan_secrets(held_out, secret_filter), "doc_id", "is_secret")
     assert len(found) == 300
     assert sum(is_secret == (doc_id % 2 == 1) for doc_id, is_secret in found) >= 294
 
