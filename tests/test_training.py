@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimcast.models.fitted import Model
 from claimcast.models.learners import Boosting, Forest, Logistic, OneClassError
+from claimcast.models.preprocessing import allowance_rates
 from claimcast.plans import features, inputs, samples, scoring, training
 from claimcast.settings import Settings
 from tests import made_up
@@ -41,6 +42,12 @@ def test_held_out_accuracy(spark, large_dir, job, least_auc):
     assert (test.prediction.sum() > test.label.sum()) == (job is training.fit_weighted_boosting)
 
 
+def test_deep_boosting_does_not_overfit_allowance_rates(spark, large_dir):
+    learner = Boosting(preprocessing=allowance_rates(scaled=False))
+    test = training.fit_and_score(learner, inputs.dataset(spark, large_dir)).where("split = 'test'").toPandas()
+    assert 0.74 <= pairwise_auc(test.label, test.score) <= 0.95
+
+
 @QUICK_LEARNERS
 def test_stored_model_scores_alike_whichever_rows_come_along(spark, messy_dir, tmp_path, learner):
     data = inputs.dataset(spark, messy_dir)
@@ -127,6 +134,8 @@ def test_coefficients_reach_the_minimum_found_by_newtons_method(spark, request,
     reached = objective(table.coefficient.to_numpy())
     assert table.objective[0] == pytest.approx(reached)
     assert reached == pytest.approx(objective(best), rel=1e-4)
+    scores, converged = (1 / (1 + np.exp(-x @ weights)) for weights in (table.coefficient.to_numpy(), best))
+    assert scores == pytest.approx(converged, abs=0.005)
 
 
 def test_no_coefficients_without_both_labels(spark, empty_dir):

@@ -140,7 +140,7 @@ def test_trees_do_not_depend_on_how_the_rows_are_partitioned(train, learner):
 
 
 def test_a_wide_vocabulary(spark):
-    rows = spark.range(9000).selectExpr("id AS app_id", "string(if(id % 3 = 0, 0, id)) AS code", "int(id % 3 = 0) label")
+    rows = spark.range(9000).selectExpr("id app_id", "string(if(id % 3 = 0, 0, id)) code", "int(id % 3 = 0) label")
     model = Boosting(2, 2).fit(materialize(rows), Features(("code",), ()))
     assert model.encoding.encoder.width == 6001
     assert model.score(rows).where("prediction != label").isEmpty()
