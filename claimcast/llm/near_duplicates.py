@@ -171,7 +171,8 @@ def _matched_in_tiles(rows: DataFrame, match: Callable[[pa.Array, pa.Array], np.
         blocks = F.when(side, own_block).otherwise(F.sequence(F.lit(0), F.col(name) - 1))
         tiled = tiled.withColumn(f"{name}_block", F.explode(blocks))
     entry = F.struct("doc_id", "component", "values")
-    tiles = tiled.groupBy("key", "asking_block", "asked_block").agg(
+    # Grouped by the plain columns, a key's tiles would stay together in the partition of the join above.
+    tiles = tiled.groupBy(F.struct("key", "asking_block", "asked_block")).agg(
         *[F.collect_list(F.when(side, entry)).alias(name) for name, side in sides.items()]
     )
     return tiles.where((F.size("asking") > 0) & (F.size("asked") > 0)).select(F.inline(matched("asking", "asked")))
