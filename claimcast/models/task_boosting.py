@@ -8,6 +8,7 @@ so the parameters that win carry over to the model that Spark ML then refits.
 
 import time
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.models.learners import TREE_BINS, Boosting
+from claimcast.models.preprocessing import PASSTHROUGH
 from claimcast.operators.combine import union_all
 from claimcast.session import ship_package
 from claimcast.workspace import materialize
@@ -26,6 +28,8 @@ _NO_GAIN = 1e-12
 
 def score_in_tasks(fits: Sequence[tuple[Boosting, int]], encoded: Mapping[int, DataFrame]) -> DataFrame:
     """Fit each learner without its fold, and store the scores of all rows; ``fit`` is its place in ``fits``."""
+    # The rows are encoded already, and Spark ML stages cannot be sent to a task.
+    fits = [(replace(learner, preprocessing=PASSTHROUGH), fold) for learner, fold in fits]
 
     def run_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.concat_batches(list(batches)).sort_by("app_id")
