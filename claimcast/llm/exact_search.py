@@ -1,25 +1,27 @@
 """Exact top-k inner products of quantised vectors, by distributed histogram selection.
 
 Blocks of queries are scored against blocks of rows, and the scores never leave their task. Each pass
-sums one histogram per query over all tiles and narrows that query's range to the bin that holds its
-k-th score. When the ranges are single values, a last pass lets through the scores above them and as
-many ties as are still wanted. So even a third of all rows tying costs no more than k rows per tile.
+sums one histogram per query over all tiles and finds the bin that holds the query's k-th score; the next
+pass divides that bin by the following bits of the scores. When the bins are single values, a last pass
+lets through the scores above them and as many ties as are still wanted. So even a third of all rows
+tying costs no more than k rows per tile.
 """
 
 import math
+import sys
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.llm.vectors import as_matrix, in_tiles, ranked, usable_vectors, usual_dimension
 from claimcast.workspace import Scratch, materialize
 
-# Below this norm, scores and the widths of their ranges fit a long.
-_LARGEST_NORM = 2.0**30
-_OWN_ROW = -(2**62)
+# Whole numbers below these are safe in a double and in a long, with room for the rounding of a norm.
+_SAFE_IN_DOUBLE, _SAFE_IN_LONG = 2.0**52, 2.0**62
+_LONG = np.iinfo(np.int64)
 
 
 def exact_top_k(
@@ -33,39 +35,44 @@ def exact_top_k(
     """``(query_id, rank, vec_id, score)`` for each query's ``k`` best rows other than its own id.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. A component x counts as
-    ``floor(scale * x)`` and the score is the integer inner product, with ties to the smaller id. A query
-    with fewer candidates gets them all. No part is taken by rows without an id, and by vectors that are
-    null, hold a null or non-finite component, are not of the usual length or have a quantised norm of
-    2**30 or more. Rows that share an id count once. ``bins`` and ``tile_shape`` (queries, rows) change
-    no result.
+    ``floor(scale * x)`` and the score is the integer inner product, with ties to the smaller id. A score
+    beyond the range of a long counts as the nearest long. A query with fewer candidates gets them all.
+    No part is taken by rows without an id, and by vectors that are null, hold a null or non-finite
+    component or are not of the usual length. Rows that share an id count once. ``bins`` and
+    ``tile_shape`` (queries, rows) change no result.
     """
-    if k < 1 or bins < 2:
-        raise ValueError("k must be at least 1 and bins at least 2.")
+    if k < 1 or bins < 2 or bins.bit_count() > 1:
+        raise ValueError("k must be at least 1, and bins a power of two from 2.")
     dimension = usual_dimension(embeddings)
     with Scratch() as scratch:
-        rows = scratch.store(_quantised(embeddings, dimension, scale))
-        n_rows, longest = rows.agg(F.count("*"), F.max("norm")).first()
+        rows, asking = (scratch.store(_quantised(side, dimension, scale)) for side in (embeddings, queries))
+        sizes, norms = zip(*(side.agg(F.count("*"), F.max(_norm())).first() for side in (asking, rows)))
+        grid = [max(1, math.ceil(size / side)) for size, side in zip(sizes, tile_shape)]
         # No score lies beyond the product of the norms.
-        reach = F.ceil(F.col("norm") * (longest or 0) * 1.001)
-        bounds = {"low": -reach, "high": reach, "wanted": F.lit(k).cast("long")}
-        ranges = scratch.store(_quantised(queries, dimension, scale).withColumns(bounds).drop("norm"))
-        n_queries, widest = ranges.agg(F.count("*"), F.max(F.col("high") - F.col("low"))).first()
-        grid = [max(1, math.ceil(size / side)) for size, side in zip((n_queries, n_rows), tile_shape)]
-
-        while widest:
-            tiles = _tiled(ranges, rows, *grid)
-            counts = in_tiles(*tiles, partial(_histograms, bins=bins), "vec_id long, bin long, n long")
-            ranges, widest = scratch.store(_narrowed(ranges, counts, bins)), widest // bins
-        winners = in_tiles(*_tiled(ranges, rows, *grid), _winners, "query_id long, vec_id long, score long")
+        reach = min(math.ceil(math.prod(norm or 0 for norm in norms) * 1.001), _LONG.max)
+
+        asking, first_bin = asking.withColumn("wanted", F.lit(k).cast("long")), F.lit(-bins // 2).cast("long")
+        for shift in reversed(range(0, reach.bit_length() + 1, bins.bit_length() - 1)):
+            tiles = _tiled(asking.withColumn("first_bin", first_bin), rows, *grid)
+            counts = in_tiles(*tiles, partial(_histograms, bins=bins, shift=shift), "vec_id long, bin long, n long")
+            asking, first_bin = scratch.store(_narrowed(asking, counts)), F.col("bin") * bins
+        winners = in_tiles(*_tiled(asking, rows, *grid), _winners, "query_id long, vec_id long, score long")
         return materialize(ranked(winners, k))
 
 
 def _quantised(embeddings: DataFrame, dimension: int, scale: int) -> DataFrame:
-    limit = F.lit(_LARGEST_NORM)
-    steps = F.transform("vector", lambda x: F.floor(F.greatest(-limit, F.least(x * scale, limit))).cast("int"))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    quantised = usable_vectors(embeddings, dimension).withColumn("vector", steps).withColumn("norm", norm)
-    return quantised.where(F.col("norm") < limit)
+    """Components stay doubles, which hold the floor of any double exactly."""
+    largest = F.lit(sys.float_info.max)
+
+    def floor(x: Column) -> Column:
+        return F.when(F.abs(x) < _SAFE_IN_DOUBLE, F.floor(x)).otherwise(F.greatest(-largest, F.least(x, largest)))
+
+    return usable_vectors(embeddings, dimension).withColumn("vector", F.transform("vector", lambda x: floor(x * scale)))
+
+
+def _norm() -> Column:
+    """A vector's length, or the largest long if that is less."""
+    return F.least(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)), F.lit(float(_LONG.max)))
 
 
 def _tiled(queries: DataFrame, rows: DataFrame, query_blocks: int, row_blocks: int) -> list[DataFrame]:
@@ -74,47 +81,54 @@ def _tiled(queries: DataFrame, rows: DataFrame, query_blocks: int, row_blocks: i
     query_block, row_block = (F.pmod(F.xxhash64("vec_id"), F.lit(n)) for n in (query_blocks, row_blocks))
     of_query = F.sequence(query_block * row_blocks, (query_block + 1) * row_blocks - 1)
     of_row = F.sequence(row_block, F.lit(last), F.lit(row_blocks))
-    return [queries.withColumn("tile", F.explode(of_query)), rows.drop("norm").withColumn("tile", F.explode(of_row))]
+    return [queries.withColumn("tile", F.explode(of_query)), rows.withColumn("tile", F.explode(of_row))]
 
 
 def _scores(queries: pa.Table, rows: pa.Table) -> np.ndarray:
-    left, right = as_matrix(queries).astype(np.float64), as_matrix(rows).astype(np.float64)
-    # Doubles multiply far faster, and are exact as long as no sum can pass 2**53.
-    if np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max() >= 2**52:
-        left, right = left.astype(np.int64), right.astype(np.int64)
-    scores = (left @ right.T).astype(np.int64)
-    scores[queries["vec_id"].to_numpy()[:, None] == rows["vec_id"].to_numpy()] = _OWN_ROW
+    """All inner products, each in the fastest arithmetic that is exact for it."""
+    left, right = as_matrix(queries), as_matrix(rows)
+    left_norms, right_norms = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
+    if left_norms.max() * right_norms.max() < _SAFE_IN_DOUBLE:
+        return (left @ right.T).astype(np.int64)
+    scores = np.inner(*(side.clip(-_SAFE_IN_LONG, _SAFE_IN_LONG).astype(np.int64) for side in (left, right)))
+    for query, row in np.argwhere(np.outer(left_norms, right_norms) >= _SAFE_IN_LONG):
+        unbounded = sum(int(a) * int(b) for a, b in zip(left[query], right[row]))
+        scores[query, row] = max(_LONG.min, min(unbounded, _LONG.max))
     return scores
 
 
-def _histograms(queries: pa.Table, rows: pa.Table, bins: int) -> dict:
-    low, high, wanted = (queries[name].to_numpy()[:, None] for name in ("low", "high", "wanted"))
-    scores = _scores(queries, rows)
-    cells = (scores - low) // ((high - low) // bins + 1) + bins * np.arange(len(scores))[:, None]
-    counts = np.bincount(cells[(scores >= low) & (scores <= high)], minlength=bins * len(scores)).reshape(-1, bins)
+def _is_candidate(queries: pa.Table, rows: pa.Table) -> np.ndarray:
+    return queries["vec_id"].to_numpy()[:, None] != rows["vec_id"].to_numpy()
+
+
+def _histograms(queries: pa.Table, rows: pa.Table, bins: int, shift: int) -> dict:
+    """Count scores by ``bin``, a score without its last ``shift`` bits, from each query's ``first_bin`` on."""
+    first_bin, wanted = (queries[name].to_numpy() for name in ("first_bin", "wanted"))
+    places = (_scores(queries, rows) >> shift) - first_bin[:, None]
+    counted = (places >= 0) & (places < bins) & _is_candidate(queries, rows)
+    places += bins * np.arange(len(queries))[:, None]
+    counts = np.bincount(places[counted], minlength=bins * len(queries)).reshape(-1, bins)
     # A bin cannot hold the k-th score if this tile alone has enough scores above it.
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-    query, bin_number = np.nonzero((counts > 0) & (above < wanted))
-    return {"vec_id": queries["vec_id"].take(query), "bin": bin_number, "n": counts[query, bin_number]}
+    query, place = np.nonzero((counts > 0) & (above < wanted[:, None]))
+    return {"vec_id": queries["vec_id"].take(query), "bin": first_bin[query] + place, "n": counts[query, place]}
 
 
-def _narrowed(ranges: DataFrame, counts: DataFrame, bins: int) -> DataFrame:
-    """Shrink each range to the bin of the last wanted score, and count off the scores above it."""
+def _narrowed(queries: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give each query the ``bin`` of its last wanted score, and count off the scores above it."""
     totals = counts.groupBy("vec_id", "bin").agg(F.sum("n").alias("n"))
     above = F.sum("n").over(Window.partitionBy("vec_id").orderBy(F.desc("bin"))) - F.col("n")
     histograms = totals.withColumn("above", above).groupBy("vec_id").agg(
         F.collect_list(F.struct("bin", "above")).alias("histogram")
     )
     chosen = F.array_min(F.filter("histogram", lambda entry: entry["above"] < F.col("wanted")))
-    width = F.call_function("div", F.col("high") - F.col("low"), F.lit(bins)) + 1
-    low = F.col("low") + chosen["bin"] * width
-    narrowed = {"low": low, "high": F.least("high", low + width - 1), "wanted": F.col("wanted") - chosen["above"]}
-    return ranges.join(histograms, "vec_id").withColumns(narrowed).drop("histogram")
+    still_wanted = (F.col("wanted") - chosen["above"]).alias("wanted")
+    return queries.join(histograms, "vec_id").select("vec_id", "vector", chosen["bin"].alias("bin"), still_wanted)
 
 
 def _winners(queries: pa.Table, rows: pa.Table) -> dict:
-    last_score, wanted = (queries[name].to_numpy()[:, None] for name in ("low", "wanted"))
-    scores = _scores(queries, rows)
-    ties = scores == last_score
-    query, row = np.nonzero((scores > last_score) | (ties & (ties.cumsum(axis=1) <= wanted)))
+    last_score, wanted = (queries[name].to_numpy()[:, None] for name in ("bin", "wanted"))
+    scores, is_candidate = _scores(queries, rows), _is_candidate(queries, rows)
+    above, ties = is_candidate & (scores > last_score), is_candidate & (scores == last_score)
+    query, row = np.nonzero(above | (ties & (ties.cumsum(axis=1) <= wanted)))
     return {"query_id": queries["vec_id"].take(query), "vec_id": rows["vec_id"].take(row), "score": scores[query, row]}

@@ -82,7 +82,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str, k: int = 20, quer
     The search goes as deep as a recall of 0.95 needs; ``sample_recall`` is the one that was measured.
     """
     embeddings = read_table(spark, data_dir, "embeddings")
-    queries, index = embeddings.where(F.col("vec_id") % query_every == 0), MultiIndex(embeddings)
+    queries, index = embeddings.where(F.col("vec_id") % query_every == 0), MultiIndex.build(embeddings)
     calibration = index.calibrate(queries, k)
     return index.search(queries, k, calibration.depth).withColumn("sample_recall", F.lit(calibration.recall))
 

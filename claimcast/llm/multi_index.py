@@ -18,13 +18,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimcast.llm.arrays import load_arrays, save_arrays
 from claimcast.llm.frames import summarize
 from claimcast.llm.vectors import as_matrix, in_steps, in_tiles, ranked, usable_vectors, usual_dimension
 from claimcast.session import ship_package
-from claimcast.workspace import Scratch, materialize
+from claimcast.workspace import Scratch, child, materialize
 
 # Bounds the broadcast cell sizes at 8 MB.
 MOST_CENTROIDS = 1024
@@ -49,6 +50,10 @@ class Codebooks:
         halves = np.split(sample, [sample.shape[1] // 2], axis=1)
         return cls(*(_k_means(half, n_centroids, np.random.default_rng(seed)) for half in halves))
 
+    @property
+    def dimension(self) -> int:
+        return self.first.shape[1] + self.second.shape[1]
+
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector."""
         head, tail = np.split(vectors, [self.first.shape[1]], axis=1)
@@ -78,37 +83,55 @@ class Calibration:
 
 
 class MultiIndex:
-    """An index of every usable row of ``embeddings``, which has ``vec_id`` and ``embedding``.
+    """Codebooks and the ``entries`` filed under their cells; get one from ``build`` or ``load``.
 
-    The centroids are fitted on about ``sample_rows`` rows. No part is taken, as entry or as query, by
+    Embeddings and queries have ``vec_id`` and ``embedding``. No part is taken, as entry or as query, by
     rows without an id and by vectors that are null, zero, not of the usual length, or hold a null or
     non-finite component. Rows that share an id count once. Other columns are ignored.
     """
 
-    def __init__(self, embeddings: DataFrame, sample_rows: int = 25_000, seed: int = 0):
-        self._spark, self._seed, self._dimension = embeddings.sparkSession, seed, usual_dimension(embeddings)
+    def __init__(self, codebooks: Codebooks, entries: DataFrame):
+        self.codebooks, self.entries, self._spark = codebooks, entries, entries.sparkSession
         ship_package(self._spark)
+        counts = entries.groupBy("cell").count().toArrow()
+        self._sizes = np.zeros(len(codebooks.first) ** 2, np.int64)
+        self._sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+
+    @classmethod
+    def build(cls, embeddings: DataFrame, sample_rows: int = 25_000, seed: int = 0) -> "MultiIndex":
+        """Index every usable row, with centroids that are fitted on about ``sample_rows`` of them."""
+        dimension = usual_dimension(embeddings)
+        ship_package(embeddings.sparkSession)
         with Scratch() as scratch:
-            rows = scratch.store(self._usable(embeddings))
+            rows = scratch.store(_usable(embeddings, dimension))
             size = rows.count()
-            sample = self._sample(rows, size, sample_rows)
+            sample = _sample(rows, size, sample_rows, seed)
             wanted = min(math.isqrt(size // _ENTRIES_PER_CELL), len(sample) // _SAMPLES_PER_CENTROID)
-            points = as_matrix(sample) if len(sample) else np.zeros((1, max(self._dimension, 1)))
-            self.codebooks = codebooks = Codebooks.fit(points, max(1, min(wanted, MOST_CENTROIDS)), seed)
+            points = as_matrix(sample) if len(sample) else np.zeros((1, max(dimension, 1)))
+            codebooks = Codebooks.fit(points, max(1, min(wanted, MOST_CENTROIDS)), seed)
 
             def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for step in _steps(batches):
                     yield step.append_column("cell", pa.array(codebooks.cells(as_matrix(step))))
 
-            self.entries = materialize(rows.mapInArrow(assign, "vec_id long, vector array<double>, cell long"))
-        counts = self.entries.groupBy("cell").count().toArrow()
-        self._sizes = np.zeros(len(codebooks.first) ** 2, np.int64)
-        self._sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+            return cls(codebooks, materialize(rows.mapInArrow(assign, "vec_id long, vector array<double>, cell long")))
+
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder; a built one lasts only as long as the application."""
+        self.entries.write.parquet(child(folder, "entries"))
+        save_arrays(self._spark, child(folder, "codebooks.npz"), **vars(self.codebooks))
 
-    def calibrate(self, queries: DataFrame, k: int, recall: float = 0.95, sample_queries: int = 256) -> Calibration:
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "MultiIndex":
+        codebooks = Codebooks(**load_arrays(spark, child(folder, "codebooks.npz")))
+        return cls(codebooks, spark.read.parquet(child(folder, "entries")))
+
+    def calibrate(
+        self, queries: DataFrame, k: int, recall: float = 0.95, sample_queries: int = 256, seed: int = 0
+    ) -> Calibration:
         """Find the least depth with this recall, from a brute-force search of about ``sample_queries``."""
-        usable = self._usable(queries)
-        sample = self._sample(usable, usable.count(), sample_queries)
+        usable = _usable(queries, self.codebooks.dimension)
+        sample = _sample(usable, usable.count(), sample_queries, seed)
         if not len(sample):
             return Calibration(k + 1, 1.0)
 
@@ -153,7 +176,7 @@ class MultiIndex:
 
         fields = "vec_id long, vector array<double>, shard long, cells array<int>"
         with Scratch() as scratch:
-            probes = scratch.store(self._usable(queries).mapInArrow(probe, fields))
+            probes = scratch.store(_usable(queries, self.codebooks.dimension).mapInArrow(probe, fields))
             # A shard is copied once for each tile of the queries that probe it.
             demand = summarize(probes, "shard", F.ceil(F.count("*") / tile_queries).alias("copies"))
             copies, tile = F.col("copies"), F.xxhash64("shard", "copy")
@@ -168,13 +191,6 @@ class MultiIndex:
             )
             return materialize(ranked(matches.drop("cell"), k))
 
-    def _usable(self, embeddings: DataFrame) -> DataFrame:
-        return usable_vectors(embeddings, self._dimension).where(F.exists("vector", lambda x: x != 0))
-
-    def _sample(self, rows: DataFrame, size: int, wanted: int) -> pa.Table:
-        chosen = F.pmod(F.xxhash64("vec_id", F.lit(self._seed)), F.lit(max(size, 1))) < wanted
-        return rows.where(chosen).toArrow().sort_by("vec_id")
-
 
 class _Layout:
     """Where the cells lie when their entries are laid end to end and cut into shards."""
@@ -204,6 +220,15 @@ class _Layout:
         return query.take(np.zeros_like(shards)).append_column("shard", pa.array(shards)).append_column("cells", lists)
 
 
+def _usable(embeddings: DataFrame, dimension: int) -> DataFrame:
+    return usable_vectors(embeddings, dimension).where(F.exists("vector", lambda x: x != 0))
+
+
+def _sample(rows: DataFrame, size: int, wanted: int, seed: int) -> pa.Table:
+    chosen = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(size, 1))) < wanted
+    return rows.where(chosen).toArrow().sort_by("vec_id")
+
+
 def _rerank(queries: pa.Table, entries: pa.Table, k: int) -> dict:
     """Score each cell's entries against just the queries that probe it."""
     entries = entries.sort_by("cell")

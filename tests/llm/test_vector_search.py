@@ -21,14 +21,19 @@ UNUSABLE = [
 ]
 
 
-def brute_force(vectors: dict[int, list], query_every: int, k: int) -> list[tuple]:
+def inner_product(left: list[float], right: list[float]) -> float:
+    return np.cumsum(np.multiply(left, right))[-1].item()
+
+
+def quantised_product(left: list[float], right: list[float]) -> int:
+    unbounded = sum(math.floor(256 * a) * math.floor(256 * b) for a, b in zip(left, right))
+    return max(-(2**63), min(unbounded, 2**63 - 1))
+
+
+def brute_force(vectors: dict[int, list], query_every: int, k: int, measure=inner_product) -> list[tuple]:
     found = []
     for query_id in sorted(vec_id for vec_id in vectors if vec_id % query_every == 0):
-        scores = [
-            (-np.cumsum(np.multiply(vectors[query_id], vector))[-1].item(), vec_id)
-            for vec_id, vector in vectors.items()
-            if vec_id != query_id
-        ]
+        scores = [(-measure(vectors[query_id], vectors[vec_id]), vec_id) for vec_id in vectors if vec_id != query_id]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -45,10 +50,18 @@ def test_exact_search_equals_sql(spark, large_dir):
 
 def test_exact_search_with_ties_huge_scores_and_odd_rows(spark):
     vectors = with_a_hot_vector(300) | {500: [0.0] * 5, 510: [1_000_000.125] * 5, 511: [999_999.875] * 5}
-    rows = frame(spark, "embeddings", [*vectors.items(), (0, vectors[0]), (1600, [1e30] * 5), *UNUSABLE])
+    vectors[1600] = [2.0**100] * 5
+    rows = frame(spark, "embeddings", [*vectors.items(), (0, vectors[0]), *UNUSABLE])
     found = exact_top_k(rows, rows.where(F.col("vec_id") % 10 == 0), k=7, bins=4096, tile_shape=(16, 64))
-    quantised = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in vectors.items()}
-    assert rows_of(found) == brute_force(quantised, 10, 7)
+    assert rows_of(found) == brute_force(vectors, 10, 7, quantised_product)
+
+
+def test_exact_search_reaches_both_ends_of_a_long(spark):
+    step, huge = 1 / 256, 2.0**100
+    vectors = dict(enumerate([[step, step], [huge, -huge], [-huge, 0.0], [1.5 * 2**54, step], [-1e-20, 0.0], [0.0] * 2]))
+    rows, expected = frame(spark, "embeddings", vectors.items()), brute_force(vectors, 1, 5, quantised_product)
+    assert {-(2**63), 3 * 2**61 + 1, 2**63 - 1} <= {score for *_, score in expected}
+    assert rows_of(exact_top_k(rows, rows, bins=2**21)) == expected
 
 
 def test_index_reaches_its_recall_with_exact_scores(spark, large_dir):
@@ -64,7 +77,7 @@ def test_index_reaches_its_recall_with_exact_scores(spark, large_dir):
 
 def test_calibrated_depth_holds_for_other_queries(spark, large_dir):
     rows = jobs.read_table(spark, large_dir, "embeddings")
-    index = MultiIndex(rows, sample_rows=1000)
+    index = MultiIndex.build(rows, sample_rows=1000)
     depth = index.calibrate(rows.where(F.col("vec_id") % 40 != 0), k=10).depth
     found = rows_of(index.search(rows.where(F.col("vec_id") % 40 == 0), 10, depth), "query_id", "vec_id")
     truth = {(row[0], row[2]) for row in brute_force(dict(rows_of(rows, "vec_id", "embedding")), 40, 10)}
@@ -72,10 +85,12 @@ def test_calibrated_depth_holds_for_other_queries(spark, large_dir):
     assert len(truth.intersection(found)) >= 0.9 * len(truth)
 
 
-def test_full_depth_is_exact_with_a_hot_cell_and_odd_rows(spark):
+def test_a_stored_index_is_exact_at_full_depth_with_a_hot_cell_and_odd_rows(spark, tmp_path):
     vectors = with_a_hot_vector(400)
     rows = frame(spark, "embeddings", [*vectors.items(), (0, vectors[0]), (500, [0.0] * 5), *UNUSABLE])
-    found = MultiIndex(rows).search(rows.where(F.col("vec_id") % 10 == 0), 6, depth=400, tile_shape=(16, 50))
+    MultiIndex.build(rows).save(str(tmp_path))
+    index = MultiIndex.load(spark, str(tmp_path))
+    found = index.search(rows.where(F.col("vec_id") % 10 == 0), 6, depth=400, tile_shape=(16, 50))
     assert rows_of(found) == brute_force(vectors, 10, 6)
 
 
