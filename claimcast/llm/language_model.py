@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimcast.llm.arrays import load_arrays, save_arrays
 from claimcast.llm.frames import literal_table
 from claimcast.session import ship_package
+from claimcast.workspace import child
 
 UNDETERMINED = "und"
 
@@ -67,6 +69,15 @@ class LanguageModel:
         table *= (1 - _UNIFORM_SHARE) * len(table) / np.maximum(table.sum(axis=0, dtype=np.float64), 1)
         return cls((*sizes, UNDETERMINED), np.log(table + _UNIFORM_SHARE))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, so that corpora without labels can be identified with it."""
+        save_arrays(spark, child(folder, "language_model.npz"), **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        arrays = load_arrays(spark, child(folder, "language_model.npz"))
+        return cls(tuple(arrays["languages"].tolist()), arrays["log_ratios"])
+
     def log_likelihoods(self, spark: SparkSession, text: Column) -> Column:
         """A whole text's log-likelihood for each language, up to a constant; null without letters.
 

@@ -12,11 +12,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcast.llm.frames import let, running_sums
-from claimcast.workspace import Scratch
+from claimcast.functions.columns import or_zero
+from claimcast.llm.frames import document_key, let, packed, per_document, running_sums, unpacked
+from claimcast.sources import sinks
+from claimcast.workspace import Scratch, child, materialize
 
 # A quoted value after = or :, an unquoted one, or any long run of the characters that keys are made of.
 CANDIDATE = (
@@ -111,6 +113,16 @@ class SecretFilter:
             # A copy leaves the training summary behind, which refers to the sample and the session.
             return cls(dictionary, Pipeline(stages=stages).fit(examples).copy())
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the forest and its dictionary in a new folder."""
+        self.model.save(child(folder, "forest"))
+        sinks.write_document(spark, {"words": self.dictionary}, folder, "dictionary.json")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SecretFilter":
+        words = sinks.read_document(spark, folder, "dictionary.json")["words"]
+        return cls(tuple(words), PipelineModel.load(child(folder, "forest")))
+
     def judge(self, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``score``, the forest's probability of a real secret, and ``is_secret`` to candidates."""
         judged = self.model.transform(_with_features(findings.select("doc_id", "start", *_FINDING), self.dictionary))
@@ -132,6 +144,31 @@ def scan_secrets(
     return judged.select("doc_id", "start", *shown, "score", "is_secret")
 
 
+def redact_secrets(
+    docs: DataFrame, secret_filter: SecretFilter, path: str = "source", threshold: float = 0.5, marker: str = "[SECRET]"
+) -> DataFrame:
+    """Return every row with ``marker`` in the place of each secret in its ``text``, and ``n_secrets``.
+
+    All other characters stay, false alarms included, and a null text stays null. Null ids and repeated
+    rows are treated like any others. Other columns pass through, unless a result takes their name.
+    """
+    document, text, verdicts = document_key("text", path), F.col("row.text"), F.col("verdicts")
+    found = scan_secrets(docs.withColumn("doc_id", document), secret_filter, path, threshold)
+    in_order = F.sort_array(F.collect_set(F.struct("start", "is_secret")))["is_secret"].alias("verdicts")
+    judged = found.groupBy(F.col("doc_id").alias("document")).agg(in_order)
+    leaking = materialize(judged.where(F.array_contains(verdicts, True)))
+
+    def rebuilt(values: Column) -> Column:
+        shown = F.zip_with(values, verdicts, lambda value, is_secret: F.when(is_secret, marker).otherwise(value))
+        return F.array_join(F.zip_with(F.split(text, CANDIDATE), shown, lambda a, b: F.concat_ws("", a, b)), "")
+
+    return unpacked(
+        packed(docs, document=document).join(per_document(leaking), "document", "left"),
+        text=F.when(verdicts.isNull(), text).otherwise(rebuilt(F.regexp_extract_all(text, F.lit(CANDIDATE), 0))),
+        n_secrets=or_zero(F.array_size(F.array_remove(verdicts, False))),
+    )
+
+
 def _words(text: Column) -> Column:
     """The lower-cased words of a text, with camelCase and snake_case names taken apart."""
     spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=\p{Ll})(?=\p{Lu})", " ")

@@ -37,6 +37,12 @@ def test_held_out_accuracy(spark, medium_dir):
     assert sum(row.accepted and row.language == row.lang for row in found) >= 0.98 * len(found)
 
 
+def test_a_stored_model_is_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert loaded.languages == ("de", "fr", "und") and (loaded.log_ratios == model.log_ratios).all()
+
+
 def test_the_job_covers_documents_and_pages(spark, small_dir):
     found = jobs.identified_languages(spark, small_dir).collect()
     pages = [row for row in found if row.doc_id is None]

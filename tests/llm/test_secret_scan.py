@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimcast.llm import jobs
-from claimcast.llm.secret_scan import SecretFilter, find_candidates, scan_secrets
-from tests.llm.support import frame, rows_of, words
+from claimcast.llm.secret_scan import SecretFilter, find_candidates, redact_secrets, scan_secrets
+from tests.llm.support import frame, in_order, rows_of, words
 
 
 def made_up_files(seed: int, count: int) -> list[tuple]:
@@ -68,6 +68,33 @@ def test_odd_rows(spark, secret_filter):
     assert scan_secrets(frame(spark, "documents", []), secret_filter).count() == 0
 
 
+def test_redaction_replaces_the_reported_secrets_and_nothing_else(spark, secret_filter, stays_in_jvm):
+    path = "deploy/live.env"
+    text = " 😀\n".join(text for _, text, _, own_path in made_up_files(2, 60) if own_path == path)
+    report = scan_secrets(frame(spark, "documents", [(0, text, None, path)]), secret_filter)
+    found, expected = rows_of(report, "start", "length", "is_secret"), text
+    secrets = [(start, length) for start, length, is_secret in found if is_secret]
+    assert 25 < len(secrets) < len(found)
+    for start, length in reversed(secrets):
+        expected = f"{expected[:start]}[SECRET]{expected[start + length :]}"
+
+    untouched, ids = [(0, "plain words"), (1, None), (2, "")], (0, 0, None)
+    docs = frame(spark, "documents", [*untouched, *[(doc_id, text, None, path) for doc_id in ids]])
+    redacted = redact_secrets(docs, secret_filter)
+    assert redacted.columns == [*docs.columns, "n_secrets"]
+    assert rows_of(redacted, "doc_id", "text", "n_secrets") == in_order(
+        [*[(*row, 0) for row in untouched], *[(doc_id, expected, len(secrets)) for doc_id in ids]]
+    )
+    stays_in_jvm(redacted)
+    assert redact_secrets(frame(spark, "documents", []), secret_filter).count() == 0
+
+
+def test_a_stored_filter_gives_the_same_scores(spark, secret_filter, tmp_path):
+    secret_filter.save(spark, str(tmp_path))
+    docs, loaded = frame(spark, "documents", made_up_files(3, 40)), SecretFilter.load(spark, str(tmp_path))
+    assert rows_of(scan_secrets(docs, loaded)) == rows_of(scan_secrets(docs, secret_filter))
+
+
 def test_training_needs_both_classes(spark, small_dir, labelled):
     with pytest.raises(ValueError):
         jobs.secret_report(spark, small_dir, labelled.where("is_secret"))
