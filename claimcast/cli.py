@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from claimcast.plans import (
@@ -58,7 +58,12 @@ _PARSERS = {int: int, str: str, type(None): str, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+    run(build_parser(), argv)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Run the job that the arguments name, and print or write its result."""
+    arguments = vars(parser.parse_args(argv))
     job, result_path, rows_shown = (arguments.pop(name) for name in ("job", "result", "show"))
     every = arguments.pop("every", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -75,9 +80,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog=__package__, description="Run a patent allowance job.")
+    return parser_for(batch_jobs() | _STREAM_JOBS, __package__, "Run a patent allowance job.")
+
+
+def parser_for(jobs: Mapping[str, Callable], program: str, description: str) -> argparse.ArgumentParser:
+    """Make a subcommand of each job, whose first parameter is the session."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in (batch_jobs() | _STREAM_JOBS).items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
