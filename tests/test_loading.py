@@ -172,6 +172,14 @@ def test_csv_with_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
     assert parsed.collect() == [(1, "a", None), (2, "b,c", None), (3, None, None)]
 
 
+def test_a_windows_export_keeps_the_line_breaks_inside_quotes(spark, tmp_path):
+    texts = ["a\r\nb", "c\nd", "e\rf", "\r\n", "g\r"]
+    lines = ["app_id,cited_ref", *(f'{app_id},"{text}"' for app_id, text in enumerate(texts)), ""]
+    (tmp_path / "export.csv").write_bytes("\r\n".join(lines).encode())
+    parsed = read_csv_source(spark, str(tmp_path / "export.csv"), CITATIONS)
+    assert parsed.collect() == [(app_id, text, None) for app_id, text in enumerate(texts)]
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_a_windows_export_keeps_its_last_column_and_may_be_split(spark, configure, csv_dir, multi_line):
     configure({"spark.sql.files.maxPartitionBytes": 10_000})
