@@ -113,6 +113,21 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the strings that may be secrets, in full and with their surroundings, for people to label."""
+    return secret_scan.find_candidates(read_table(spark, data_dir, "documents"))
+
+
+def redacted_documents(spark: SparkSession, data_dir: str, findings_path: str) -> DataFrame:
+    """Replace the secrets in every document by a marker, and count them in ``n_secrets``.
+
+    ``findings_path`` is a Parquet table of rows from ``secret_candidates`` with a boolean ``is_secret``.
+    """
+    secret_filter = secret_scan.SecretFilter.fit(spark.read.parquet(findings_path))
+    redacted = secret_scan.redact_secrets(read_table(spark, data_dir, "documents"), secret_filter)
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def secret_report(spark: SparkSession, data_dir: str, labelled_findings: DataFrame) -> DataFrame:
     """Judge every candidate secret in the documents, with a forest trained on the given findings."""
     secret_filter = secret_scan.SecretFilter.fit(labelled_findings)

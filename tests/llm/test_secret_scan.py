@@ -3,12 +3,15 @@
 import random
 import string
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from claimcast import cli
 from claimcast.llm import jobs
+from claimcast.llm.__main__ import main
 from claimcast.llm.secret_scan import SecretFilter, find_candidates, redact_secrets, scan_secrets
-from tests.llm.support import frame, in_order, rows_of, words
+from tests.llm.support import frame, in_order, rows_of, words, write_folder
 
 
 def made_up_files(seed: int, count: int) -> list[tuple]:
@@ -95,6 +98,18 @@ def test_a_stored_filter_gives_the_same_scores(spark, secret_filter, tmp_path):
     assert rows_of(scan_secrets(docs, loaded)) == rows_of(scan_secrets(docs, secret_filter))
 
 
+def test_listing_labelling_and_redacting_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    folder = write_folder(tmp_path, documents=made_up_files(4, 200))
+    candidates, findings, redacted = (str(tmp_path / name) for name in ("candidates", "findings", "redacted"))
+    main(["secret_candidates", folder, "--result", candidates])
+    spark.read.parquet(candidates).withColumn("is_secret", F.col("doc_id") % 2 == 1).write.parquet(findings)
+    main(["redacted_documents", folder, findings, "--result", redacted])
+    rows = pq.read_table(redacted).sort_by("doc_id").to_pylist()
+    assert [row["text"].count("[SECRET]") for row in rows] == [0, 1] * 100
+    assert all(row["n_chars"] == len(row["text"]) for row in rows)
+
+
 def test_training_needs_both_classes(spark, small_dir, labelled):
     with pytest.raises(ValueError):
         jobs.secret_report(spark, small_dir, labelled.where("is_secret"))
