@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.llm.components import connected_components, with_component
-from claimcast.llm.frames import per_document, summarize
+from claimcast.llm.frames import packed, per_document, summarize, unpacked
 from claimcast.llm.minhash import MinHash
 from claimcast.session import ship_package
 from claimcast.workspace import Scratch, materialize
@@ -80,9 +80,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Rows that repeat both id and text count as one. Other cases are as in ``near_duplicate_groups``.
     """
-    surplus = per_document(near_duplicate_groups(docs, minhash).where(~F.col("kept")).select("doc_id"))
-    survivors = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
-    return survivors.dropDuplicates(["doc_id", "text"])
+    surplus = near_duplicate_groups(docs, minhash).where(~F.col("kept")).select(F.col("doc_id").alias("surplus"))
+    # Rows without an id are spread by their texts, or they would all meet in one task.
+    rows = packed(docs, key=F.coalesce("doc_id", F.xxhash64("text")), has_id=F.col("doc_id").isNotNull())
+    survivors = rows.join(per_document(surplus), (F.col("key") == F.col("surplus")) & F.col("has_id"), "left_anti")
+    return unpacked(survivors.withColumn("digest", F.md5("row.text")).dropDuplicates(["key", "has_id", "digest"]))
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:

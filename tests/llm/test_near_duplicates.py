@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from claimcast.llm import jobs, jobs_sql
 from claimcast.llm.components import connected_components
 from claimcast.llm.minhash import MinHash
-from claimcast.llm.near_duplicates import near_duplicate_groups
+from claimcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from claimcast.workspace import Scratch
 from tests.llm.support import arrow_table, frame, rows_of, run_sql, words, write_folder
 from tests.support import assert_same_rows
@@ -60,6 +60,16 @@ def test_null_and_repeated_ids(spark):
     ]
 
 
+def test_rows_without_an_id_all_stay_and_are_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    nameless = [(None, None), (None, ""), *[(None, f"text {number:03d}") for number in range(200)]]
+    docs = frame(spark, "documents", [*nameless, *nameless[:5], (1, "a b"), (1, "a b"), (1, "c"), (2, "A b")])
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert rows_of(kept, "doc_id", "text") == [*nameless, (1, "a b"), (1, "c")]
+    assert max(size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()) < 50
+
+
 def test_block_comparisons_equal_those_of_single_pairs(spark):
     chance, minhash = random.Random(3), MinHash()
     original = words(chance, 5000)
