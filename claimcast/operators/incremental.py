@@ -7,6 +7,7 @@ up twice. Every write is tied to the batch id, and the result is written last: r
 or interrupted, adds only what is missing.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from claimcast.operators.letters import (
     summarize_rejections,
     with_rejections,
 )
+from claimcast.session import run_together
 from claimcast.settings import STANDARD, Settings
 from claimcast.sources.batches import BatchLog, KeyedTable, SortedLog, key_filter
 from claimcast.workspace import Scratch, child
@@ -50,15 +52,16 @@ class ApplicationStore:
         citations: DataFrame | None = None,
     ) -> None:
         """Merge one delivery. The first must bring all three tables, though they may be empty."""
-        if not _is_due(batch_id, self._letters, self.table):
+        if not _is_due(batch_id, [self._letters, self._issues, self._cited], self.table):
             return
         letters = clean_letters(office_actions, self._settings.date_formats, self._settings.strict_dates)
         matchable = letters.dropna(subset=["ifw_number", "app_id"])
-        self._letters.write(matchable.groupBy("ifw_number", "app_id").agg(F.count("*").alias("copies")), batch_id)
+        reduced = {self._letters: matchable.groupBy("ifw_number", "app_id").agg(F.count("*").alias("copies"))}
         if rejections is not None:
-            self._issues.write(summarize_rejections(rejections, self._settings.count_statutes), batch_id)
+            reduced[self._issues] = summarize_rejections(rejections, self._settings.count_statutes)
         if citations is not None:
-            self._cited.write(count_citations(citations), batch_id)
+            reduced[self._cited] = count_citations(citations)
+        _write_together(self.table.spark, reduced, batch_id)
 
         with Scratch() as scratch:
             self._histories.write(self._new_history(letters, batch_id, rejections is not None, scratch), batch_id)
@@ -101,11 +104,11 @@ class LetterStore:
 
     def merge(self, batch_id: int, letters: DataFrame, rejections: DataFrame) -> None:
         """Add new letters, and update stored ones that the new rejections belong to."""
-        if not _is_due(batch_id, self._letters, self._table):
+        if not _is_due(batch_id, [self._letters, self._issues], self._table):
             return
         arrival = dict(zip(self._KEYS, (F.lit(batch_id), F.monotonically_increasing_id())))
-        self._letters.write(letters.withColumns(arrival), batch_id)
-        self._issues.write(summarize_rejections(rejections), batch_id)
+        reduced = {self._letters: letters.withColumns(arrival), self._issues: summarize_rejections(rejections)}
+        _write_together(self._table.spark, reduced, batch_id)
         touched = self._letters.read_batch(batch_id)
         with Scratch() as scratch:
             if self._table.batch_ids():
@@ -122,14 +125,18 @@ def _merge_citation_counts(parts: DataFrame) -> DataFrame:
     return parts.groupBy("app_id").agg(F.sum("citation_count").alias("citation_count"))
 
 
-def _is_due(batch_id: int, first_written: BatchLog, last_written: BatchLog) -> bool:
+def _write_together(spark: SparkSession, rows_by_log: Mapping[BatchLog, DataFrame], batch_id: int) -> None:
+    run_together(spark, lambda log: log.write(rows_by_log[log], batch_id), rows_by_log)
+
+
+def _is_due(batch_id: int, first_written: Sequence[BatchLog], last_written: BatchLog) -> bool:
     """Whether a batch still needs merging; raises if merging it now would skip or reorder batches."""
     complete = last_written.batch_ids()
     if batch_id in complete:
         return False
     if complete and batch_id < complete[-1]:
         raise ValueError(f"Batch {batch_id} comes after batch {complete[-1]}; ids must rise.")
-    interrupted = set(first_written.batch_ids()) - {*complete, batch_id}
+    interrupted = {begun for log in first_written for begun in log.batch_ids()} - {*complete, batch_id}
     if interrupted:
         raise ValueError(f"Batch {min(interrupted)} was interrupted; merge it again first.")
     return True

@@ -57,12 +57,13 @@ def test_restart_completes_a_stopped_batch(spark, messy_dir, tmp_path, stop_once
     assert_same_rows(applications.application_table_upsert(spark, messy_dir, tmp_path), expected)
 
 
-def test_batches_cannot_be_skipped_or_reordered(spark, tmp_path, stop_once):
+@pytest.mark.parametrize("table", ["letters", "applications"])
+def test_batches_cannot_be_skipped_or_reordered(spark, tmp_path, stop_once, table):
     store, batch = ApplicationStore(spark, tmp_path / "store"), delivery(spark, tmp_path / "empty")
     store.merge(5, *batch)
     with pytest.raises(ValueError, match="must rise"):
         store.merge(4, *batch)
-    stop_once("applications", 6)
+    stop_once(table, 6)
     with pytest.raises(InterruptedError):
         store.merge(6, *batch)
     with pytest.raises(ValueError, match="Batch 6 was interrupted"):
