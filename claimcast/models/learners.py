@@ -7,7 +7,7 @@ stored table.
 import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -54,6 +54,8 @@ class ClassCounts(NamedTuple):
 
 @dataclass(frozen=True)
 class Learner(ABC):
+    vector_column: ClassVar[str] = "features"
+
     preprocessing: Preprocessing = field(default=PASSTHROUGH, kw_only=True)
 
     def fit(self, train: DataFrame, features: Features) -> Model:
@@ -63,11 +65,12 @@ class Learner(ABC):
         return Model(encoding, self.fit_encoded(encoding.with_vectors(train), counts))
 
     def fit_encoded(self, train: DataFrame, counts: ClassCounts) -> PipelineModel:
-        """Fit the classifier alone, on rows that have an ``app_id``, a ``label`` and their ``features``."""
+        """Fit the classifier alone, on rows that have an ``app_id``, a ``label`` and their vectors."""
         spark = train.sparkSession
         workspace.shared_folder(spark)
         # Random draws follow the order of the rows, so that order must not depend on how they were read.
-        dealt = train.select("app_id", "label", "features").repartition(self._n_tasks(train, sum(counts)), "app_id")
+        needed = train.select("app_id", "label", self.vector_column)
+        dealt = needed.repartition(self._n_tasks(needed, sum(counts)), "app_id")
         rows = dealt.sortWithinPartitions("app_id").checkpoint()
         weight = F.when(F.col("label") == 1, self.weight_of_positives(counts)).otherwise(1.0)
         *before, classifier = Pipeline(stages=self._stages(counts)).fit(rows.withColumn("weight", weight)).stages
@@ -77,7 +80,8 @@ class Learner(ABC):
         return 1.0
 
     def _n_tasks(self, train: DataFrame, n_rows: int) -> int:
-        width = train.schema["features"].metadata.get("ml_attr", {}).get("num_attrs") or len(train.first().features)
+        declared = train.schema[self.vector_column].metadata.get("ml_attr", {}).get("num_attrs")
+        width = declared or len(train.first()[self.vector_column])
         to_share_work = min(n_rows * width / _FEWEST_CELLS_PER_TASK, _FEW_TASKS)
         return math.ceil(max(n_rows / _ROWS_PER_TASK, n_rows * width / _MOST_CELLS_PER_TASK, to_share_work))
 
@@ -126,8 +130,13 @@ class Boosting(Learner):
     ``gamma``, spread over the training rows, is the least loss reduction per row that earns a split.
     ``subsample`` is the share of rows drawn for each tree. A ``positive_weight`` of None weights the
     positives so that both classes weigh the same.
+
+    Every split weighs all features, so the paired vector offers it the same choices as the indicators
+    for half the memory and work per row. A forest draws features at random and cannot use it.
     """
 
+    vector_column: ClassVar[str] = "paired_features"
+
     n_estimators: int = 100
     max_depth: int = 6
     gamma: float = 0.0
@@ -146,6 +155,7 @@ class Boosting(Learner):
 
     def _stages(self, counts: ClassCounts) -> list:
         boosting = GBTClassifier(
+            featuresCol=self.vector_column,
             maxIter=self.n_estimators,
             maxDepth=self.max_depth,
             minInfoGain=self.gamma / sum(counts),

@@ -51,9 +51,10 @@ class Encoding:
     adds: tuple[str, ...]
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add the caller's columns and ``features``."""
+        """Add the caller's columns, ``features``, and the same in half the width as ``paired_features``."""
         staged = self.stages.transform(rows).select(*rows.columns, *self.adds) if self.stages else rows
-        return self.encoder.with_vectors(staged, self.adds)
+        encoded = self.encoder.assemble(self.encoder.with_indexes(staged), self.adds)
+        return self.encoder.assemble_pairs(encoded, self.adds).select(*staged.columns, "features", "paired_features")
 
     def save(self, folder: str) -> None:
         self.encoder.save(folder)

@@ -6,11 +6,12 @@ be of any size: a category's levels are broadcast if they are measured to be sma
 looked up by a join that salts the hot ones.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,28 +134,55 @@ class Encoder:
 
     def assemble(self, rows: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
         """The same for rows that have their indexes already."""
-        starts = accumulate(self.level_counts, initial=0)
+        # An unseen level takes an extra last slot, which the one-hot stage drops.
         slots = {
-            f"_slot_{name}": _slot(F.col(f"{name}_index") - start, count, f"_slot_{name}")
-            for name, start, count in zip(self.features.categories, starts, self.level_counts)
-            if count
+            f"_slot_{name}": _nominal(F.coalesce(position, F.lit(count)), count + 1, f"_slot_{name}")
+            for name, position, count in self._level_positions()
         }
-        numbers = {f"_number_{name}": or_zero(self.number(name)) for name in self.features.numbers}
         blocks = [f"{slot}_vector" for slot in slots]
-        encoded = rows.select("*", *slots.values()).withColumns(numbers)
+        encoded = rows.select("*", *slots.values())
         if slots:
             one_hot = OneHotEncoder(inputCols=list(slots), outputCols=blocks, dropLast=True)
             encoded = one_hot.fit(encoded).transform(encoded)
-        assembler = VectorAssembler(
-            inputCols=[*blocks, *numbers], outputCol="features", handleInvalid="keep"
-        )
-        size = {"ml_attr": {"num_attrs": self.width}}
-        vector = F.col("features").alias("features", metadata=size)
-        assembled = assembler.transform(encoded).select(*rows.columns, vector) if self.width else rows
+        return self._concatenate(encoded.drop(*slots), leading, blocks, self.n_indicators, "features")
+
+    def assemble_pairs(self, rows: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
+        """Like ``assemble``, but add ``paired_features``, where two levels of a category share an entry.
+
+        It is -1 for the first of them, 1 for the second and 0 for any other. A cut on either side of 0
+        parts the rows just as one of the two indicators does, so a tree has the same splits to choose
+        from in half the width.
+        """
+        widths = {}
+        for name, position, count in self._level_positions():
+            # Spark ML would take a nominal column with a single value for a number.
+            block, width = f"_pairs_{name}", max(2, math.ceil(count / 2))
+            pair, sign = _nominal(or_zero(F.floor(position / 2)), width, "_pair"), or_zero(position % 2 * 2 - 1)
+            signed = Interaction(inputCols=["_pair", "_sign"], outputCol=block)
+            rows = signed.transform(rows.select("*", pair, sign.alias("_sign"))).drop("_pair", "_sign")
+            widths[block] = width
+        return self._concatenate(rows, leading, list(widths), sum(widths.values()), "paired_features")
+
+    def _level_positions(self) -> list[tuple[str, Column, int]]:
+        """For each category that has levels: its name, the place of a row's level among them, and their count."""
+        starts = accumulate(self.level_counts, initial=0)
+        categories = zip(self.features.categories, starts, self.level_counts)
+        return [(name, F.col(f"{name}_index") - start, count) for name, start, count in categories if count]
+
+    def _concatenate(
+        self, rows: DataFrame, leading: Sequence[str], blocks: Sequence[str], blocks_width: int, output: str
+    ) -> DataFrame:
+        """Replace the categories' ``blocks`` by one vector of the ``leading`` columns, the blocks and the numbers."""
+        kept = [name for name in rows.columns if name not in blocks]
+        if self.width:
+            numbers = {f"_number_{name}": or_zero(self.number(name)) for name in self.features.numbers}
+            assembler = VectorAssembler(inputCols=[*blocks, *numbers], outputCol=output, handleInvalid="keep")
+            vector = F.col(output).alias(output, metadata={"ml_attr": {"num_attrs": blocks_width + len(numbers)}})
+            rows = assembler.transform(rows.withColumns(numbers)).select(*kept, vector)
         if not leading:
-            return assembled
-        joiner = VectorAssembler(inputCols=[*leading, *assembled.columns[len(rows.columns) :]], outputCol="_joined")
-        return joiner.transform(assembled).select(*rows.columns, F.col("_joined").alias("features", metadata=_UNNAMED))
+            return rows
+        joiner = VectorAssembler(inputCols=[*leading, *rows.columns[len(kept) :]], outputCol="_joined")
+        return joiner.transform(rows).select(*kept, F.col("_joined").alias(output, metadata=_UNNAMED))
 
     def null_indexes(self) -> Column:
         """The indexes of a row's null numbers, which its vector cannot tell from zeros."""
@@ -199,10 +227,6 @@ def _indicator_name(category: Column, level: Column) -> Column:
     return F.concat(category, F.lit("="), level)
 
 
-def _slot(position: Column, count: int, name: str) -> Column:
-    """An unseen level takes an extra last slot, which the one-hot stage drops.
-
-    The metadata gives that stage the number of slots, so fitting it reads no data.
-    """
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
-    return F.coalesce(position, F.lit(count)).cast("double").alias(name, metadata=nominal)
+def _nominal(value: Column, n_values: int, name: str) -> Column:
+    """Declare how many values a column takes, so that the stage which expands it reads no data."""
+    return value.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_values}})

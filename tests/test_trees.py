@@ -6,10 +6,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from claimcast.models import task_boosting
-from claimcast.models.learners import Boosting, Forest
+from claimcast.models.learners import TREE_BINS, Boosting, Forest, Stages
+from claimcast.models.preprocessing import PASSTHROUGH
 from claimcast.operators.features import Features
 from claimcast.workspace import materialize
 from tests.support import pairwise_auc
@@ -68,6 +70,25 @@ def test_a_fit_inside_a_task_equals_spark_mls(train, learner):
     assert agrees[in_task.fold != 0].all() and agrees[in_task.fold == 0].mean() > 0.95
 
 
+def test_boosting_on_paired_levels_equals_boosting_on_indicators(spark, train):
+    on_indicators = Stages((GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, maxBins=TREE_BINS),))
+    plain, paired = (learner.fit(train, FEATURES) for learner in (on_indicators, Boosting(10, 3)))
+    assert [model.classifier.stages[-1].numFeatures for model in (plain, paired)] == [5 + 30 + 3, 3 + 15 + 3]
+    assert scores(paired, train) == pytest.approx(scores(plain, train), abs=1e-9)
+    unseen = on_spark(spark, made_up_rows(500, seed=2).assign(code="new"))
+    # Splits that part the training rows alike may send a held-out row either way.
+    assert np.isclose(scores(paired, unseen), scores(plain, unseen), rtol=0, atol=1e-9).mean() > 0.95
+
+
+@pytest.mark.parametrize("n_levels", [1, 2, 5, 6])
+def test_the_cuts_of_paired_levels_are_the_indicators(spark, n_levels):
+    rows = spark.range(n_levels + 1).selectExpr("id app_id", "string(id) code")
+    encoding = PASSTHROUGH.fit(rows.where(F.col("app_id") < n_levels), Features(("code",), ()))
+    for row in encoding.with_vectors(rows).collect():
+        sides = [side for value in row.paired_features.toArray() for side in (value < 0, value > 0)]
+        assert sides[:n_levels] == row.features.toArray().tolist() and not any(sides[n_levels:])
+
+
 def test_a_deep_tree_equals_one_that_tries_every_split():
     # Unlike the labels that a first tree fits, continuous targets leave no ties between different splits.
     random = np.random.default_rng(3)
