@@ -25,6 +25,7 @@ TREE_BINS = 256
 
 # Iterative fits run hundreds of jobs, where tasks smaller than this cost more than they save.
 _ROWS_PER_TASK = 25_000
+_SPARSE_ROWS_PER_TASK = 250_000
 
 # Trees hold and visit every feature of every row, zeros included, so their tasks are sized in such cells:
 # never above the first figure, and down to the second while that makes only a few tasks.
@@ -114,8 +115,8 @@ class Logistic(Learner):
     tolerance: float = 1e-7
 
     def _n_tasks(self, train: DataFrame, n_rows: int) -> int:
-        """Rows stay sparse here, so their width does not matter."""
-        return math.ceil(n_rows / _ROWS_PER_TASK)
+        """The built-in encoding stays sparse here, whatever its width; what the caller's stages add may be dense."""
+        return math.ceil(n_rows / (_ROWS_PER_TASK if self.preprocessing.adds else _SPARSE_ROWS_PER_TASK))
 
     def _stages(self, counts: ClassCounts) -> list:
         # Spark penalises the mean loss rather than the sum, hence the division.
