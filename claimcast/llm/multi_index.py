@@ -175,8 +175,11 @@ class MultiIndex:
             return pa.array(layout.value.shards(cells.to_numpy(), draws.to_numpy()))
 
         fields = "vec_id long, vector array<double>, shard long, cells array<int>"
+        # A query is few bytes but a long traversal, so tasks that are sized by bytes would be far too few.
+        n_tasks = self._spark.sparkContext.defaultParallelism
+        spread = _usable(queries, self.codebooks.dimension).repartition(n_tasks, F.xxhash64("vec_id"))
         with Scratch() as scratch:
-            probes = scratch.store(_usable(queries, self.codebooks.dimension).mapInArrow(probe, fields))
+            probes = scratch.store(spread.mapInArrow(probe, fields))
             # A shard is copied once for each tile of the queries that probe it.
             demand = summarize(probes, "shard", F.ceil(F.count("*") / tile_queries).alias("copies"))
             copies, tile = F.col("copies"), F.xxhash64("shard", "copy")
