@@ -7,24 +7,26 @@ slots each source has then had more than ``w * t - 1`` and fewer than ``w * t +
 al., "Proportionate Progress", 1996), so training may stop anywhere and still see the target mix.
 
 With whole-number weights the schedule repeats after as many slots as their sum. Only that one period
-is worked out slot by slot; every block then finds its slot by arithmetic and a lookup.
+is worked out, in spans that run side by side; every block then finds its slot by arithmetic and a lookup.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.columns import or_zero
 from claimcast.llm.frames import document_key, let, literal_table, packed, per_document, unpacked
-from claimcast.workspace import materialize
+from claimcast.operators.ordering import number_rows
+from claimcast.workspace import Scratch, materialize
 
-# Bounds the period, and with it the number of streams and the tables that are broadcast.
+# Bounds the weights that a caller gives, as their whole period is worked out however small the corpus is.
 LONGEST_PERIOD = 16_384
 
 _RANGES_PER_PARTITION = 8
+_SHORTEST_SPAN = 1024
 
 
 @dataclass(frozen=True)
@@ -82,29 +84,23 @@ def mix_documents(
 def _schedule(docs: DataFrame, targets: Targets | None, block_chars: int, epochs: int, seed: int) -> DataFrame:
     if block_chars < 1 or epochs < 1:
         raise ValueError("block_chars and epochs must be at least 1.")
-    spark = docs.sparkSession
     size = (or_zero(F.length("text")).cast("long") + 1).alias("size")
     sizes = materialize(docs.select(document_key("source", "text").alias("document"), "source", size))
-    streamed, weights = _in_streams(sizes, targets or _levelled_targets(sizes, block_chars))
-    totals = dict(streamed.groupBy("stream").agg(F.sum("size")).collect())
-    weights = [weight if stream in totals else 0 for stream, weight in enumerate(weights)]
-    period = sum(weights)
-    streams = literal_table(
-        spark,
-        [{"stream": stream, "weight": weights[stream], "total": total} for stream, total in totals.items()],
-        "stream int, weight long, total long",
-    ).where(F.col("weight") > 0)
-    phases = materialize(_one_period(spark, weights))
+    named, weighted = _with_targets(sizes, targets) if targets else _levelled(sizes, block_chars)
+    ordered = weighted.where(F.col("weight") > 0).withColumn("unnamed", F.isnull("name"))
+    streams, (period, n_streams) = number_rows(ordered, ["unnamed", "name"], "stream", F.col("weight"), F.lit(1))
+    phases = _one_period(streams, period, n_streams)
 
     def with_slots(blocks: DataFrame) -> DataFrame:
         turns = blocks.withColumn("turn", F.col("block") % F.col("weight"))
         slot = _floor_div(F.col("block"), F.col("weight")) * period + F.col("phase")
-        return turns.join(F.broadcast(phases), ["stream", "turn"], "left").withColumn("slot", slot)
+        return turns.join(phases, ["stream", "turn"], "left").withColumn("slot", slot)
 
     first_missing = streams.withColumn("block", _ceil_div(F.col("total") * epochs, F.lit(block_chars)))
     end = with_slots(first_missing).agg(F.min("slot")).first()[0] or 0
 
-    placed = _with_offsets(streamed, seed).join(F.broadcast(streams), "stream", "left")
+    streamed = named.join(streams.withColumnRenamed("name", "key"), F.col("name").eqNullSafe(F.col("key")), "left")
+    placed = _with_offsets(streamed.select(*sizes.columns, "stream", "weight", "total").fillna({"stream": -1}), seed)
     return with_slots(_cut_into_blocks(placed, block_chars, epochs)).select(
         "document",
         "source",
@@ -120,29 +116,20 @@ def _schedule(docs: DataFrame, targets: Targets | None, block_chars: int, epochs
     )
 
 
-def _levelled_targets(sizes: DataFrame, block_chars: int, period: int = 4096) -> Targets:
-    """Weights in proportion to the blocks that the sources fill, each cut back to the average size.
-
-    Weights are rounded down to fit the period, so no small source runs out early. Sources too small for
-    two of its slots are pooled, which also bounds the rows that are collected.
-    """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("size"))
-    allowance = F.least("size", F.lit(math.ceil(sources.agg(F.avg("size")).first()[0] or 1)))
-    total = sources.agg(F.sum(allowance)).first()[0] or 1
-    streams = sources.groupBy(F.when(allowance / total * period >= 2, F.col("source"))).agg(F.sum(allowance))
-    blocks = {name: math.ceil(chars / block_chars) for name, chars in streams.collect()}
-    weights = {name: count * period // max(period, sum(blocks.values())) for name, count in blocks.items()}
-    others = weights.pop(None, 0)
-    return Targets(weights, others)
+def _levelled(sizes: DataFrame, block_chars: int) -> tuple[DataFrame, DataFrame]:
+    """Like ``_with_targets``, with a stream per source that weighs the blocks it fills up to the average size."""
+    named = sizes.withColumn("name", F.col("source"))
+    streams = materialize(named.groupBy("name").agg(F.sum("size").alias("total")))
+    allowance = F.least("total", F.lit(math.ceil(streams.agg(F.avg("total")).first()[0] or 1)))
+    return named, streams.withColumn("weight", _ceil_div(allowance, F.lit(block_chars)))
 
 
-def _in_streams(sizes: DataFrame, targets: Targets) -> tuple[DataFrame, list[int]]:
-    """Number the named sources in order and the others last; also give each stream's weight."""
-    names = sorted(targets.weights)
-    numbers = [{"source": name, "stream": stream} for stream, name in enumerate(names)]
-    named = literal_table(sizes.sparkSession, numbers, "source string, stream int")
-    streamed = sizes.join(F.broadcast(named), "source", "left").fillna({"stream": len(names)})
-    return streamed, [*(targets.weights[name] for name in names), targets.others]
+def _with_targets(sizes: DataFrame, targets: Targets) -> tuple[DataFrame, DataFrame]:
+    """The documents with the ``name`` of their stream, and every stream's ``weight`` and ``total`` size."""
+    records = [{"source": name, "name": name, "weight": weight} for name, weight in targets.weights.items()]
+    given = literal_table(sizes.sparkSession, records, "source string, name string, weight long")
+    named = sizes.join(F.broadcast(given), "source", "left").fillna({"weight": targets.others})
+    return named.drop("weight"), named.groupBy("name", "weight").agg(F.sum("size").alias("total"))
 
 
 def _draw(seed: int) -> Column:
@@ -180,37 +167,90 @@ def _cut_into_blocks(placed: DataFrame, block_chars: int, epochs: int) -> DataFr
     return blocks.withColumns({"start": start, "length": stop - start})
 
 
-def _one_period(spark: SparkSession, weights: Sequence[int]) -> DataFrame:
-    """Run earliest-deadline-first for one period: the ``phase`` of each stream's every ``turn``."""
-    period = sum(weights)
+def _one_period(streams: DataFrame, period: int, n_streams: int) -> DataFrame:
+    """Run earliest-deadline-first for one period: the ``phase`` of each stream's every ``turn``.
+
+    No slot is idle, so counting tells how many blocks wait at any time, and they are always those due
+    last. A span therefore needs no other span's result. It replays the earlier releases that are not
+    yet due, keeping after each only as many blocks as the queue has held at its shortest since.
+    The length of the spans has no effect on the schedule.
+    """
+    # A span replays up to one block of every stream, which should not outnumber its own slots.
+    length = max(_SHORTEST_SPAN, n_streams)
+    partitions = int(streams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with Scratch() as scratch:
+        releases = scratch.store(_releases(streams, period, length, partitions))
+        queued = scratch.store(_with_queue_lengths(releases, period))
+        spans = queued.groupBy("span").agg(F.min("release").alias("opening"), F.min("waiting").alias("fewest"))
+
+        last_span = _floor_div(F.array_max(F.col("blocks.deadline")) - 1, F.lit(length))
+        reached = queued.withColumn("span", F.explode(F.sequence("span", last_span)))
+        not_due = F.filter("blocks", lambda block: block["deadline"] > F.col("span") * length)
+        fewest = F.when(F.col("release") >= F.col("opening"), F.col("fewest_onward")).otherwise(F.col("fewest"))
+        since = Window.partitionBy("release").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+        step = F.struct("release", F.coalesce(F.min(fewest).over(since), "waiting").alias("waiting"), "blocks")
+        steps = reached.withColumn("blocks", not_due).join(spans, "span").select("span", "opening", step.alias("step"))
+
+        by_span = steps.repartition(partitions, "span").groupBy("span", "opening")
+        gathered = by_span.agg(F.sort_array(F.collect_list("step")).alias("steps"))
+        order = gathered.select("opening", F.posexplode(_served(F.col("steps"), F.col("opening"))).alias("at", "block"))
+        return materialize(order.select("block.stream", "block.turn", (F.col("opening") + F.col("at")).alias("phase")))
+
+
+def _releases(streams: DataFrame, period: int, span_length: int, partitions: int) -> DataFrame:
+    """One row per ``release`` time of the period, with its ``span`` and the ``blocks`` that it sets free."""
+    first, turn, weight = F.col("first"), F.col("turn"), F.col("weight")
+    # Listing the turns in two steps spreads a heavy stream over all tasks.
+    batches = streams.withColumn("first", F.explode(F.sequence(F.lit(0), weight - 1, F.lit(span_length))))
+    spread = batches.repartition(partitions, "stream", "first")
+    turns = spread.withColumn("turn", F.explode(F.sequence(first, F.least(first + span_length, weight) - 1)))
+    block = F.struct(_deadline(turn, weight, period).alias("deadline"), "stream", "turn")
+    releases = turns.groupBy(_release(turn, weight, period).alias("release")).agg(F.collect_list(block).alias("blocks"))
+    return releases.withColumn("span", _floor_div(F.col("release"), F.lit(span_length)))
+
+
+def _with_queue_lengths(releases: DataFrame, period: int) -> DataFrame:
+    """Add how many blocks are ``waiting`` just before the next release, and the ``fewest_onward`` in the span."""
+    count, across, within = F.size("blocks"), Window.orderBy("span"), Window.partitionBy("span").orderBy("release")
+    subtotals = releases.groupBy("span").agg(F.sum(count).alias("count"), F.min("release").alias("opening"))
+    spans = subtotals.select(
+        "span",
+        (F.sum("count").over(across) - F.col("count")).alias("earlier"),
+        F.lead("opening").over(across).alias("closing"),
+    )
+    until = F.coalesce(F.lead("release").over(within), "closing", F.lit(period))
+    queued = releases.join(spans, "span").withColumn("waiting", F.col("earlier") + F.sum(count).over(within) - until)
+    onward = Window.partitionBy("span").orderBy(F.desc("release"))
+    return queued.select(*releases.columns, "waiting", F.min("waiting").over(onward).alias("fewest_onward"))
+
 
-    def serve(state: Column, slot: Column) -> Column:
-        def bid(block: Column, stream: Column) -> Column:
-            weight = F.nullif(F.col("weights")[stream], F.lit(0))
-            due = F.struct(_deadline(block, weight, period).alias("deadline"), stream.alias("stream"))
-            return F.when(_release(block, weight, period) <= slot, due)
+def _served(steps: Column, opening: Column) -> Column:
+    """The blocks in the order of their slots, from the slot ``opening`` on."""
 
-        def served(winner: Column) -> Column:
-            done = F.transform(state["done"], lambda blocks, stream: blocks + (stream == winner).cast("long"))
-            return F.struct(done.alias("done"), F.array_append(state["order"], winner).alias("order"))
+    def advance(state: Column, step: Column) -> Column:
+        def serve(queue: Column) -> Column:
+            count = F.greatest(F.size(queue) - step["waiting"], F.lit(0)).cast("int")
+            shown = F.slice(queue, 1, F.when(step["release"] >= opening, count).otherwise(0))
+            rest = F.slice(queue, count + 1, F.size(queue) - count)
+            return F.struct(rest.alias("queue"), F.concat(state["order"], shown).alias("order"))
 
-        return let(F.array_min(F.transform(state["done"], bid))["stream"], served)
+        return let(F.sort_array(F.concat(state["queue"], step["blocks"])), serve)
 
-    none_done = F.array_repeat(F.lit(0).cast("long"), len(weights))
-    start = F.struct(none_done.alias("done"), F.array().cast("array<int>").alias("order"))
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    table = literal_table(spark, [{"weights": list(weights)}], "weights array<long>")
-    order = table.select(F.posexplode(F.aggregate(slots, start, serve)["order"]).alias("phase", "stream"))
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1
-    return order.withColumn("turn", turn.cast("long"))
+    empty = F.array().cast("array<struct<deadline: long, stream: long, turn: long>>")
+    return F.aggregate(steps, F.struct(empty.alias("queue"), empty.alias("order")), advance)["order"]
 
 
 def _release(block: Column, weight: Column, period: int) -> Column:
-    return _floor_div(block * period, weight)
+    return _floor_div(_wide(block) * period, weight)
 
 
 def _deadline(block: Column, weight: Column, period: int) -> Column:
-    return _ceil_div((block + 1) * period, weight)
+    return _ceil_div(_wide(block + 1) * period, weight)
+
+
+def _wide(block: Column) -> Column:
+    """Block numbers and the period both grow with the corpus, so their product may not fit a long."""
+    return block.cast("decimal(19, 0)")
 
 
 def _floor_div(dividend: Column, divisor: Column) -> Column:

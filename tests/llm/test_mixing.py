@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from claimcast.llm import jobs
+from claimcast.llm import jobs, mixing
 from claimcast.llm.mixing import Targets, mix_documents, schedule_blocks
 from tests.llm.support import frame, rows_of
 
@@ -64,6 +64,30 @@ def test_a_heavy_source_waits_for_its_release_times(spark, configure):
     assert rows_of(schedule_blocks(docs.repartition(5), Targets(weights), 100, epochs=2)) == sorted(map(tuple, parts))
 
 
+def test_thousands_of_sources_and_a_hot_one_each_have_their_own_schedule(spark):
+    sources = [f"site{n}" for n in range(5000)] * 2 + ["hot"] * 5000
+    docs = frame(spark, "documents", [(n, "nine char", None, source) for n, source in enumerate(sources)])
+    chosen = [part for part in schedule_blocks(docs, block_chars=10).collect() if part.selected]
+    weights, period = dict.fromkeys(sources, 2) | {"hot": 3}, 10_003
+    assert len(chosen) == period and Counter(part.source for part in chosen) == weights
+    assert sorted(part.slot for part in chosen) == list(range(period))
+    for part in chosen:
+        share = Fraction(weights[part.source], period)
+        assert part.target_weight == float(share)
+        assert (part.release, part.deadline) == (math.floor(part.block / share), math.ceil((part.block + 1) / share))
+        assert part.release <= part.slot < part.deadline
+
+
+@pytest.mark.parametrize("span", [1, 100])
+def test_spans_join_up_to_the_slot_by_slot_schedule(spark, monkeypatch, span):
+    monkeypatch.setattr(mixing, "_SHORTEST_SPAN", span)
+    chance = random.Random(span)
+    weights = {f"site{n}": chance.randint(1, chance.choice([3, 20, 300])) for n in range(25)}
+    docs = frame(spark, "documents", [(0, "x" * (weight - 1), None, source) for source, weight in weights.items()])
+    blocks = rows_of(schedule_blocks(docs, Targets(weights), 1), "slot", "source", "block", "release", "deadline")
+    assert blocks == earliest_deadline_first(weights, sum(weights.values()))
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, "a"), (1, "", None, "a"), (2, None, None, None), (2, None, None, None)]
     docs = frame(spark, "documents", [*rows, (3, "x" * 100_000, None, "barred")])
