@@ -56,9 +56,10 @@ def schedule_blocks(
     A row has ``doc_id``, ``source``, ``target_weight`` (a share of 1), ``epoch``, the part's ``start``
     and ``length`` in the document, and its ``block``, ``release``, ``deadline`` and ``slot``.
 
-    Each source is gone through ``epochs`` times. The mixture ends at the first slot whose source has
-    run out, and ``selected`` marks the parts before it. Without ``targets``, sources weigh as much as
-    they hold, but none more than the average source. A source without documents is taken out of the
+    Each source is gone through ``epochs`` times, and ``selected`` marks the parts inside the mixture.
+    Without ``targets``, every source is selected up to the size of the average source, rounded up to a
+    block, and weighs as much; a smaller one therefore loses nothing. With ``targets``, the mixture ends
+    at the first slot whose source has run out. A source without documents is taken out of the
     targets. Documents of a source with weight 0 get one unselected row without a block. Null ids and
     repeated rows are placed like any others, and other columns are ignored.
     """
@@ -86,7 +87,7 @@ def _schedule(docs: DataFrame, targets: Targets | None, block_chars: int, epochs
         raise ValueError("block_chars and epochs must be at least 1.")
     size = (or_zero(F.length("text")).cast("long") + 1).alias("size")
     sizes = materialize(docs.select(document_key("source", "text").alias("document"), "source", size))
-    named, weighted = _with_targets(sizes, targets) if targets else _levelled(sizes, block_chars)
+    named, weighted = _with_targets(sizes, targets) if targets else _levelled(sizes, block_chars, epochs)
     ordered = weighted.where(F.col("weight") > 0).withColumn("unnamed", F.isnull("name"))
     streams, (period, n_streams) = number_rows(ordered, ["unnamed", "name"], "stream", F.col("weight"), F.lit(1))
     phases = _one_period(streams, period, n_streams)
@@ -96,8 +97,12 @@ def _schedule(docs: DataFrame, targets: Targets | None, block_chars: int, epochs
         slot = _floor_div(F.col("block"), F.col("weight")) * period + F.col("phase")
         return turns.join(phases, ["stream", "turn"], "left").withColumn("slot", slot)
 
-    first_missing = streams.withColumn("block", _ceil_div(F.col("total") * epochs, F.lit(block_chars)))
-    end = with_slots(first_missing).agg(F.min("slot")).first()[0] or 0
+    if targets:
+        first_missing = streams.withColumn("block", _ceil_div(F.col("total") * epochs, F.lit(block_chars)))
+        end = with_slots(first_missing).agg(F.min("slot")).first()[0] or 0
+    else:
+        # Levelled weights are the sources' allowances in blocks, so one period holds exactly those.
+        end = period
 
     streamed = named.join(streams.withColumnRenamed("name", "key"), F.col("name").eqNullSafe(F.col("key")), "left")
     placed = _with_offsets(streamed.select(*sizes.columns, "stream", "weight", "total").fillna({"stream": -1}), seed)
@@ -116,12 +121,12 @@ def _schedule(docs: DataFrame, targets: Targets | None, block_chars: int, epochs
     )
 
 
-def _levelled(sizes: DataFrame, block_chars: int) -> tuple[DataFrame, DataFrame]:
+def _levelled(sizes: DataFrame, block_chars: int, epochs: int) -> tuple[DataFrame, DataFrame]:
     """Like ``_with_targets``, with a stream per source that weighs the blocks it fills up to the average size."""
     named = sizes.withColumn("name", F.col("source"))
     streams = materialize(named.groupBy("name").agg(F.sum("size").alias("total")))
     allowance = F.least("total", F.lit(math.ceil(streams.agg(F.avg("total")).first()[0] or 1)))
-    return named, streams.withColumn("weight", _ceil_div(allowance, F.lit(block_chars)))
+    return named, streams.withColumn("weight", _ceil_div(allowance * epochs, F.lit(block_chars)))
 
 
 def _with_targets(sizes: DataFrame, targets: Targets) -> tuple[DataFrame, DataFrame]:

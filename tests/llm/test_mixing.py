@@ -88,6 +88,20 @@ def test_spans_join_up_to_the_slot_by_slot_schedule(spark, monkeypatch, span):
     assert blocks == earliest_deadline_first(weights, sum(weights.values()))
 
 
+@pytest.mark.parametrize("epochs", [1, 2])
+def test_small_sources_keep_every_document_in_a_long_mixture(spark, epochs):
+    counts = Counter({None: 1, "rare": 1, "few": 11, "some": 1501, "many": 3002, "hot": 19_484})
+    docs = frame(spark, "documents", [(n, "four", None, source) for n, source in enumerate(counts.elements())])
+    kept = Counter(row.source for row in mix_documents(docs, block_chars=10, epochs=epochs).select("source").collect())
+    assert kept == {source: min(count, 4000) * epochs for source, count in counts.items()}
+
+
+def test_a_large_source_stops_at_its_allowance(spark):
+    docs = frame(spark, "documents", [(n, "nine char", None, "hot" if n else None) for n in range(10_000)])
+    kept = Counter(row.source for row in mix_documents(docs, block_chars=10).select("source").collect())
+    assert kept == {None: 1, "hot": 5000}
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, "a"), (1, "", None, "a"), (2, None, None, None), (2, None, None, None)]
     docs = frame(spark, "documents", [*rows, (3, "x" * 100_000, None, "barred")])
