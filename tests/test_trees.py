@@ -1,4 +1,4 @@
-"""The tree learners, and the in-task boosting of small searches against Spark ML's."""
+"""The tree learners."""
 
 from dataclasses import replace
 
@@ -9,7 +9,6 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from claimcast.models import task_boosting
 from claimcast.models.learners import TREE_BINS, Boosting, Forest, Stages
 from claimcast.models.preprocessing import PASSTHROUGH
 from claimcast.operators.features import Features
@@ -53,23 +52,6 @@ def train(spark, rows):
     return on_spark(spark, rows)
 
 
-@pytest.mark.parametrize(
-    "learner",
-    [
-        Boosting(n_estimators=12, max_depth=1),
-        Boosting(n_estimators=6, max_depth=3, learning_rate=0.2),
-        Boosting(n_estimators=8, max_depth=3, gamma=60.0, positive_weight=2.5),
-    ],
-)
-def test_a_fit_inside_a_task_equals_spark_mls(train, learner):
-    rows = train.withColumn("fold", (F.col("app_id") % 3).cast("int"))
-    model = learner.fit(rows.where("fold != 0"), FEATURES)
-    in_task = task_boosting.score_in_tasks([(learner, 0)], {0: model.encoding.with_vectors(rows)}).toPandas()
-    agrees = np.isclose(in_task.score, scores(model, rows), rtol=0, atol=1e-9)
-    # Splits that part the training rows alike may send a held-out row either way.
-    assert agrees[in_task.fold != 0].all() and agrees[in_task.fold == 0].mean() > 0.95
-
-
 def test_boosting_on_paired_levels_equals_boosting_on_indicators(spark, train):
     on_indicators = Stages((GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, maxBins=TREE_BINS),))
     plain, paired = (learner.fit(train, FEATURES) for learner in (on_indicators, Boosting(10, 3)))
@@ -89,59 +71,13 @@ def test_the_cuts_of_paired_levels_are_the_indicators(spark, n_levels):
         assert sides[:n_levels] == row.features.toArray().tolist() and not any(sides[n_levels:])
 
 
-def test_a_deep_tree_equals_one_that_tries_every_split():
-    # Unlike the labels that a first tree fits, continuous targets leave no ties between different splits.
-    random = np.random.default_rng(3)
-    x = random.integers(-3, 4, (800, 12)) * (random.random((800, 12)) < 0.4)
-    targets, weights, expected = random.normal(size=800) + x[:, 0], random.uniform(0.5, 2, 800), np.zeros(800)
-
-    def worth(members: np.ndarray) -> float:
-        return (members @ (weights * targets)) ** 2 / (members @ weights)
-
-    def grow(members: np.ndarray, depth: int) -> None:
-        sides = [members & (column <= value) for column in x.T for value in np.unique(column[members])[:-1]]
-        expected[members] = np.average(targets[members], weights=weights[members])
-        if sides and depth:
-            left = max(sides, key=lambda side: worth(side) + worth(members & ~side))
-            grow(left, depth - 1)
-            grow(members & ~left, depth - 1)
-
-    grow(np.ones(800, bool), 11)
-    indices, values = pa.array([np.flatnonzero(row) for row in x]), pa.array([row[row != 0] * 1.0 for row in x])
-    bins = task_boosting.Bins(indices, values, np.ones(800, bool))
-    assert len(set(expected)) > 200
-    assert task_boosting.grow_tree(bins, targets, weights, 11, 0) == pytest.approx(expected)
-
-
-def test_each_tree_has_one_draw_of_rows_and_fits_what_is_left(rows, monkeypatch):
-    grow_tree, calls = task_boosting.grow_tree, []
-
-    def recorded(bins, targets, weights, *limits):
-        calls.append((targets, weights, grow_tree(bins, targets, weights, *limits)))
-        return calls[-1][2].copy()
-
-    monkeypatch.setattr(task_boosting, "grow_tree", recorded)
-    label, training = rows.label.to_numpy(), np.arange(len(rows)) % 5 > 0
-    numbers = pa.array(rows[["letters", "offset"]].to_numpy().tolist())
-    bins = task_boosting.Bins(pa.array([[0, 1]] * len(rows)), numbers, training)
-    task_boosting.boost(bins, label, training, Boosting(6, 4, subsample=0.6, learning_rate=0.5))
-
-    margins = calls[0][2]
-    for targets, weights, tree in calls[1:]:
-        assert targets == pytest.approx(4 * (label - 1 / (1 + np.exp(-2 * margins))))
-        assert not weights[~training].any() and 0.55 < weights[training].mean() < 0.65
-        # Rows outside the draw shape no level of the tree.
-        assert (grow_tree(bins, np.where(weights > 0, targets, 1e6), weights, 4, 0) == tree).all()
-        margins = margins + 0.5 * tree
-    assert len({weights.tobytes() for _, weights, _ in calls}) == 6
-
-
-def test_bins_follow_the_data_however_small_its_values():
+def test_bins_follow_the_data_however_small_its_values(spark):
     rates = np.random.default_rng(0).normal(size=3000) * 1e-4
-    label, everyone = (rates > 2e-5).astype(int), np.ones(len(rates), bool)
-    bins = task_boosting.Bins(pa.array([[0]] * len(rates)), pa.array(rates[:, None].tolist()), everyone)
-    assert len(bins.zero_of) == 256
-    assert pairwise_auc(label, task_boosting.boost(bins, label, everyone, Boosting(1, 1))) > 0.99
+    label = (rates > 2e-5).astype("int32")
+    rows = on_spark(spark, pd.DataFrame({"app_id": np.arange(len(rates)), "unit": "a", "rate": rates, "label": label}))
+    model = Boosting(1, 1).fit(rows, Features(("unit",), ("rate",)))
+    assert model.classifier.stages[-1].getMaxBins() == 256
+    assert pairwise_auc(label, scores(model, rows)) > 0.99
 
 
 def test_forest_grows_to_full_depth_on_a_root_of_the_features(spark, rows, train):

@@ -31,7 +31,7 @@ def test_package_is_shipped_once(spark):
     ship_package(spark)
     ship_package(spark)
     (name,) = [file.rsplit("/")[-1] for file in spark.sparkContext.listFiles if "/claimcast-" in file]
-    assert "claimcast/models/task_boosting.py" in zipfile.ZipFile(SparkFiles.get(name)).namelist()
+    assert "claimcast/models/tabled.py" in zipfile.ZipFile(SparkFiles.get(name)).namelist()
 
 
 def test_small_files_round_trip(spark, tmp_path):
