@@ -35,8 +35,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document's text without the runs of 3 lines or 200 characters that came before."""
-    cleaned = line_dedup.remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Give each document's text without the boilerplate and the runs of 3 lines or 200 characters that came before."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.remove_repeated_runs(docs, min_documents=line_dedup.BOILERPLATE_DOCUMENTS)
     return cleaned.select("doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
 
 

@@ -1,7 +1,7 @@
 """Removal of repeated runs of lines, found by winnowing over line hashes. SQL functions only.
 
 A run of consecutive lines is *long* if it has ``min_lines`` lines or ``min_chars`` characters. A line
-is deleted exactly when it lies in a long run that also starts at an earlier place, in order of
+is deleted when it lies in a long run that also starts at an earlier place, in order of
 document id and line number. The first occurrence of every line therefore stays.
 
 1. From every line starts a window, the shortest long run there. Its smallest line hash is a
@@ -12,6 +12,9 @@ document id and line number. The first occurrence of every line therefore stays.
    each other would be quadratic, and extending against the first alone would miss runs, so all
    grow at once and those whose extensions hash alike still match.
 4. Each match but the earliest is deleted. Overlapping matches add up to the whole repeated run.
+
+Boilerplate is often one short line. Given ``min_documents``, a line that so many documents hold is
+a long run by itself, however short; these lines are found by an exact count over all documents.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +23,15 @@ from pyspark.sql import functions as F
 from claimcast.llm.frames import document_key, indexes, let, packed, per_document, summarize, unpacked
 from claimcast.workspace import Scratch, materialize
 
+# Two documents may share a short line by chance; from this many on it is taken for boilerplate.
+BOILERPLATE_DOCUMENTS = 3
+
 _BLANKS = " \t\r"
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, min_documents: int | None = None
+) -> DataFrame:
     """Return every row of ``docs`` with its ``text`` cleaned and ``removed_lines`` (numbered from 0).
 
     Lines end at line feeds and are compared without outer blanks. Blank lines neither count towards
@@ -31,13 +39,16 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     is repeated in full becomes empty. A null id sorts first. Rows that repeat both id and text are
     one document and share its result. Other columns pass through.
     """
-    if min_lines < 1 or min_chars < 1:
-        raise ValueError("min_lines and min_chars must be at least 1.")
+    if min_lines < 1 or min_chars < 1 or (min_documents is not None and min_documents < 1):
+        raise ValueError("min_lines, min_chars and min_documents must be at least 1.")
     runs, document = _Runs(min_lines, min_chars), document_key("text")
     with Scratch() as scratch:
         outlines = scratch.store(docs.select(document.alias("document"), _outline(F.col("text")).alias("lines")))
         matches = scratch.store(_extended(_repeated_fingerprints(outlines, runs), outlines, runs))
-        deletions = materialize(_later_lines(matches))
+        later = _later_lines(matches)
+        if min_documents is not None:
+            later = later.unionByName(_later_boilerplate(outlines, min_chars, min_documents))
+        deletions = materialize(later.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("removed")))
     joined = packed(docs, document=document).join(per_document(deletions), "document", "left")
     text, removed = F.col("row.text"), F.col("removed")
     return unpacked(
@@ -123,12 +134,22 @@ def _extended(repeated: DataFrame, outlines: DataFrame, runs: _Runs) -> DataFram
 
 
 def _later_lines(matches: DataFrame) -> DataFrame:
-    """Per document, the sorted numbers of the lines in matches that are not the earliest."""
+    """The ``document`` and ``number`` of the lines in matches that are not the earliest."""
     position = F.struct("document", "first")
     earliest = summarize(matches, "content", F.min(position).alias("earliest"))
     later = matches.join(earliest, "content").where(position > F.col("earliest"))
-    lines = later.select("document", F.explode(F.sequence("first", "last")).alias("number"))
-    return lines.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("removed"))
+    return later.select("document", F.explode(F.sequence("first", "last")).alias("number"))
+
+
+def _later_boilerplate(outlines: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
+    """The same for all but the earliest copy of each short line that ``min_documents`` documents hold."""
+    short = outlines.select("document", F.inline("lines")).where(F.col("chars") < min_chars)
+    lines = short.select("document", "number", F.struct("hash", "chars").alias("content"))
+    position = F.struct("document", "number")
+    holders = lines.groupBy("content", "document").agg(F.min("number").alias("number"))
+    counted = summarize(holders, "content", F.count("*").alias("n"), F.min(position).alias("earliest"))
+    common = counted.where(F.col("n") >= min_documents)
+    return lines.join(common, "content").where(position > F.col("earliest")).select("document", "number")
 
 
 def _without_lines(text: Column, removed: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimcast.llm import jobs, language_id
 from claimcast.llm.frames import document_key, per_document
 from claimcast.llm.language_model import LanguageModel
-from claimcast.llm.line_dedup import remove_repeated_runs
+from claimcast.llm.line_dedup import BOILERPLATE_DOCUMENTS, remove_repeated_runs
 from claimcast.llm.mixing import mix_documents
 from claimcast.llm.near_duplicates import drop_near_duplicates
 from claimcast.workspace import Scratch, materialize
@@ -34,11 +34,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that came before, and bring ``n_chars`` up to date.
+    """Delete the boilerplate and the runs of lines that came before, and bring ``n_chars`` up to date.
 
     A document that is left with only white space goes; one that was null or blank already stays.
     """
-    cleaned = remove_repeated_runs(docs.select(COLUMNS))
+    cleaned = remove_repeated_runs(docs.select(COLUMNS), min_documents=BOILERPLATE_DOCUMENTS)
     left = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 

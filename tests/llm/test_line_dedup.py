@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -7,16 +9,18 @@ from claimcast.llm.line_dedup import remove_repeated_runs
 from tests.llm.support import frame, rows_of
 
 
-def brute_force(docs: list[tuple], min_lines: int, min_chars: int) -> list[tuple]:
+def brute_force(docs: list[tuple], min_lines: int, min_chars: int, min_documents: float = math.inf) -> list[tuple]:
     """Look at every long run of up to eight lines, in order, and delete those seen before."""
     seen, cleaned = set(), []
+    holders = Counter(line for _, text in docs for line in {line.strip(" \t\r") for line in text.split("\n")})
     for doc_id, text in sorted(docs):
         lines, removed = text.split("\n"), set()
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
         for start in range(len(filled)):
             for stop in range(start + 1, min(start + 8, len(filled)) + 1):
                 numbers, run = zip(*filled[start:stop])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+                is_boilerplate = len(run) == 1 and holders[run[0]] >= min_documents
+                if run in seen and (is_boilerplate or len(run) >= min_lines or sum(map(len, run)) >= min_chars):
                     removed.update(range(numbers[0], numbers[-1] + 1))
                 seen.add(run)
         rest = [line for number, line in enumerate(lines) if number not in removed]
@@ -25,13 +29,28 @@ def brute_force(docs: list[tuple], min_lines: int, min_chars: int) -> list[tuple
 
 
 def test_equals_brute_force_on_realistic_documents(spark, medium_dir, stays_in_jvm):
-    result = jobs.deduplicated_lines(spark, medium_dir)
-    expected = brute_force(rows_of(jobs.read_table(spark, medium_dir, "documents"), "doc_id", "text"), 3, 200)
+    docs = jobs.read_table(spark, medium_dir, "documents")
+    result = remove_repeated_runs(docs)
+    expected = brute_force(rows_of(docs, "doc_id", "text"), 3, 200)
     assert rows_of(result, "doc_id", "text", "removed_lines") == expected
     assert 50 < sum(bool(removed) for *_, removed in expected) < 300
     stays_in_jvm(result)
 
 
+def test_the_job_also_removes_boilerplate_from_realistic_documents(spark, medium_dir, stays_in_jvm):
+    result = jobs.deduplicated_lines(spark, medium_dir)
+    expected = brute_force(rows_of(jobs.read_table(spark, medium_dir, "documents"), "doc_id", "text"), 3, 200, 3)
+    assert rows_of(result, "doc_id", "text", "removed_lines") == expected
+    stays_in_jvm(result)
+
+
+def test_a_short_line_in_many_documents_stays_only_once(spark):
+    rows = [(None, "menu\na\nmenu"), *[(1, "pair\nb\n menu")] * 2, (2, "menu\nc\npair"), (3, "own\nd\nown\ne\nown")]
+    cleaned = remove_repeated_runs(frame(spark, "documents", rows), min_documents=3)
+    texts = ["menu\na", "pair\nb", "pair\nb", "c\npair", "own\nd\nown\ne\nown"]
+    assert [text for _, text in rows_of(cleaned, "doc_id", "text")] == texts
+
+
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 99), (3, 8), (5, 99)])
 def test_equals_brute_force_where_lines_repeat_in_many_contexts(spark, min_lines, min_chars):
     chance, lines = random.Random(min_lines), ["a", "b", "c", " c\r", "dddd", "eeeeeeeee", "", " "]
