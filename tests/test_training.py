@@ -1,15 +1,19 @@
 """The single-model jobs, with their full settings."""
 
+import threading
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from claimcast.models.fitted import Model
-from claimcast.models.learners import Boosting, Forest, Logistic, OneClassError
+from claimcast.models.learners import Boosting, ClassCounts, Forest, Logistic, OneClassError, Stages
 from claimcast.models.preprocessing import allowance_rates
 from claimcast.plans import features, inputs, samples, scoring, training
+from claimcast.session import run_together
 from claimcast.settings import Settings
 from tests import made_up
 from tests.support import assert_same_rows, letter, pairwise_auc, write_tables
@@ -87,6 +91,25 @@ def test_features_of_test_rows_do_not_reach_the_model(spark, messy_dir, tmp_path
     assert_same_rows(after, before)
 
 
+@pytest.mark.parametrize(("tasks_per_core", "patience", "side_by_side"), [(1, 120, True), (2, 5, False)])
+def test_only_fits_that_fill_the_cluster_take_turns(spark, monkeypatch, tasks_per_core, patience, side_by_side):
+    meeting, met = threading.Barrier(2, timeout=patience), []
+
+    class WaitsForAnotherFit(Estimator):
+        def _fit(self, rows):
+            try:
+                meeting.wait()
+                met.append((True, rows.count()))
+            except threading.BrokenBarrierError:
+                met.append((False, rows.count()))
+            return PipelineModel([])
+
+    monkeypatch.setattr(Stages, "_n_tasks", lambda *call: tasks_per_core * spark.sparkContext.defaultParallelism)
+    train = spark.range(10).selectExpr("id app_id", "int(id % 2) label", "id features")
+    run_together(spark, lambda rows: Stages((WaitsForAnotherFit(),)).fit_encoded(rows, ClassCounts(5, 5)), [train] * 2)
+    assert met == [(side_by_side, 10)] * 2
+
+
 def test_scoring_works_in_a_session_that_has_observed_metrics(spark, small_dir):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     assert training.fit_logistic(spark, small_dir).where("score > 0").count() > 0
