@@ -149,6 +149,16 @@ def test_csv_round_trip_of_random_control_characters(spark, tmp_path):
     assert_same_rows(read_csv_source(spark, str(tmp_path / "export"), REJECTIONS).drop(MALFORMED), original)
 
 
+def test_the_export_of_one_large_partition_is_read_by_several_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 2**20})
+    original = spark.range(510_000, numPartitions=1).selectExpr("id app_id", "concat('a\n', id) cited_ref")
+    csv_writer(original).csv(str(tmp_path / "export"))
+    parsed = read_csv_source(spark, str(tmp_path / "export"), CITATIONS)
+    read = parsed.selectExpr("*", "spark_partition_id() task").toArrow().sort_by("app_id")
+    assert max(read["task"].value_counts().field("counts").to_pylist()) <= 250_000
+    assert read.select(original.columns).to_pydict() == original.toArrow().to_pydict()
+
+
 @pytest.fixture
 def csv_dir(tmp_path):
     for source in PROSECUTION_SOURCES[:2]:
