@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from claimcast.models.learners import TREE_BINS, Boosting, Forest, Stages
@@ -96,6 +97,31 @@ def test_trees_do_not_depend_on_how_the_rows_are_partitioned(train, learner):
     assert (scores(plain, train) == scores(shuffled, train)).all()
 
 
+@pytest.fixture
+def tasks_of(monkeypatch):
+    """On a cluster of six cores, list how many partitions the rows have in each call of a Spark ML method."""
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+
+    def watch(stage: type, method: str) -> list[int]:
+        call, seen = getattr(stage, method), []
+        monkeypatch.setattr(stage, method, lambda it, rows: seen.append(rows.rdd.getNumPartitions()) or call(it, rows))
+        return seen
+
+    return watch
+
+
+def numbered_rows(spark, size: int):
+    return spark.range(size, numPartitions=8).selectExpr("id app_id", "id % 10 letters", "int(id % 10 > 6) label")
+
+
+@pytest.mark.parametrize(("size", "given", "n_tasks"), [(200_000, {}, 6), (400_000, {}, 6), (99_000, {"cores": 3}, 3)])
+def test_the_tasks_of_a_large_forest_do_not_grow_with_its_rows(spark, tasks_of, size, given, n_tasks):
+    rows, fitting = numbered_rows(spark, size), tasks_of(RandomForestClassifier, "_fit")
+    model = Forest(2, 2, **given).fit(rows, Features((), ("letters",)))
+    assert fitting == [n_tasks]
+    assert model.score(rows).where("prediction = label").count() == size
+
+
 def test_a_wide_vocabulary(spark):
     rows = spark.range(9000).selectExpr("id app_id", "string(if(id % 3 = 0, 0, id)) code", "int(id % 3 = 0) label")
     model = Boosting(2, 2).fit(materialize(rows), Features(("code",), ()))
