@@ -7,11 +7,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from claimcast.models.learners import TREE_BINS, Boosting, Forest, Stages
 from claimcast.models.preprocessing import PASSTHROUGH
+from claimcast.models.validation import Folds, out_of_fold_scores
 from claimcast.operators.features import Features
 from claimcast.workspace import materialize
 from tests.support import pairwise_auc
@@ -122,6 +123,14 @@ def test_the_tasks_of_a_large_forest_do_not_grow_with_its_rows(spark, tasks_of,
     assert model.score(rows).where("prediction = label").count() == size
 
 
+def test_large_forests_of_several_folds_share_the_cores(spark, tasks_of):
+    folds = Folds.draw(numbered_rows(spark, 120_000), Features((), ("letters",)), 3, seed=42)
+    fitting, scoring = tasks_of(RandomForestClassifier, "_fit"), tasks_of(RandomForestClassificationModel, "_transform")
+    scored = out_of_fold_scores(Forest(2, 2), folds)
+    assert fitting == [2, 2, 2] and len(scoring) == 3 and max(scoring) <= 2
+    assert scored.where("int(score > 0.5) = label").count() == 120_000
+
+
 def test_a_wide_vocabulary(spark):
     rows = spark.range(9000).selectExpr("id app_id", "string(if(id % 3 = 0, 0, id)) code", "int(id % 3 = 0) label")
     model = Boosting(2, 2).fit(materialize(rows), Features(("code",), ()))
