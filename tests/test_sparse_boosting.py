@@ -1,10 +1,12 @@
 """Boosting on many rows, which sums their non-zero entries only."""
 
+import pickle
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
@@ -91,3 +93,28 @@ def test_the_size_of_a_binned_row_does_not_depend_on_the_levels(train):
     _, packed = bins.pack(table["indices"].combine_chunks(), table["values"].combine_chunks())
     assert bins.width > 500 and packed.shape == (len(FEATURES.names), 3000)
     assert np.bincount(bins.feature).max() == TREE_BINS
+
+
+def test_flags_share_one_code_that_gives_their_bins_back():
+    flags = np.random.default_rng(0).integers(2, size=(16, 1000))
+    bins = Bins(np.arange(16).repeat(2), np.tile([0.5, np.inf], 16))
+    packed = np.where(flags, 2 * np.arange(16)[:, None] + 1, len(bins.upper)).astype(np.uint8)
+    bundles = bins.bundle(np.arange(16), packed)
+    assert bundles.codes.shape == (2, 1000)
+    assert (bundles.bins[bundles.place[:, None], bundles.codes[bundles.bundle]] == packed).all()
+
+
+def test_a_pass_sends_only_the_bins_that_its_nodes_fill(spark, monkeypatch):
+    tree_reduce, sent = RDD.treeReduce, []
+    monkeypatch.setattr(RDD, "treeReduce", lambda *call: sent.append(tree_reduce(*call)) or sent[-1])
+    rows = spark.range(50_000).selectExpr("id app_id", "string(id % 2000) code", "int(id % 2000 < 3) label")
+    model = Boosting(1, 3).fit(rows, Features(("code",), ()))
+    root, *below = (len(pickle.dumps(sums)) for sums in sent)
+    assert len(below) == 2 and max(below) < root / 50
+    assert model.score(rows).where("prediction != label").isEmpty()
+
+
+def test_a_large_fit_on_zeros_alone_gives_one_score(spark):
+    rows = spark.range(50_000).selectExpr("id app_id", "0D letters", "int(id % 2) label")
+    model = Boosting(2, 3).fit(rows, Features((), ("letters",)))
+    assert model.score(rows).select("score").distinct().collect() == [(0.5,)]
