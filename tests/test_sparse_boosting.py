@@ -118,3 +118,12 @@ def test_a_large_fit_on_zeros_alone_gives_one_score(spark):
     rows = spark.range(50_000).selectExpr("id app_id", "0D letters", "int(id % 2) label")
     model = Boosting(2, 3).fit(rows, Features((), ("letters",)))
     assert model.score(rows).select("score").distinct().collect() == [(0.5,)]
+
+
+def test_heavy_weights_are_summed_exactly_by_any_number_of_tasks(train, as_large, monkeypatch):
+    learner = Boosting(3, 3, min_leaf_rows=20, positive_weight=1000.3)
+    expected = scores(as_large(learner, train), train)
+    assert expected == pytest.approx(scores(learner.fit(train, FEATURES), train), abs=1e-9)
+    monkeypatch.setattr(learners, "_MOST_BOOSTED_ROWS_PER_TASK", 300)
+    monkeypatch.setattr(sparse_boosting, "_MOST_TASKS_PER_MERGE", 4)
+    assert (scores(as_large(learner, train), train) == expected).all()
