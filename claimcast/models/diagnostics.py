@@ -2,16 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimcast import workspace
 from claimcast.functions.columns import or_zero
 from claimcast.models.fitted import Model
 from claimcast.models.learners import Logistic, OneClassError
 from claimcast.operators.features import Features
 from claimcast.operators.metrics import evaluate, log_loss
-from claimcast.workspace import materialize
 
 _COEFFICIENT_SCHEMA = "feature_index int, feature string, coefficient double, objective double"
 
@@ -55,12 +56,11 @@ def learning_curve(model: Model, train: DataFrame, valid: DataFrame) -> DataFram
             F.count("*").alias(f"n_{name}"), F.avg(log_loss(F.col("margin"))).alias(f"{name}_loss")
         )
 
-    sides = train.withColumn("held_out", F.lit(False)).unionByName(valid.withColumn("held_out", F.lit(True)))
-    staged = _margins_by_round(model, sides, "label", "held_out")
-    held_out = staged.where("held_out")
+    steps = _leaf_steps(train.sparkSession, model.classifier.stages[-1])
+    held_out = _margins_by_round(model, steps, valid)
     ranking = evaluate(held_out.withColumnRenamed("margin", "score"), ["n_rounds"])
     return (
-        losses(staged.where("NOT held_out"), "train")
+        losses(_margins_by_round(model, steps, train), "train")
         .join(losses(held_out, "valid"), "n_rounds", "left")
         .join(ranking, "n_rounds", "left")
         .select(
@@ -74,14 +74,29 @@ def learning_curve(model: Model, train: DataFrame, valid: DataFrame) -> DataFram
     )
 
 
-def _margins_by_round(model: Model, rows: DataFrame, *keep: str) -> DataFrame:
+def _leaf_steps(spark: SparkSession, boosted: GBTClassificationModel) -> list[np.ndarray]:
+    """For each tree, what its leaves add to the log odds, from left to right."""
+    folder = workspace.child(workspace.scratch_folder(spark), "trees")
+    boosted.save(folder)
+    nodes = spark.read.parquet(workspace.child(folder, "data")).select("treeID", "nodeData.*")
+    leaves = nodes.where("leftChild < 0").select("treeID", "id", "prediction").toArrow().to_pandas().sort_values("id")
+    trees = zip(boosted.treeWeights, leaves.groupby("treeID"))
+    return [2 * weight * tree.prediction.to_numpy() for weight, (_, tree) in trees]
+
+
+def _margins_by_round(model: Model, steps: list[np.ndarray], rows: DataFrame) -> DataFrame:
     """For every row and ``n_rounds``, the log odds (``margin``) of the model cut off after so many trees."""
-    boosted, predicted, steps = model.classifier.stages[-1], model.encoding.with_vectors(rows), []
-    for number, (tree, weight) in enumerate(zip(boosted.trees, boosted.treeWeights)):
-        predicted = tree.setPredictionCol(f"tree_{number}").transform(predicted)
-        steps.append(2 * weight * F.col(f"tree_{number}"))
-    totals = F.aggregate(
-        F.array(*steps), F.lit([0.0]), lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step)
-    )
-    staged = materialize(predicted.select(*keep, totals.alias("margins")))
-    return staged.select(*keep, F.posexplode("margins").alias("n_rounds", "margin")).where("n_rounds > 0")
+    by_leaf, firsts = np.concatenate(steps), np.cumsum([0, *map(len, steps[:-1])])
+
+    @F.arrow_udf("array<double>")
+    def margins(leaves: pa.Array) -> pa.Array:
+        reached = leaves.flatten().to_numpy().astype(int).reshape(-1, len(firsts)) + firsts
+        offsets = np.arange(len(leaves) + 1, dtype=np.int32) * len(firsts)
+        return pa.ListArray.from_arrays(offsets, by_leaf[reached].cumsum(axis=1).ravel())
+
+    boosted = model.classifier.stages[-1].copy().setLeafCol("leaves")
+    totals = margins(vector_to_array(F.col("leaves"), "float32"))
+    staged = boosted.transform(model.encoding.with_vectors(rows)).select("label", totals.alias("margins"))
+    # The plain form would add a filter for empty arrays, which computes them a second time.
+    by_tree = staged.select("label", F.posexplode_outer("margins").alias("tree", "margin"))
+    return by_tree.select("label", (F.col("tree") + 1).alias("n_rounds"), "margin")
